@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from timeclock.plans import attendance as A
+from timeclock.plans import dashboard as D
 from timeclock.sources.tables import scan_tables
 
 
@@ -65,3 +66,92 @@ def attendance_detail_month_to_date(
 ) -> DataFrame:
     """The detail from the first of ``as_of``'s month through ``as_of``."""
     return A.attendance_detail_preset(scan_tables(spark, path), "month_to_date", settings.as_of)
+
+
+# --- dashboard summaries -----------------------------------------------------
+
+
+def punch_counts_today(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punches per day dated ``as_of``."""
+    return D.daily_punch_counts(scan_tables(spark, path), "today", settings.as_of)
+
+
+def punch_counts_7_days(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punches per day from midnight six days before ``as_of`` on."""
+    return D.daily_punch_counts(scan_tables(spark, path), "last_7_days", settings.as_of)
+
+
+def punch_counts_30_days(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punches per day from midnight 29 days before ``as_of`` on."""
+    return D.daily_punch_counts(scan_tables(spark, path), "last_30_days", settings.as_of)
+
+
+def punch_counts_month(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punches per day of ``as_of``'s calendar month."""
+    return D.daily_punch_counts(scan_tables(spark, path), "this_month", settings.as_of)
+
+
+def punch_counts_custom(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punches per day in the closed timestamp range of the settings."""
+    return D.daily_punch_counts(
+        scan_tables(spark, path), "custom", start=settings.custom_start, end=settings.custom_end
+    )
+
+
+def punch_counts_by_name(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punches of ``as_of``'s month per employee name pair."""
+    return D.punch_counts_by_name(scan_tables(spark, path), settings.as_of)
+
+
+def top_employees(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The five name pairs with most punches in ``as_of``'s month."""
+    return D.top_employees(scan_tables(spark, path), settings.as_of)
+
+
+def punch_counts_by_department(
+    spark: SparkSession, path: str, settings: RunSettings = STANDARD
+) -> DataFrame:
+    """Punches per department and day of the report week."""
+    return D.punch_counts_by_department(scan_tables(spark, path), settings.start, settings.end)
+
+
+def daily_present_headcount(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Employees present per date, over all dates."""
+    return D.daily_present_headcount(scan_tables(spark, path))
+
+
+def active_employees(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Active employees."""
+    return D.active_employee_list(scan_tables(spark, path))
+
+
+def active_headcount(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Number of active employees."""
+    return D.active_headcount(scan_tables(spark, path))
+
+
+def active_without_department(
+    spark: SparkSession, path: str, settings: RunSettings = STANDARD
+) -> DataFrame:
+    """Active employees left out of the roster for lack of a department."""
+    return D.active_without_department(scan_tables(spark, path))
+
+
+def company_name(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The company name shown on the dashboard."""
+    return D.company_name(scan_tables(spark, path))
+
+
+def company_summary(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Dashboard header: company name and active headcount."""
+    return D.company_summary(scan_tables(spark, path))
+
+
+def department_roster(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Active staff per department name."""
+    return D.department_roster(scan_tables(spark, path))
+
+
+def namesake_groups(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Name pairs shared by two or more employee ids."""
+    return D.namesake_groups(scan_tables(spark, path))
