@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timeclock.plans import attendance as A
 from timeclock.plans import dashboard as D
+from timeclock.plans import report as R
 from timeclock.sources.tables import scan_tables
 
 
@@ -155,3 +156,137 @@ def department_roster(spark: SparkSession, path: str, settings: RunSettings = ST
 def namesake_groups(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
     """Name pairs shared by two or more employee ids."""
     return D.namesake_groups(scan_tables(spark, path))
+
+
+# --- the attendance report ---------------------------------------------------
+
+
+def day_status(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Worked minutes and verdict of every punched day of the report week."""
+    return R.day_status(scan_tables(spark, path), settings.start, settings.end)
+
+
+def attendance_grid(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Every report employee on every report date, with status."""
+    return R.attendance_grid(scan_tables(spark, path), settings.start, settings.end)
+
+
+def employee_day_map(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Per report employee, a map from punched date to ``in - out`` text."""
+    return R.employee_day_map(scan_tables(spark, path), settings.start, settings.end)
+
+
+def report_dates(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The report's date axis."""
+    return R.report_dates(scan_tables(spark, path), settings.start, settings.end)
+
+
+def date_axis_labels(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Column headers of the matrix."""
+    return R.date_axis_labels(scan_tables(spark, path), settings.start, settings.end)
+
+
+def employee_picker(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The report's employee chooser."""
+    return R.employee_picker(scan_tables(spark, path), settings.start, settings.end)
+
+
+def sheet_names(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Workbook sheet names of the report employees."""
+    return R.sheet_names(scan_tables(spark, path), settings.start, settings.end)
+
+
+def attendance_matrix_employee(
+    spark: SparkSession, path: str, settings: RunSettings = STANDARD
+) -> DataFrame:
+    """The matrix of one employee: one row, one column per punched date."""
+    return R.attendance_matrix(
+        scan_tables(spark, path), settings.start, settings.end, emp_id=settings.emp_id
+    )
+
+
+def attendance_matrix(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The matrix of all report employees, one column per axis date."""
+    return R.attendance_matrix(scan_tables(spark, path), settings.start, settings.end)
+
+
+def absent_employees(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Active staff without any punch in the report week."""
+    return R.absent_employees(scan_tables(spark, path), settings.start, settings.end)
+
+
+def page_assignment(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Page of every report employee."""
+    return R.page_assignment(scan_tables(spark, path), settings.start, settings.end, settings.page_size)
+
+
+def page_count(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Number of report employees and pages."""
+    return R.page_count(scan_tables(spark, path), settings.start, settings.end, settings.page_size)
+
+
+def employee_page(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Employees of the requested (clamped) page."""
+    return R.employee_page(
+        scan_tables(spark, path), settings.start, settings.end, settings.page, settings.page_size
+    )
+
+
+def report_period(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Period label of the single-employee report without given bounds."""
+    return R.report_period(scan_tables(spark, path), settings.start, settings.end, emp_id=settings.emp_id)
+
+
+def page_titles(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Title of each report page."""
+    return R.page_titles(
+        scan_tables(spark, path), settings.start, settings.end, settings.page_size, settings.company_tag
+    )
+
+
+def employee_status_summary(
+    spark: SparkSession, path: str, settings: RunSettings = STANDARD
+) -> DataFrame:
+    """Status counts and weekday minutes per report employee."""
+    return R.employee_status_summary(scan_tables(spark, path), settings.start, settings.end)
+
+
+def department_status_summary(
+    spark: SparkSession, path: str, settings: RunSettings = STANDARD
+) -> DataFrame:
+    """Status counts per department."""
+    return R.department_status_summary(scan_tables(spark, path), settings.start, settings.end)
+
+
+def department_day_presence(
+    spark: SparkSession, path: str, settings: RunSettings = STANDARD
+) -> DataFrame:
+    """Present versus all report employees per department and date."""
+    return R.department_day_presence(scan_tables(spark, path), settings.start, settings.end)
+
+
+def missing_punch_days(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Weekday grid cells without a punch."""
+    return R.missing_punch_days(scan_tables(spark, path), settings.start, settings.end)
+
+
+def timesheet(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Long-form timesheet of the report week."""
+    return R.timesheet(scan_tables(spark, path), settings.start, settings.end)
+
+
+def timesheet_employee(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Timesheet of one employee."""
+    return R.timesheet(scan_tables(spark, path), settings.start, settings.end, emp_id=settings.emp_id)
+
+
+def monthly_worked_minutes(
+    spark: SparkSession, path: str, settings: RunSettings = STANDARD
+) -> DataFrame:
+    """Punched days and weekday minutes per employee and month, all history."""
+    return R.monthly_worked_minutes(scan_tables(spark, path))
+
+
+def single_punch_days(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Kept days whose first and last punch share a minute."""
+    return R.single_punch_days(scan_tables(spark, path))
