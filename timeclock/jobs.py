@@ -11,13 +11,19 @@ that write files write under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timeclock.plans import approx as AP
 from timeclock.plans import attendance as A
+from timeclock.plans import audit as AU
+from timeclock.plans import daily_table as DT
 from timeclock.plans import dashboard as D
+from timeclock.plans import exports as EX
 from timeclock.plans import report as R
+from timeclock.sources import sinks
+from timeclock.sources.storage import new_run_dir
 from timeclock.sources.tables import scan_tables
 
 
@@ -290,3 +296,109 @@ def monthly_worked_minutes(
 def single_punch_days(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
     """Kept days whose first and last punch share a minute."""
     return R.single_punch_days(scan_tables(spark, path))
+
+
+# --- audits --------------------------------------------------------------------
+
+
+def normalized_punches(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Each distinct punch split into date and minute of day."""
+    return AU.normalized_punches(scan_tables(spark, path))
+
+
+def daily_first_last(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """First and last minute per employee and day over all punches."""
+    return AU.daily_first_last(scan_tables(spark, path))
+
+
+def dropped_punches(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punches the detail never uses, with the reason, written as a
+    quarantine table under the shared folder and read back."""
+    out = new_run_dir(spark, "dropped_punches")
+    sinks.write_parquet(AU.dropped_punches(scan_tables(spark, path)), out)
+    return spark.read.parquet(out).select("punch_id", "emp_id", "punch_time", "reason")
+
+
+def repeated_punches(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Double taps within one minute."""
+    return AU.repeated_punches(scan_tables(spark, path))
+
+
+def replayed_punch_rows(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punch ids delivered in more than one row (checked to be copies)."""
+    return AU.replayed_punch_rows(scan_tables(spark, path))
+
+
+def late_uploads(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Punches uploaded more than a day after they were made."""
+    return AU.late_uploads(scan_tables(spark, path))
+
+
+# --- exports and stored tables -----------------------------------------------
+
+
+def detail_json_export(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The week's detail written as JSON records, read back."""
+    out = new_run_dir(spark, "detail_json_export")
+    return EX.detail_json_export(scan_tables(spark, path), settings.start, settings.end, out)
+
+
+def timesheet_page_export(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The printable timesheet, one folder per page, read back."""
+    out = new_run_dir(spark, "timesheet_page_export")
+    return EX.timesheet_page_export(
+        scan_tables(spark, path), settings.start, settings.end, out, settings.page_size, settings.company_tag
+    )
+
+
+def employee_sheet_export(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Workbook sheets of page 1, one folder per employee, read back."""
+    out = new_run_dir(spark, "employee_sheet_export")
+    return EX.employee_sheet_export(
+        scan_tables(spark, path), settings.start, settings.end, out, page=1, page_size=settings.page_size
+    )
+
+
+def employee_sheet_export_all(
+    spark: SparkSession, path: str, settings: RunSettings = STANDARD
+) -> DataFrame:
+    """Workbook sheets of every report employee, read back."""
+    out = new_run_dir(spark, "employee_sheet_export_all")
+    return EX.employee_sheet_export(scan_tables(spark, path), settings.start, settings.end, out, page=None)
+
+
+def attendance_daily_table(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The full-history daily table, partitioned by date, read back.
+
+    The table is written once in full and then rewritten for the report
+    week, the usual daily rerun; the result must be unchanged by it.
+    """
+    out = new_run_dir(spark, "attendance_daily_table")
+    tables = scan_tables(spark, path)
+    DT.load_daily_table(tables, out)
+    DT.load_daily_table(tables, out, settings.start, settings.end)
+    return DT.read_daily_table(spark, out)
+
+
+def attendance_daily_upsert(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The daily table loaded from punches uploaded by the cutoff, then
+    merged with the punches uploaded after it; read back."""
+    out = new_run_dir(spark, "attendance_daily_upsert")
+    tables = scan_tables(spark, path)
+    early = replace(tables, punches=DT.punches_uploaded_until(tables.punches, settings.upload_cutoff))
+    DT.load_daily_table(early, out)
+    DT.merge_late_punches(tables, out, DT.punches_uploaded_after(tables.punches, settings.upload_cutoff))
+    return DT.read_daily_table(spark, out)
+
+
+# --- approximate figures -------------------------------------------------------
+
+
+def approx_present_headcount(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Estimated distinct employees punching per date."""
+    return AP.approx_present_headcount(scan_tables(spark, path))
+
+
+def approx_top_employees(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Estimated monthly top five name pairs."""
+    return AP.approx_top_employees(scan_tables(spark, path), settings.as_of)

@@ -20,7 +20,7 @@ from timeclock.functions.time import day_label, hhmm
 from timeclock.operators import grid as G
 from timeclock.operators import paging as P
 from timeclock.operators.punches import attributed_punches, punches_on_dates
-from timeclock.operators.staff import BROADCAST_MAX_ROWS, active_employees, has_at_most, staff_with_department
+from timeclock.operators.staff import active_employees, staff_with_department
 from timeclock.plans.attendance import attendance_days
 from timeclock.policy import DEFAULT_POLICY, ShiftPolicy
 from timeclock.sources.tables import Tables
@@ -376,6 +376,13 @@ FROM g WHERE in_min IS NOT NULL
 """
 )
 
+EMPLOYEE_DAY_MAP_SQL = (
+    _REPORT_CTES
+    + """SELECT emp_id, map_from_entries(list(struct_pack(k := work_date, v := first_in || ' - ' || last_out))) AS days
+FROM g WHERE in_min IS NOT NULL GROUP BY emp_id
+"""
+)
+
 ATTENDANCE_GRID_SQL = (
     _REPORT_CTES
     + """SELECT emp_id, work_date, first_in, last_out,
