@@ -32,7 +32,9 @@ def test_json_records_keep_null_fields(edge, out_dir):
 
 def test_page_export_writes_one_folder_per_page_in_order(edge, out_dir):
     path = os.path.join(out_dir, "pages")
-    back = EX.timesheet_page_export(edge, START, END, path, page_size=5)
+    written = EX.timesheet_page_export(edge, START, END, path, page_size=5)
+    back = EX.read_page_export(edge.punches.sparkSession, path)
+    assert as_set(back) == as_set(written)
     folders = sorted(os.path.basename(p) for p in glob.glob(f"{path}/page=*"))
     assert folders == ["page=1", "page=2"]
     files = glob.glob(f"{path}/page=1/*.csv")
@@ -49,7 +51,9 @@ def test_page_export_writes_one_folder_per_page_in_order(edge, out_dir):
 
 def test_sheet_export_one_folder_per_employee(edge, out_dir):
     path = os.path.join(out_dir, "sheets")
-    back = EX.employee_sheet_export(edge, START, END, path, page=2, page_size=5)
+    written = EX.employee_sheet_export(edge, START, END, path, page=2, page_size=5)
+    back = EX.read_sheet_export(edge.punches.sparkSession, path)
+    assert as_set(back) == as_set(written)
     assert sorted(os.path.basename(p) for p in glob.glob(f"{path}/emp_id=*")) == ["emp_id=10"]
     assert {r.sheet_name for r in back.collect()} == {"Iris Sol"}
     everyone = EX.employee_sheet_export(edge, START, END, os.path.join(out_dir, "all"), page=None)
@@ -58,8 +62,9 @@ def test_sheet_export_one_folder_per_employee(edge, out_dir):
 
 def test_empty_page_writes_no_sheet(edge, out_dir):
     path = os.path.join(out_dir, "none")
-    back = EX.employee_sheet_export(edge, START, END, path, page=7, page_size=5)
-    assert back.count() == 0
+    written = EX.employee_sheet_export(edge, START, END, path, page=7, page_size=5)
+    assert written.count() == 0
+    assert EX.read_sheet_export(edge.punches.sparkSession, path).count() == 0
     assert glob.glob(f"{path}/emp_id=*") == []
 
 

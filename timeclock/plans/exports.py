@@ -4,8 +4,10 @@ one workbook sheet per employee.
 The printed and spreadsheet layouts of the dashboard become files that any
 tool can lay out: each page or employee gets its own folder of CSV rows with
 the header fields (title, period, sheet name, document, name, department)
-as columns.  Every export returns what it wrote, read back with a declared
-schema, so callers can verify the files.
+as columns.  The JSON export returns its records read back; the folder-per-page and
+folder-per-employee exports return the rows they wrote (the plan, not a
+second listing of what may be millions of folders), and
+``read_page_export`` / ``read_sheet_export`` read the files back.
 """
 
 from __future__ import annotations
@@ -144,13 +146,15 @@ def timesheet_page_export(
     company_tag: str = "GM",
 ) -> DataFrame:
     """Write the printable timesheet: one folder per page, rows ordered by
-    ``emp_id, work_date``; return the rows read back."""
-    rows = timesheet_page_rows(tables, start, end, page_size, company_tag)
-    sinks.write_folder_per_key(
-        rows.select(*PAGE_EXPORT_COLUMNS, "page"), path, "page", ["emp_id", "work_date"]
-    )
-    back = sinks.read_folder_per_key(tables.punches.sparkSession, path, PAGE_EXPORT_SCHEMA)
-    return back.select("page", *PAGE_EXPORT_COLUMNS)
+    ``emp_id, work_date``; return the rows written."""
+    rows = timesheet_page_rows(tables, start, end, page_size, company_tag).select("page", *PAGE_EXPORT_COLUMNS)
+    sinks.write_folder_per_key(rows, path, "page", ["emp_id", "work_date"])
+    return rows
+
+
+def read_page_export(spark, path: str) -> DataFrame:
+    """Read back the files written by ``timesheet_page_export``."""
+    return sinks.read_folder_per_key(spark, path, PAGE_EXPORT_SCHEMA).select("page", *PAGE_EXPORT_COLUMNS)
 
 
 def employee_sheet_rows(
@@ -191,11 +195,15 @@ def employee_sheet_export(
     page_size: int = 15,
 ) -> DataFrame:
     """Write one folder per employee of ``page`` (everyone when None); an
-    empty page writes no employee folder.  Returns the rows read back."""
-    rows = employee_sheet_rows(tables, start, end, page, page_size)
-    sinks.write_folder_per_key(rows.select(*SHEET_EXPORT_COLUMNS, "emp_id"), path, "emp_id", ["work_date"])
-    back = sinks.read_folder_per_key(tables.punches.sparkSession, path, SHEET_EXPORT_SCHEMA)
-    return back.select("emp_id", *SHEET_EXPORT_COLUMNS)
+    empty page writes no employee folder.  Returns the rows written."""
+    rows = employee_sheet_rows(tables, start, end, page, page_size).select("emp_id", *SHEET_EXPORT_COLUMNS)
+    sinks.write_folder_per_key(rows, path, "emp_id", ["work_date"])
+    return rows
+
+
+def read_sheet_export(spark, path: str) -> DataFrame:
+    """Read back the files written by ``employee_sheet_export``."""
+    return sinks.read_folder_per_key(spark, path, SHEET_EXPORT_SCHEMA).select("emp_id", *SHEET_EXPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -37,11 +37,20 @@ _CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""'}
 _CSV_READ = {**_CSV_COMMON, "multiLine": "true"}
 
 
-def write_folder_per_key(df: DataFrame, path: str, key: str, order: list[str]) -> None:
+def write_folder_per_key(
+    df: DataFrame, path: str, key: str, order: list[str], tasks: int | None = None
+) -> None:
     """CSV with a header and one folder ``key=<value>`` per key value, rows
-    in ``order``; each folder is written by one task as one file."""
+    in ``order``; each folder is written by one task as one file.
+
+    Rows are hashed by key over ``tasks`` writers (default: the cluster's
+    parallelism).  The count is explicit so that adaptive execution does not
+    merge a small shuffle into one task that would then write every folder
+    in turn.
+    """
+    n = tasks or df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartition(key)
+        df.repartition(n, key)
         .sortWithinPartitions(key, *order)
         .write.mode("errorifexists")
         .options(**_CSV_WRITE)
