@@ -268,3 +268,15 @@ def test_empty_tables(spark):
     assert A.attendance_detail(empty, START, END).count() == 0
     assert R.page_titles(empty, START, END).count() == 0
     assert D.department_roster(empty).count() == 0
+
+
+def test_replayed_rows_that_differ_fail_the_check(spark, edge):
+    from pyspark.sql import functions as F
+
+    from timeclock.sources.tables import Tables
+
+    # made up for the test: a second row for punch 2 with another clock serial
+    odd = edge.punches.where("punch_id = 2").withColumn("terminal_sn", F.lit("SN-OTHER"))
+    broken = Tables(edge.punches.unionByName(odd), edge.employees, edge.departments, edge.companies)
+    with pytest.raises(Exception, match="differing rows"):
+        AU.replayed_punch_rows(broken).collect()

@@ -3,24 +3,24 @@
 A report's employees and dates are those with a kept employee-day in the
 range; no calendar is made up, so a date nobody punched never appears.
 
-The grid is built without a cross join.  Each employee row is expanded over
-the calendar days of the report range (a bound set by the caller, not by the
-data), the expansion is semi-joined to the date axis (at most one row per day
-of the range, so broadcasting it is safe), and the employee-days are attached
-with a left join on ``(emp_id, work_date)``.  Output size is employees x
-axis dates, which is what the report shows.
+The grid is built from one employee-level aggregate and no join: the
+employee-days are grouped per employee into a map from date to
+``(in_min, out_min)`` (at most one entry per day of the range), the date
+axis is the set of the maps' keys (a scalar subquery over the same
+aggregate, whose shuffle Spark reuses, holding at most one value per day of
+the range), and each employee row is expanded over the axis with the cell
+looked up in its map.  Output size is employees x axis dates, which is what
+the report shows; no task ever holds more than one employee's days.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeclock.functions import labels as L
 from timeclock.functions.rules import day_status, exact_schedule, meets_hours, worked_minutes
-from timeclock.functions.time import as_date, date_literal, day_label, hhmm
+from timeclock.functions.time import day_label, hhmm
 from timeclock.policy import DEFAULT_POLICY, ShiftPolicy
 
 EMPLOYEE_COLUMNS = ["emp_id", "emp_pin", "emp_firstname", "emp_lastname", "dept_id", "dept_name"]
@@ -52,29 +52,38 @@ def with_day_rules(days: DataFrame, policy: ShiftPolicy = DEFAULT_POLICY) -> Dat
     )
 
 
-def attendance_grid(
-    days: DataFrame,
-    start: dt.date | str,
-    end: dt.date | str,
-    policy: ShiftPolicy = DEFAULT_POLICY,
-) -> DataFrame:
+def employee_cells(days: DataFrame) -> DataFrame:
+    """One row per report employee: staff columns and ``cells``, a map from
+    punched date to ``struct(in_min, out_min)``."""
+    entry = F.struct(F.col("work_date"), F.struct("in_min", "out_min"))
+    return days.groupBy(*EMPLOYEE_COLUMNS).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+
+
+def date_axis(cells: DataFrame) -> Column:
+    """The report's dates, ascending, as a scalar array column (at most one
+    value per day of the range; an empty report gives an empty array)."""
+    dates = cells.select(F.explode(F.map_keys("cells")).alias("work_date"))
+    return dates.agg(F.array_sort(F.collect_set("work_date"))).scalar()
+
+
+def attendance_grid(days: DataFrame, policy: ShiftPolicy = DEFAULT_POLICY) -> DataFrame:
     """Report employees x report dates, with times, cell text and status.
 
-    ``days`` are the kept employee-days of ``[start, end]`` with staff
-    columns (see ``attendance_days``).  Columns: the staff columns,
-    ``work_date, in_min, out_min, punched, first_in, last_out, cell_text,
-    weekday_num, is_weekend, worked_minutes, status``; times are NULL and
-    ``cell_text`` is ``''`` where the employee did not punch.
+    ``days`` are the kept employee-days of the report with staff columns
+    (see ``attendance_days``).  Columns: the staff columns, ``work_date,
+    in_min, out_min, punched, first_in, last_out, cell_text, weekday_num,
+    is_weekend, worked_minutes, status``; times are NULL and ``cell_text``
+    is ``''`` where the employee did not punch.
     """
-    start_d, end_d = as_date(start, "start"), as_date(end, "end")
-    axis = F.broadcast(report_dates(days))
-    cells = (
-        report_employees(days)
-        .withColumn("work_date", F.explode(F.sequence(date_literal(start_d), date_literal(end_d))))
-        .join(axis, "work_date", "left_semi")
+    cells = employee_cells(days)
+    expanded = cells.select(*EMPLOYEE_COLUMNS, "cells", F.explode(date_axis(cells)).alias("work_date"))
+    cell = F.try_element_at(F.col("cells"), F.col("work_date"))
+    grid = expanded.select(
+        *EMPLOYEE_COLUMNS,
+        "work_date",
+        cell.getField("in_min").alias("in_min"),
+        cell.getField("out_min").alias("out_min"),
     )
-    times = days.select("emp_id", "work_date", "in_min", "out_min")
-    grid = cells.join(times, ["emp_id", "work_date"], "left")
     return (
         grid.withColumn("punched", F.col("in_min").isNotNull())
         .withColumn("first_in", hhmm("in_min"))

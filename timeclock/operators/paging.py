@@ -71,11 +71,18 @@ def page_count(employees: DataFrame, page_size: int = 15) -> DataFrame:
     )
 
 
-def employee_page(paged: DataFrame, page: int, page_size: int = 15) -> DataFrame:
+def employee_page(
+    paged: DataFrame, page: int, page_size: int = 15, employees: DataFrame | None = None
+) -> DataFrame:
     """Employees on ``page`` clamped to ``1 .. pages``; ``page`` becomes the
-    clamped number.  The page total is read as a scalar subquery, so the plan
-    needs no join."""
-    pages = page_count(paged, page_size).select("pages").scalar()
+    clamped number.
+
+    The page total is a scalar subquery, so the plan needs no join.  Pass the
+    unnumbered ``employees`` the pages were made from to count those instead
+    of the numbered rows: their plan is shared with the numbering, so Spark
+    reuses its shuffle.
+    """
+    pages = page_count(employees if employees is not None else paged, page_size).select("pages").scalar()
     clamped = F.least(F.greatest(F.lit(int(page)), F.lit(1)), pages)
     return paged.where(F.col("page") == clamped).withColumn("page", clamped.cast("int"))
 

@@ -84,12 +84,14 @@ def replayed_punch_rows(tables: Tables) -> DataFrame:
     """Punch ids delivered in more than one row, with the number of rows.
 
     Copies must be equal in every column; the check runs inside the
-    aggregate (smallest and largest row of each id must coincide) and fails
-    the query if an id carries different rows.
+    aggregate and fails the query if an id carries different rows.  Each row
+    is reduced to a 64-bit hash of all its columns, and the smallest and
+    largest hash of an id must coincide, so the shuffle carries two longs
+    per id instead of two copies of the row.
     """
-    row = F.struct(*[F.col(c) for c in S.PUNCH_SCHEMA.fieldNames()])
+    row_hash = F.xxhash64(*[F.col(c) for c in S.PUNCH_SCHEMA.fieldNames()])
     grouped = tables.punches.groupBy("punch_id").agg(
-        F.count("*").alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+        F.count("*").alias("copies"), F.min(row_hash).alias("_lo"), F.max(row_hash).alias("_hi")
     )
     checked = F.when(F.col("_lo") == F.col("_hi"), F.col("copies")).otherwise(
         F.raise_error(F.concat(F.lit("punch_id delivered with differing rows: "), F.col("punch_id").cast("string")))

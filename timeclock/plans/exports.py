@@ -128,7 +128,7 @@ def timesheet_page_rows(
     ``period``.  The period uses the label bounds when both are given, else
     the report range."""
     days = attendance_days(tables, start, end)
-    rows = G.timesheet_rows(G.attendance_grid(days, start, end))
+    rows = G.timesheet_rows(G.attendance_grid(days))
     paged = P.assign_pages(G.report_employees(days).select("emp_id", "emp_pin"), page_size)
     titles = P.page_titles(paged).select("page", L.page_title("title_kind", company_tag).alias("title"))
     pages = paged.select("emp_id", "page").join(titles, "page", "inner")
@@ -168,7 +168,7 @@ def employee_sheet_rows(
     ``page`` is None): sheet name and header fields as columns, timesheet
     day rows, ``''`` for a missing department."""
     days = attendance_days(tables, start, end)
-    rows = G.timesheet_rows(G.attendance_grid(days, start, end))
+    rows = G.timesheet_rows(G.attendance_grid(days))
     if page is not None:
         paged = P.assign_pages(G.report_employees(days).select("emp_id"), page_size)
         rows = rows.join(paged.where(F.col("page") == int(page)).select("emp_id"), "emp_id", "left_semi")

@@ -51,7 +51,7 @@ def report_grid(
     policy: ShiftPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The full grid with staff columns (see ``operators.grid``)."""
-    return G.attendance_grid(attendance_days(tables, start, end, emp_id), start, end, policy)
+    return G.attendance_grid(attendance_days(tables, start, end, emp_id), policy)
 
 
 def attendance_grid(
@@ -124,10 +124,10 @@ def attendance_matrix(
     if value not in ("cell_text", "status"):
         raise ValueError("value must be 'cell_text' or 'status'")
     days = attendance_days(tables, start, end, emp_id)
-    grid = G.attendance_grid(days, start, end, policy)
+    grid = G.attendance_grid(days, policy)
     if page is not None:
-        paged = P.assign_pages(G.report_employees(days).select("emp_id"), page_size)
-        chosen = P.employee_page(paged, page, page_size).select("emp_id")
+        emps = G.report_employees(days).select("emp_id")
+        chosen = P.employee_page(P.assign_pages(emps, page_size), page, page_size, emps).select("emp_id")
         grid = grid.join(chosen, "emp_id", "left_semi")
     axis = [r.work_date for r in G.report_dates(days).orderBy("work_date").collect()]
     rows = G.with_employee_labels(grid).groupBy("emp_id", "document", "full_name", "dept_name")
@@ -167,8 +167,8 @@ def employee_page(
     tables: Tables, start: dt.date | str, end: dt.date | str, page: int, page_size: int = 15
 ) -> DataFrame:
     """Employees on the requested page, clamped to the pages that exist."""
-    paged = _paged_employees(tables, start, end, page_size)
-    chosen = P.employee_page(paged, page, page_size)
+    emps = G.report_employees(attendance_days(tables, start, end))
+    chosen = P.employee_page(P.assign_pages(emps, page_size), page, page_size, emps)
     return G.with_employee_labels(chosen).select("emp_id", "page", "document", "full_name", "dept_name")
 
 
