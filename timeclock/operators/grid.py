@@ -134,5 +134,10 @@ def timesheet_rows(grid: DataFrame) -> DataFrame:
         "date_label",
         F.coalesce("first_in", F.lit("")).alias("first_in"),
         F.coalesce("last_out", F.lit("")).alias("last_out"),
-        *[c for c in ("emp_pin", "emp_firstname", "emp_lastname", "dept_id", "is_weekend", "punched")],
+        "emp_pin",
+        "emp_firstname",
+        "emp_lastname",
+        "dept_id",
+        "is_weekend",
+        "punched",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeclock.functions import labels as L
-from timeclock.functions.time import day_label, hhmm
+from timeclock.functions.time import as_date, date_literal, day_label, hhmm
 from timeclock.operators import grid as G
 from timeclock.operators import paging as P
 from timeclock.operators.punches import attributed_punches, punches_on_dates
@@ -188,10 +188,9 @@ def report_period(
     """
     days = attendance_days(tables, start, end, emp_id)
     if label_start is not None and label_end is not None:
-        from timeclock.functions.time import as_date, date_literal
-
-        s, e = date_literal(as_date(label_start, "label_start")), date_literal(as_date(label_end, "label_end"))
-        span = days.agg(F.count("*").alias("_n")).select(s.alias("period_start"), e.alias("period_end"))
+        lo = date_literal(as_date(label_start, "label_start"))
+        hi = date_literal(as_date(label_end, "label_end"))
+        span = days.agg(F.min("work_date")).select(lo.alias("period_start"), hi.alias("period_end"))
     else:
         span = days.agg(F.min("work_date").alias("period_start"), F.max("work_date").alias("period_end"))
     label = F.concat(
