@@ -92,3 +92,39 @@ def test_merge_of_late_punches_equals_a_full_load(edge, out_dir):
     DT.merge_late_punches(edge, merged_path, late)
     assert as_set(DT.read_daily_table(spark, merged_path)) == once == as_set(DT.read_daily_table(spark, full_path))
     assert before != once
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.dir = None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = "file:" + path
+
+
+class _Session:
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_shared_folder_is_required_on_a_cluster_only():
+    import pytest
+
+    from timeclock.sources.storage import new_run_dir, shared_dir
+
+    local = _Session("local[4]")
+    first = shared_dir(local)
+    assert first.startswith("file:") and shared_dir(local) == first
+    assert new_run_dir(local, "job").startswith(first + "/timeclock/job/run-")
+    with pytest.raises(RuntimeError):
+        shared_dir(_Session("spark://cluster:7077"))

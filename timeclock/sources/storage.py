@@ -8,19 +8,28 @@ takes a fresh sub-folder; nothing is ever deleted here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    On a cluster the setting is required.  In local mode, where driver and
+    executors share one machine, a session without one gets a fresh folder
+    of its own, set as its checkpoint folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="timeclock-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared folder configured: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach"
