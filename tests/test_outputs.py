@@ -128,3 +128,37 @@ def test_shared_folder_is_required_on_a_cluster_only():
     assert new_run_dir(local, "job").startswith(first + "/timeclock/job/run-")
     with pytest.raises(RuntimeError):
         shared_dir(_Session("spark://cluster:7077"))
+
+
+def test_reports_from_the_stored_table_equal_reports_from_punches(edge, out_dir):
+    from timeclock.operators import grid as G
+    from timeclock.plans.attendance import attendance_days
+
+    spark = edge.punches.sparkSession
+    path = os.path.join(out_dir, "stored")
+    DT.load_daily_table(edge, path)
+    stored = DT.days_from_daily_table(spark, path, edge, START, END)
+    direct = attendance_days(edge, START, END)
+    cols = sorted(direct.columns)
+    assert as_set(stored.select(*cols)) == as_set(direct.select(*cols))
+    assert as_set(G.attendance_grid(stored).select("emp_id", "work_date", "status")) == as_set(
+        G.attendance_grid(direct).select("emp_id", "work_date", "status")
+    )
+    one = DT.days_from_daily_table(spark, path, edge, START, END, emp_id=2)
+    assert {r.emp_id for r in one.collect()} == {2}
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(work_date" in plan
+
+
+def test_merge_scans_only_touched_dates(edge, out_dir):
+    spark = edge.punches.sparkSession
+    path = os.path.join(out_dir, "pruned")
+    DT.load_daily_table(edge, path)
+    late = DT.punches_uploaded_after(edge.punches, dt.datetime(2024, 1, 10, 0, 0))
+    from timeclock.operators.punches import daily_first_last
+
+    touched = DT.stored_days_touched_by(spark, path, daily_first_last(late))
+    touched.collect()
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression(work_date" in plan
+    assert {r.work_date for r in touched.collect()} == {dt.date(2024, 1, 10), dt.date(2024, 1, 11)}

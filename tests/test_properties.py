@@ -35,7 +35,7 @@ def test_in_not_after_out_and_worked_bounded(edge):
     assert status
     for r in status:
         assert r.in_min <= r.out_min
-        assert -60 <= r.worked_minutes <= 24 * 60
+        assert 0 <= r.worked_minutes <= 24 * 60
 
 
 def test_grid_is_employees_times_dates(edge):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from timeclock.functions.time import hhmm, ts_literal
+from timeclock.functions.time import as_date, date_literal, hhmm, ts_literal
 from timeclock.operators.punches import daily_first_last, punches_on_dates
 from timeclock.operators.staff import BROADCAST_MAX_ROWS, join_staff
 from timeclock.schema import DAILY_TABLE_COLUMNS
@@ -67,6 +67,30 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path).select(*DAILY_TABLE_COLUMNS)
 
 
+def days_from_daily_table(
+    spark: SparkSession,
+    path: str,
+    tables: Tables,
+    start: dt.date | str,
+    end: dt.date | str,
+    emp_id: int | None = None,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Kept employee-days of ``[start, end]`` read from the stored table.
+
+    The same rows and columns as ``attendance_days`` over the punches, for
+    reports that should not re-aggregate raw punches: the date filter prunes
+    the table to the range's ``work_date`` partitions, and only the staff
+    join (for department ids and current names) remains.
+    """
+    lo, hi = date_literal(as_date(start, "start")), date_literal(as_date(end, "end"))
+    days = read_daily_table(spark, path).where(F.col("work_date").between(lo, hi))
+    if emp_id is not None:
+        days = days.where(F.col("emp_id") == F.lit(emp_id).cast("bigint"))
+    minutes = days.select("emp_id", "work_date", "in_min", "out_min")
+    return join_staff(minutes, tables.employees, tables.departments, max_broadcast_rows)
+
+
 def load_daily_table(
     tables: Tables,
     path: str,
@@ -93,10 +117,23 @@ def punches_uploaded_after(punches: DataFrame, cutoff: dt.datetime | str) -> Dat
     return punches.where(F.col("upload_time") > ts_literal(cutoff))
 
 
+def stored_days_touched_by(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
+    """Stored ``(emp_id, work_date, in_min, out_min)`` rows of the dates that
+    occur in ``days``; only those date partitions are scanned."""
+    touched = days.select("work_date").distinct()
+    return (
+        read_daily_table(spark, path)
+        .join(touched, "work_date", "left_semi")
+        .select("emp_id", "work_date", "in_min", "out_min")
+    )
+
+
 def merge_late_punches(tables: Tables, path: str, late_punches: DataFrame) -> None:
     """Merge punches that arrived after the table was built.
 
-    Only the dates the late punches touch are rewritten.  For those dates the
+    Only the dates the late punches touch are read and rewritten: the semi
+    join on ``work_date`` becomes a dynamic partition filter on the stored
+    table, so untouched dates are never scanned.  For those dates the
     stored days and the late punches' days are combined with MIN/MAX per
     employee-day (a touched day widens, a new one is inserted, the rest are
     rewritten unchanged), joined to the staff tables and written back.  The
@@ -107,12 +144,7 @@ def merge_late_punches(tables: Tables, path: str, late_punches: DataFrame) -> No
     spark = late_punches.sparkSession
     ensure_checkpoint_dir(spark)
     late_days = daily_first_last(late_punches)
-    touched = late_days.select("work_date").distinct()
-    stored = (
-        read_daily_table(spark, path)
-        .join(touched, "work_date", "left_semi")
-        .select("emp_id", "work_date", "in_min", "out_min")
-    )
+    stored = stored_days_touched_by(spark, path, late_days)
     combined = (
         stored.unionByName(late_days)
         .groupBy("emp_id", "work_date")
