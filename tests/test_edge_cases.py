@@ -280,3 +280,33 @@ def test_replayed_rows_that_differ_fail_the_check(spark, edge):
     broken = Tables(edge.punches.unionByName(odd), edge.employees, edge.departments, edge.companies)
     with pytest.raises(Exception, match="differing rows"):
         AU.replayed_punch_rows(broken).collect()
+
+
+def _brute_force_matrix(grid_rows, value):
+    dates = sorted({r.work_date for r in grid_rows})
+    cells: dict = {}
+    for r in grid_rows:
+        cells.setdefault(r.emp_id, {})[r.work_date] = r[value]
+    return dates, {e: [row.get(d) for d in dates] for e, row in cells.items()}
+
+
+@pytest.mark.parametrize("value", ["cell_text", "status"])
+def test_matrix_equals_the_grid_pivoted_by_hand(edge, value):
+    grid = R.report_grid(edge, START, END).collect()
+    dates, want = _brute_force_matrix(grid, value)
+    matrix = R.attendance_matrix(edge, START, END, value=value)
+    assert matrix.columns == ["emp_id", "document", "full_name", "dept_name"] + [d.isoformat() for d in dates]
+    got = {r.emp_id: [r[d.isoformat()] for d in dates] for r in matrix.collect()}
+    assert got == want
+
+
+def test_matrix_of_one_employee_has_only_their_dates(edge):
+    matrix = R.attendance_matrix(edge, START, END, emp_id=5)
+    rows = matrix.collect()
+    assert len(rows) == 1 and matrix.columns[4:] == ["2024-01-08", "2024-01-09"]
+    assert (rows[0]["2024-01-08"], rows[0]["2024-01-09"]) == ("22:00 - 22:00", "06:00 - 06:00")
+
+
+def test_matrix_of_one_page(edge):
+    matrix = R.attendance_matrix(edge, START, END, page=2, page_size=5)
+    assert [r.emp_id for r in matrix.collect()] == [10]
