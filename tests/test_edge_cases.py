@@ -310,3 +310,23 @@ def test_matrix_of_one_employee_has_only_their_dates(edge):
 def test_matrix_of_one_page(edge):
     matrix = R.attendance_matrix(edge, START, END, page=2, page_size=5)
     assert [r.emp_id for r in matrix.collect()] == [10]
+
+
+def test_tables_from_frames_conform_to_the_declared_schemas(spark, edge):
+    from timeclock.schema import EMPLOYEE_SCHEMA, PUNCH_SCHEMA
+    from timeclock.sources.tables import tables_from_frames
+
+    # made up for the test: a punch feed with a text id, an extra column and no upload time
+    raw = spark.createDataFrame([("1", 1, dt.datetime(2024, 1, 8, 8, 0), "x")], "punch_id string, emp_id int, punch_time timestamp_ntz, extra string")
+    tables = tables_from_frames(spark, punches=raw, employees=edge.employees)
+    assert tables.punches.schema == PUNCH_SCHEMA
+    assert tables.employees.schema == EMPLOYEE_SCHEMA
+    assert tables.departments.count() == 0 and tables.companies.count() == 0
+    row = tables.punches.first()
+    assert row.punch_id == 1 and row.upload_time is None
+    assert A.attendance_detail(tables, D8, D8).count() == 0
+
+
+def test_drop_reasons_are_the_documented_ones(edge):
+    reasons = {r.reason for r in AU.dropped_punches(edge).collect()}
+    assert reasons == set(AU.DROP_REASONS)

@@ -44,11 +44,13 @@ def with_day_rules(days: DataFrame, policy: ShiftPolicy = DEFAULT_POLICY) -> Dat
     """Add ``worked_minutes``, ``exact_schedule``, ``meets_hours`` and
     ``status`` to punched employee-days.  Worked minutes are given on
     weekends too; the weekend rule still decides the status."""
-    return (
-        days.withColumn("worked_minutes", worked_minutes("in_min", "out_min", policy))
-        .withColumn("exact_schedule", exact_schedule("in_min", "out_min", policy))
-        .withColumn("meets_hours", meets_hours("worked_minutes", policy))
-        .withColumn("status", day_status("work_date", "in_min", "out_min", policy))
+    worked = worked_minutes("in_min", "out_min", policy)
+    return days.select(
+        "*",
+        worked.alias("worked_minutes"),
+        exact_schedule("in_min", "out_min", policy).alias("exact_schedule"),
+        meets_hours(worked, policy).alias("meets_hours"),
+        day_status("work_date", "in_min", "out_min", policy).alias("status"),
     )
 
 
@@ -84,39 +86,41 @@ def attendance_grid(days: DataFrame, policy: ShiftPolicy = DEFAULT_POLICY) -> Da
         cell.getField("in_min").alias("in_min"),
         cell.getField("out_min").alias("out_min"),
     )
-    return (
-        grid.withColumn("punched", F.col("in_min").isNotNull())
-        .withColumn("first_in", hhmm("in_min"))
-        .withColumn("last_out", hhmm("out_min"))
-        .withColumn(
-            "cell_text",
-            F.coalesce(F.concat(F.col("first_in"), F.lit(" - "), F.col("last_out")), F.lit("")),
-        )
-        .withColumn("weekday_num", L.weekday_num("work_date"))
-        .withColumn("is_weekend", L.is_weekend("work_date"))
-        .withColumn("worked_minutes", worked_minutes("in_min", "out_min", policy))
-        .withColumn("status", day_status("work_date", "in_min", "out_min", policy))
+    first_in, last_out = hhmm("in_min"), hhmm("out_min")
+    return grid.select(
+        "*",
+        F.col("in_min").isNotNull().alias("punched"),
+        first_in.alias("first_in"),
+        last_out.alias("last_out"),
+        F.coalesce(F.concat(first_in, F.lit(" - "), last_out), F.lit("")).alias("cell_text"),
+        L.weekday_num("work_date").alias("weekday_num"),
+        L.is_weekend("work_date").alias("is_weekend"),
+        worked_minutes("in_min", "out_min", policy).alias("worked_minutes"),
+        day_status("work_date", "in_min", "out_min", policy).alias("status"),
     )
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
     """Add ``weekday_num`` (Sunday 0), ``weekday_name``, ``is_weekend`` and
     ``date_label`` (``dd-MM-yyyy``) for ``work_date``."""
-    return (
-        df.withColumn("weekday_num", L.weekday_num("work_date"))
-        .withColumn("weekday_name", L.weekday_name("work_date"))
-        .withColumn("is_weekend", L.is_weekend("work_date"))
-        .withColumn("date_label", day_label("work_date"))
+    return df.select(
+        "*",
+        L.weekday_num("work_date").alias("weekday_num"),
+        L.weekday_name("work_date").alias("weekday_name"),
+        L.is_weekend("work_date").alias("is_weekend"),
+        day_label("work_date").alias("date_label"),
     )
 
 
 def with_employee_labels(df: DataFrame) -> DataFrame:
     """Add ``full_name`` (NULL parts left out), ``document`` (pin or ``''``)
     and ``picker_label``."""
-    return (
-        df.withColumn("full_name", L.full_name())
-        .withColumn("document", L.document())
-        .withColumn("picker_label", L.picker_label("full_name", "document"))
+    name, doc = L.full_name(), L.document()
+    return df.select(
+        "*",
+        name.alias("full_name"),
+        doc.alias("document"),
+        L.picker_label(name, doc).alias("picker_label"),
     )
 
 

@@ -20,10 +20,24 @@ BROADCAST_MAX_ROWS = 200_000
 STAFF_COLUMNS = ["emp_id", "emp_pin", "emp_firstname", "emp_lastname", "dept_id", "dept_name"]
 
 
+# Results of earlier size checks, keyed by the plan, its input files and the
+# bound.  Files of a Parquet table are never rewritten in place (a write adds
+# or replaces files under new names), so the same files mean the same rows.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows; reads at most
-    ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    ``max_rows + 1`` of them.  A repeated check of the same plan over the
+    same files is answered from the earlier result."""
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.semanticHash(), files, max_rows) if files else None
+    if key is not None and key in _SIZE_CHECKS:
+        return _SIZE_CHECKS[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _SIZE_CHECKS[key] = small
+    return small
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -54,7 +54,7 @@ def attendance_days(
 
 def with_clock_times(days: DataFrame) -> DataFrame:
     """Add ``first_in`` and ``last_out`` as ``HH:mm`` text."""
-    return days.withColumn("first_in", hhmm("in_min")).withColumn("last_out", hhmm("out_min"))
+    return days.select("*", hhmm("in_min").alias("first_in"), hhmm("out_min").alias("last_out"))
 
 
 def attendance_detail(
