@@ -45,12 +45,13 @@ def with_day_rules(days: DataFrame, policy: ShiftPolicy = DEFAULT_POLICY) -> Dat
     ``status`` to punched employee-days.  Worked minutes are given on
     weekends too; the weekend rule still decides the status."""
     worked = worked_minutes("in_min", "out_min", policy)
-    return days.select(
-        "*",
-        worked.alias("worked_minutes"),
-        exact_schedule("in_min", "out_min", policy).alias("exact_schedule"),
-        meets_hours(worked, policy).alias("meets_hours"),
-        day_status("work_date", "in_min", "out_min", policy).alias("status"),
+    return days.withColumns(
+        {
+            "worked_minutes": worked,
+            "exact_schedule": exact_schedule("in_min", "out_min", policy),
+            "meets_hours": meets_hours(worked, policy),
+            "status": day_status("work_date", "in_min", "out_min", policy),
+        }
     )
 
 
@@ -87,28 +88,30 @@ def attendance_grid(days: DataFrame, policy: ShiftPolicy = DEFAULT_POLICY) -> Da
         cell.getField("out_min").alias("out_min"),
     )
     first_in, last_out = hhmm("in_min"), hhmm("out_min")
-    return grid.select(
-        "*",
-        F.col("in_min").isNotNull().alias("punched"),
-        first_in.alias("first_in"),
-        last_out.alias("last_out"),
-        F.coalesce(F.concat(first_in, F.lit(" - "), last_out), F.lit("")).alias("cell_text"),
-        L.weekday_num("work_date").alias("weekday_num"),
-        L.is_weekend("work_date").alias("is_weekend"),
-        worked_minutes("in_min", "out_min", policy).alias("worked_minutes"),
-        day_status("work_date", "in_min", "out_min", policy).alias("status"),
+    return grid.withColumns(
+        {
+            "punched": F.col("in_min").isNotNull(),
+            "first_in": first_in,
+            "last_out": last_out,
+            "cell_text": F.coalesce(F.concat(first_in, F.lit(" - "), last_out), F.lit("")),
+            "weekday_num": L.weekday_num("work_date"),
+            "is_weekend": L.is_weekend("work_date"),
+            "worked_minutes": worked_minutes("in_min", "out_min", policy),
+            "status": day_status("work_date", "in_min", "out_min", policy),
+        }
     )
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
     """Add ``weekday_num`` (Sunday 0), ``weekday_name``, ``is_weekend`` and
     ``date_label`` (``dd-MM-yyyy``) for ``work_date``."""
-    return df.select(
-        "*",
-        L.weekday_num("work_date").alias("weekday_num"),
-        L.weekday_name("work_date").alias("weekday_name"),
-        L.is_weekend("work_date").alias("is_weekend"),
-        day_label("work_date").alias("date_label"),
+    return df.withColumns(
+        {
+            "weekday_num": L.weekday_num("work_date"),
+            "weekday_name": L.weekday_name("work_date"),
+            "is_weekend": L.is_weekend("work_date"),
+            "date_label": day_label("work_date"),
+        }
     )
 
 
@@ -116,12 +119,7 @@ def with_employee_labels(df: DataFrame) -> DataFrame:
     """Add ``full_name`` (NULL parts left out), ``document`` (pin or ``''``)
     and ``picker_label``."""
     name, doc = L.full_name(), L.document()
-    return df.select(
-        "*",
-        name.alias("full_name"),
-        doc.alias("document"),
-        L.picker_label(name, doc).alias("picker_label"),
-    )
+    return df.withColumns({"full_name": name, "document": doc, "picker_label": L.picker_label(name, doc)})
 
 
 def timesheet_rows(grid: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def attendance_days(
 
 def with_clock_times(days: DataFrame) -> DataFrame:
     """Add ``first_in`` and ``last_out`` as ``HH:mm`` text."""
-    return days.select("*", hhmm("in_min").alias("first_in"), hhmm("out_min").alias("last_out"))
+    return days.withColumns({"first_in": hhmm("in_min"), "last_out": hhmm("out_min")})
 
 
 def attendance_detail(
