@@ -83,3 +83,14 @@ def test_large_dimension_is_not_broadcast(spark, sf001):
         assert df.count() == jobs.attendance_detail(spark, sf001).count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_size_check_is_redone_when_the_table_changes(spark, tmp_path):
+    from timeclock.operators.staff import has_at_most
+
+    path = str(tmp_path / "dim")
+    spark.range(3).write.parquet(path)
+    assert has_at_most(spark.read.parquet(path), 3)
+    assert has_at_most(spark.read.parquet(path), 3)
+    spark.range(5).write.mode("append").parquet(path)
+    assert not has_at_most(spark.read.parquet(path), 3)

@@ -10,6 +10,8 @@ employee-days or per-employee counts, not raw punches.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ STAFF_COLUMNS = ["emp_id", "emp_pin", "emp_firstname", "emp_lastname", "dept_id"
 # Results of earlier size checks, keyed by the plan, its input files and the
 # bound.  Files of a Parquet table are never rewritten in place (a write adds
 # or replaces files under new names), so the same files mean the same rows.
-_SIZE_CHECKS: dict[tuple, bool] = {}
+# Only the most recent checks are kept.
+_SIZE_CHECKS: OrderedDict[tuple, bool] = OrderedDict()
+_SIZE_CHECKS_KEPT = 256
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -33,10 +37,13 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     files = tuple(sorted(df.inputFiles()))
     key = (df.semanticHash(), files, max_rows) if files else None
     if key is not None and key in _SIZE_CHECKS:
+        _SIZE_CHECKS.move_to_end(key)
         return _SIZE_CHECKS[key]
     small = df.limit(max_rows + 1).count() <= max_rows
     if key is not None:
         _SIZE_CHECKS[key] = small
+        while len(_SIZE_CHECKS) > _SIZE_CHECKS_KEPT:
+            _SIZE_CHECKS.popitem(last=False)
     return small
 
 
