@@ -1,21 +1,73 @@
 """Run one job from the command line.
 
     python -m timeclock list
+    python -m timeclock stream <kind> <landing folder> --checkpoint DIR --out DIR
+                        [--tables FOLDER] [--as-of D] [--available-now | --every "1 minute"]
     python -m timeclock <job> <table folder> [--show N] [--out PATH --format parquet|csv|json]
+                        [--start D --end D --as-of D --emp-id N --page N --page-size N]
 
 ``<table folder>`` holds ``att_punches``, ``hr_employee``, ``hr_department``
 and ``hr_company`` as ``<name>.parquet``.  Without ``--out`` the first rows are
 printed; with it the result is written there (the folder must not exist).
+Dates are ``yyyy-mm-dd``; options not given keep the values of
+``jobs.RunSettings``.
+
+``stream`` keeps one incremental result current from punch files arriving
+in the landing folder: ``daily_first_last``, ``punch_counts``,
+``attendance_upsert`` (needs ``--tables`` for the employee and department
+tables) or ``top_employees`` (needs ``--tables``; month of ``--as-of``).
 """
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import datetime as dt
 import inspect
 import sys
 
 from timeclock import jobs
 
+STREAMS = ("daily_first_last", "punch_counts", "attendance_upsert", "top_employees")
+
+
+def run_stream(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="python -m timeclock stream")
+    parser.add_argument("kind", choices=STREAMS)
+    parser.add_argument("landing", help="folder the punch files arrive in")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this stream")
+    parser.add_argument("--out", required=True, help="table or result folder kept current")
+    parser.add_argument("--tables", help="folder holding hr_employee and hr_department")
+    parser.add_argument("--as-of", dest="as_of", type=dt.date.fromisoformat, default=jobs.STANDARD.as_of)
+    parser.add_argument("--files-per-batch", dest="files_per_batch", type=int)
+    when = parser.add_mutually_exclusive_group()
+    when.add_argument("--available-now", dest="available_now", action="store_true", help="process what is there, then stop")
+    when.add_argument("--every", help="processing-time trigger, such as '1 minute'")
+    args = parser.parse_args(argv)
+    if args.kind in ("attendance_upsert", "top_employees") and not args.tables:
+        parser.error(f"{args.kind} needs --tables")
+
+    from pyspark.sql import SparkSession
+
+    from timeclock.sources.tables import scan_tables
+    from timeclock.streaming import punches as S
+
+    spark = SparkSession.builder.appName(f"timeclock-stream-{args.kind}").getOrCreate()
+    stream = S.punch_stream(spark, args.landing, args.files_per_batch)
+    trigger = {"available_now": args.available_now, "processing_time": args.every}
+    if args.kind == "daily_first_last":
+        query = S.start_daily_first_last(stream, args.checkpoint, args.out, **trigger)
+    elif args.kind == "punch_counts":
+        query = S.start_punch_counts(stream, args.checkpoint, args.out, **trigger)
+    elif args.kind == "attendance_upsert":
+        query = S.start_attendance_upsert(stream, scan_tables(spark, args.tables), args.checkpoint, args.out, **trigger)
+    else:
+        employees = scan_tables(spark, args.tables).employees
+        query = S.start_top_employees(stream, employees, args.as_of, args.checkpoint, args.out, **trigger)
+    query.awaitTermination()
+    return 0
+
+
 
 def job_names() -> list[str]:
     return sorted(
@@ -26,13 +78,28 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "stream":
+        return run_stream(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m timeclock")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("path", nargs="?", help="folder holding the four tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--out", help="write the result to this new folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--start", type=dt.date.fromisoformat, help="first day of the report range")
+    parser.add_argument("--end", type=dt.date.fromisoformat, help="last day of the report range")
+    parser.add_argument("--as-of", dest="as_of", type=dt.date.fromisoformat, help="reference date for periods")
+    parser.add_argument("--emp-id", dest="emp_id", type=int, help="employee of single-employee reports")
+    parser.add_argument("--page", type=int, help="requested page")
+    parser.add_argument("--page-size", dest="page_size", type=int, help="employees per page")
     args = parser.parse_args(argv)
+    overrides = {
+        k: getattr(args, k)
+        for k in ("start", "end", "as_of", "emp_id", "page", "page_size")
+        if getattr(args, k) is not None
+    }
+    settings = dataclasses.replace(jobs.STANDARD, **overrides)
 
     if args.job == "list":
         for name in job_names():
@@ -45,7 +112,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"timeclock-{args.job}").getOrCreate()
-    df = getattr(jobs, args.job)(spark, args.path)
+    df = getattr(jobs, args.job)(spark, args.path, settings)
     if args.out:
         writer = df.write.mode("errorifexists")
         if args.format == "csv":
