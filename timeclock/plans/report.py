@@ -225,9 +225,13 @@ def employee_status_summary(
         for s in ("weekend", "no_punch", "extended", "short_hours", "off_schedule", "on_schedule")
     ]
     weekday_worked = F.when(~F.col("is_weekend") & F.col("punched"), F.col("worked_minutes"))
-    return grid.groupBy("emp_id").agg(
+    # Grouping by all the staff columns (functions of emp_id) keeps the
+    # partitioning of the employee-level aggregate the grid came from, so no
+    # second shuffle is needed.
+    summary = grid.groupBy(*G.EMPLOYEE_COLUMNS).agg(
         *counts, F.coalesce(F.sum(weekday_worked), F.lit(0)).cast("bigint").alias("worked_minutes")
     )
+    return summary.select("emp_id", *summary.columns[len(G.EMPLOYEE_COLUMNS):])
 
 
 def department_status_summary(
