@@ -216,6 +216,18 @@ def attendance_matrix(spark: SparkSession, path: str, settings: RunSettings = ST
     return R.attendance_matrix(scan_tables(spark, path), settings.start, settings.end)
 
 
+def attendance_matrix_status(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The matrix of all report employees holding each cell's day status."""
+    return R.attendance_matrix(scan_tables(spark, path), settings.start, settings.end, value="status")
+
+
+def attendance_matrix_page(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """The matrix of the requested (clamped) page of report employees."""
+    return R.attendance_matrix(
+        scan_tables(spark, path), settings.start, settings.end, page=settings.page, page_size=settings.page_size
+    )
+
+
 def absent_employees(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
     """Active staff without any punch in the report week."""
     return R.absent_employees(scan_tables(spark, path), settings.start, settings.end)
