@@ -118,9 +118,14 @@ def test_custom_counts_need_bounds(edge):
         D.daily_punch_counts(edge, "custom", start=D9)
 
 
-def test_unknown_period_is_an_error(edge):
+def test_unknown_period_gives_an_empty_result(edge):
+    df = D.daily_punch_counts(edge, "yesterday", AS_OF)
+    assert df.columns == ["work_date", "punch_count"] and df.count() == 0
+
+
+def test_periods_need_as_of(edge):
     with pytest.raises(ValueError):
-        D.daily_punch_counts(edge, "yesterday", AS_OF)
+        D.daily_punch_counts(edge, "today")
 
 
 def test_top_employees(edge):

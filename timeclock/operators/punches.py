@@ -122,7 +122,9 @@ def punches_in_period(
 
     ``today``, ``last_7_days``, ``last_30_days`` and ``this_month`` are taken
     relative to ``as_of`` (never the machine clock); ``custom`` uses the
-    closed timestamp range ``[start, end]``.
+    closed timestamp range ``[start, end]``.  Any other period name selects
+    nothing, so its report is empty with the usual columns; a missing
+    ``as_of`` or bound is an error.
     """
     if period == "today":
         return punches_today(punches, as_of)
@@ -134,7 +136,7 @@ def punches_in_period(
         return punches_this_month(punches, as_of)
     if period == "custom":
         return punches_between(punches, start, end)
-    raise ValueError(f"unknown period {period!r}; expected one of {PERIODS}")
+    return punches.where(F.lit(False))
 
 
 def report_period_dates(preset: str, as_of: dt.date | str) -> tuple[dt.date, dt.date]:
