@@ -273,6 +273,11 @@ def test_empty_tables(spark):
     assert A.attendance_detail(empty, START, END).count() == 0
     assert R.page_titles(empty, START, END).count() == 0
     assert D.department_roster(empty).count() == 0
+    assert R.attendance_grid(empty, START, END).count() == 0
+    assert R.timesheet(empty, START, END).count() == 0
+    assert R.employee_status_summary(empty, START, END).count() == 0
+    assert R.attendance_matrix(empty, START, END).columns == ["emp_id", "document", "full_name", "dept_name"]
+    assert R.employee_page(empty, START, END, page=3).count() == 0
 
 
 def test_replayed_rows_that_differ_fail_the_check(spark, edge):
