@@ -94,3 +94,22 @@ def test_size_check_is_redone_when_the_table_changes(spark, tmp_path):
     assert has_at_most(spark.read.parquet(path), 3)
     spark.range(5).write.mode("append").parquet(path)
     assert not has_at_most(spark.read.parquet(path), 3)
+
+
+@pytest.mark.parametrize("bound", [200_000, 100, 0])
+def test_dropped_punches_under_each_join_strategy(spark, sf001, bound):
+    from timeclock.plans import audit
+
+    tables = scan_tables(spark, sf001)
+    baseline = sorted(tuple(r) for r in audit.dropped_punches(tables).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = audit.dropped_punches(tables, max_broadcast_rows=bound)
+        assert sorted(tuple(r) for r in df.collect()) == baseline
+        text = formatted(df)
+        if bound == 0:
+            assert "SortMergeJoin" in text
+        else:
+            assert "BroadcastHashJoin" in text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

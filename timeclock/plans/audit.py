@@ -53,20 +53,37 @@ def employee_status(
 def dropped_punches(tables: Tables, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Distinct punches the attendance detail does not use, with the reason:
     ``no_time`` (NULL time), ``no_employee`` (NULL or unknown employee) or
-    ``no_department`` (NULL or unknown department), first match wins."""
+    ``no_department`` (NULL or unknown department), first match wins.
+
+    The punch table is joined without being shuffled whenever possible.  With
+    a small employee table, each employee's status is broadcast.  Otherwise
+    the employee ids that occur in the punches are collected (one column,
+    collapsed map-side), their status is found with an ordinary join, and
+    only the failing ids, normally a handful, are broadcast.  If even those
+    are too many, the punches are joined to the statuses with a sort-merge
+    join.  Copies are dropped last, among the dropped punches only.
+    """
+    punches = tables.punches.select("punch_id", "emp_id", "punch_time")
     status = employee_status(tables.employees, tables.departments, max_broadcast_rows)
+    bad_reason = F.when(F.col("known").isNull(), F.lit("no_employee")).when(~F.col("dept_ok"), F.lit("no_department"))
     if has_at_most(tables.employees, max_broadcast_rows):
-        status = F.broadcast(status)
-    punches = tables.punches.select("punch_id", "emp_id", "punch_time")
+        failing = F.broadcast(status.select("emp_id", "known", "dept_ok"))
+        tagged = punches.join(failing, "emp_id", "left").withColumn("_bad", bad_reason)
+    else:
+        seen = punches.where(F.col("emp_id").isNotNull()).select("emp_id").distinct()
+        bad_ids = (
+            seen.join(status, "emp_id", "left")
+            .select("emp_id", bad_reason.alias("_bad"))
+            .where(F.col("_bad").isNotNull())
+        )
+        tagged = punches.join(broadcast_if_small(bad_ids, max_broadcast_rows), "emp_id", "left")
     reason = (
         F.when(F.col("punch_time").isNull(), F.lit("no_time"))
-        .when(F.col("known").isNull(), F.lit("no_employee"))
-        .when(~F.col("dept_ok"), F.lit("no_department"))
-    )
-    tagged = punches.join(status, "emp_id", "left").withColumn("reason", reason)
-    return distinct_punches(
-        tagged.where(F.col("reason").isNotNull()).select("punch_id", "emp_id", "punch_time", "reason")
+        .when(F.col("emp_id").isNull(), F.lit("no_employee"))
+        .otherwise(F.col("_bad"))
     )
+    dropped = tagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return distinct_punches(dropped.select("punch_id", "emp_id", "punch_time", "reason"))
 
 
 def repeated_punches(tables: Tables) -> DataFrame:
