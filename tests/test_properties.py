@@ -89,3 +89,59 @@ def test_first_last_is_min_max_of_minutes(spark, punches):
         lo, hi = want.get((emp, t.date()), (m, m))
         want[(emp, t.date())] = (min(lo, m), max(hi, m))
     assert got == want
+
+
+employee_ids = st.sampled_from([1, 2, 3, 4, 9, None])
+instants = st.one_of(st.none(), st.integers(min_value=0, max_value=3 * 24 * 3600 - 1))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(employee_ids, instants, st.booleans()), min_size=0, max_size=30),
+    st.lists(st.sampled_from([1, 2, 99, None]), min_size=4, max_size=4),
+)
+def test_detail_and_counts_equal_a_brute_force(spark, punches, depts):
+    """Random punches (some replayed, some without employee or time) against
+    employees 1-4 whose departments are drawn from two real ones, an unknown
+    one and none; all values are made up for the test."""
+    import datetime as dt
+
+    from tests.edge_tables import edge_tables
+    from timeclock.plans import dashboard as D
+    from timeclock.schema import DEPARTMENT_SCHEMA, EMPLOYEE_SCHEMA
+
+    base = dt.datetime(2024, 1, 8)
+    rows = []
+    for i, (emp, sec, replay) in enumerate(punches):
+        t = None if sec is None else base + dt.timedelta(seconds=sec)
+        row = (i, emp, t, None, None, "SN", None, None)
+        rows.extend([row, row] if replay else [row])
+    employees = [(e, f"{e:08d}", f"N{e}", f"L{e}", depts[e - 1], 1, None, dt.datetime(2024, 1, 1)) for e in (1, 2, 3, 4)]
+    tables = Tables(
+        spark.createDataFrame(rows, PUNCH_SCHEMA),
+        spark.createDataFrame(employees, EMPLOYEE_SCHEMA),
+        spark.createDataFrame([(1, "A", "One", None), (2, "B", "Two", None)], DEPARTMENT_SCHEMA),
+        edge_tables(spark).companies,
+    )
+    start, end = dt.date(2024, 1, 8), dt.date(2024, 1, 9)
+    got = {(r.emp_id, r.work_date): (r.first_in, r.last_out, r.dept_name)
+           for r in A.attendance_detail(tables, start, end).collect()}
+    dept_names = {1: "One", 2: "Two"}
+    days: dict = {}
+    for _, emp, t, *_ in rows:
+        if emp is None or t is None or emp == 9 or depts[emp - 1] not in dept_names or not start <= t.date() <= end:
+            continue
+        m = t.hour * 60 + t.minute
+        lo, hi = days.get((emp, t.date()), (m, m))
+        days[(emp, t.date())] = (min(lo, m), max(hi, m))
+    want = {k: (f"{lo // 60:02d}:{lo % 60:02d}", f"{hi // 60:02d}:{hi % 60:02d}", dept_names[depts[k[0] - 1]])
+            for k, (lo, hi) in days.items()}
+    assert got == want
+
+    counted = {r.work_date: r.punch_count for r in D.daily_punch_counts(tables, "custom", start=base, end=base + dt.timedelta(days=3)).collect()}
+    expected: dict = {}
+    for pid, (emp, sec, _) in enumerate(punches):
+        if sec is not None and sec <= 3 * 24 * 3600:
+            d = (base + dt.timedelta(seconds=sec)).date()
+            expected[d] = expected.get(d, 0) + 1
+    assert counted == expected
