@@ -340,3 +340,29 @@ def test_tables_from_frames_conform_to_the_declared_schemas(spark, edge):
 def test_drop_reasons_are_the_documented_ones(edge):
     reasons = {r.reason for r in AU.dropped_punches(edge).collect()}
     assert reasons == set(AU.DROP_REASONS)
+
+
+def test_collated_roster_and_ranking(spark, edge):
+    from pyspark.sql import functions as F
+
+    from timeclock.sources.tables import Tables
+
+    # made up for the test: a second spelling of "Sales" and of "Ana Paz"
+    depts = edge.departments.unionByName(
+        spark.createDataFrame([(22, "S3", "SALES ", None)], edge.departments.schema)
+    )
+    emps = edge.employees.withColumn(
+        "emp_dept", F.when(F.col("id") == 5, F.lit(22)).otherwise(F.col("emp_dept"))
+    ).withColumn("emp_lastname", F.when(F.col("id") == 2, F.lit("PAZ")).otherwise(F.col("emp_lastname")))
+    tables = Tables(edge.punches, emps, depts, edge.companies)
+    exact = rows(D.department_roster(tables), "dept_name", "headcount")
+    assert ("SALES ", 1) in exact and ("Sales", 1) in exact
+    merged = rows(D.department_roster(tables, collation="UTF8_LCASE_RTRIM"), "dept_name", "employees", "headcount")
+    assert merged == [
+        ("Legal", None, 1),
+        ("Ops", "Ana Paz, Teo Luz", 2),
+        ("SALES ", "Ana PAZ, Maximiliano Alberto Fernández", 2),
+    ]
+    top = rows(D.top_employees(tables, AS_OF, collation="UTF8_LCASE_RTRIM"), "employee", "punch_count")
+    assert top[0] == ("Ana PAZ", 11)
+    assert rows(D.top_employees(tables, AS_OF), "employee", "punch_count")[0] == ("Ana Paz", 7)

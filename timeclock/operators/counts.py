@@ -41,26 +41,29 @@ def counts_per_employee(punches: DataFrame) -> DataFrame:
 
 
 def punch_counts_by_name(
-    punches: DataFrame, employees: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    punches: DataFrame,
+    employees: DataFrame,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    collation: str | None = None,
 ) -> DataFrame:
     """Punch counts per stored name pair ``(emp_firstname, emp_lastname)``.
 
     Only punches of existing employees count (no department or active
     test).  Namesakes merge and NULL parts group together; ``employee`` is
-    NULL when either part is.  Columns: ``emp_firstname, emp_lastname,
-    employee, punch_count``.
+    NULL when either part is.  With ``collation`` (a Spark collation name),
+    pairs equal under it merge and show their smallest stored spelling.
+    Columns: ``emp_firstname, emp_lastname, employee, punch_count``.
     """
     per_emp = join_employee_names(counts_per_employee(punches), employees, max_broadcast_rows)
-    return (
-        per_emp.groupBy("emp_firstname", "emp_lastname")
-        .agg(F.sum("punch_count").cast("bigint").alias("punch_count"))
-        .select(
-            "emp_firstname",
-            "emp_lastname",
-            ranking_name().alias("employee"),
-            "punch_count",
+    total = F.sum("punch_count").cast("bigint").alias("punch_count")
+    if collation is None:
+        pairs = per_emp.groupBy("emp_firstname", "emp_lastname").agg(total)
+    else:
+        keys = [F.collate(c, collation).alias(f"_{c}") for c in ("emp_firstname", "emp_lastname")]
+        pairs = per_emp.groupBy(*keys).agg(
+            F.min("emp_firstname").alias("emp_firstname"), F.min("emp_lastname").alias("emp_lastname"), total
         )
-    )
+    return pairs.select("emp_firstname", "emp_lastname", ranking_name().alias("employee"), "punch_count")
 
 
 def top_by_count(df: DataFrame, count_col: str, k: int = 5) -> DataFrame:

@@ -50,14 +50,19 @@ def daily_punch_counts(
     return C.daily_punch_counts(punches_in_period(tables.punches, period, as_of, start, end))
 
 
-def punch_counts_by_name(tables: Tables, as_of: dt.date | str) -> DataFrame:
-    """Punches of ``as_of``'s calendar month per employee name pair."""
-    return C.punch_counts_by_name(punches_this_month(tables.punches, as_of), tables.employees)
+def punch_counts_by_name(tables: Tables, as_of: dt.date | str, collation: str | None = None) -> DataFrame:
+    """Punches of ``as_of``'s calendar month per employee name pair (exact
+    text, or equal under ``collation``; see ``department_roster``)."""
+    return C.punch_counts_by_name(
+        punches_this_month(tables.punches, as_of), tables.employees, collation=collation
+    )
 
 
-def top_employees(tables: Tables, as_of: dt.date | str, k: int = 5) -> DataFrame:
+def top_employees(
+    tables: Tables, as_of: dt.date | str, k: int = 5, collation: str | None = None
+) -> DataFrame:
     """The ``k`` name pairs with the most punches in ``as_of``'s month."""
-    return C.top_by_count(punch_counts_by_name(tables, as_of), "punch_count", k)
+    return C.top_by_count(punch_counts_by_name(tables, as_of, collation), "punch_count", k)
 
 
 def punch_counts_by_department(tables: Tables, start: dt.date | str, end: dt.date | str) -> DataFrame:
@@ -113,13 +118,19 @@ def company_summary(tables: Tables) -> DataFrame:
     )
 
 
-def department_roster(tables: Tables, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def department_roster(
+    tables: Tables, max_broadcast_rows: int = BROADCAST_MAX_ROWS, collation: str | None = None
+) -> DataFrame:
     """Active staff per department name, in department-name order.
 
     Departments sharing a name merge; ``employees`` lists the non-NULL
     ranking names joined by ``', '`` in employee-id order (NULL if none);
     ``headcount`` counts every member.  Departments without active staff are
-    absent.
+    absent.  Names compare as exact text unless ``collation`` names a Spark
+    collation (such as ``UTF8_LCASE_RTRIM``, which ignores case and trailing
+    spaces the way many databases group text); then names equal under it
+    merge, each group shows its smallest stored spelling and groups sort by
+    the collated name.
     """
     depts = broadcast_if_small(
         tables.departments.select(F.col("id").alias("dept_id"), "dept_name"), max_broadcast_rows
@@ -129,15 +140,16 @@ def department_roster(tables: Tables, max_broadcast_rows: int = BROADCAST_MAX_RO
         F.col("emp_dept").alias("dept_id"),
         ranking_name().alias("name"),
     )
-    return (
-        staff.join(depts, "dept_id", "inner")
-        .groupBy("dept_name")
-        .agg(
-            F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY emp_id)").alias("employees"),
-            F.count("*").alias("headcount"),
-        )
-        .orderBy(F.col("dept_name").asc_nulls_first())
-    )
+    members = staff.join(depts, "dept_id", "inner")
+    listing = [
+        F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY emp_id)").alias("employees"),
+        F.count("*").alias("headcount"),
+    ]
+    if collation is None:
+        return members.groupBy("dept_name").agg(*listing).orderBy(F.col("dept_name").asc_nulls_first())
+    key = F.collate("dept_name", collation).alias("_key")
+    grouped = members.groupBy(key).agg(F.min("dept_name").alias("dept_name"), *listing)
+    return grouped.orderBy(F.col("_key").asc_nulls_first()).select("dept_name", "employees", "headcount")
 
 
 def namesake_groups(tables: Tables) -> DataFrame:
