@@ -188,8 +188,6 @@ PUNCH_COUNTS_CUSTOM_SQL = _DAILY_COUNT_SQL_TEMPLATE.format(
     predicate="punch_time BETWEEN TIMESTAMP '2026-04-01 00:00:00' AND TIMESTAMP '2026-04-07 00:00:00'"
 )
 
-PUNCH_COUNTS_ALL_DATES_SQL = _DAILY_COUNT_SQL_TEMPLATE.format(predicate="TRUE")
-
 PUNCH_COUNTS_BY_NAME_SQL = """
 WITH p AS (
   SELECT DISTINCT punch_id, emp_id FROM att_punches

@@ -35,7 +35,6 @@ from timeclock.functions.labels import ranking_name
 from timeclock.functions.time import work_date
 from timeclock.operators.punches import daily_first_last, punches_this_month, timed_punches
 from timeclock.operators.staff import join_employee_names
-from timeclock.plans.attendance import detail_sql_for_range
 from timeclock.plans.daily_table import DAILY_TABLE_SCHEMA, merge_late_punches, read_daily_table
 from timeclock.schema import PUNCH_SCHEMA
 from timeclock.sources import sinks
@@ -238,10 +237,3 @@ def read_top_employees(spark: SparkSession, result_path: str) -> DataFrame:
     """The result kept by ``start_top_employees``."""
     return spark.read.schema(TOP_SCHEMA).parquet(result_path)
 
-
-# DuckDB reference of the final state of ``start_attendance_upsert`` once the
-# whole punch table has streamed: the detail over all dates.
-STREAM_ATTENDANCE_TABLE_SQL = """
-SELECT emp_id, work_date, emp_pin, emp_firstname, emp_lastname, dept_name, first_in, last_out
-FROM ({detail}) AS detail
-""".format(detail=detail_sql_for_range("0001-01-01", "9999-12-31"))
