@@ -23,7 +23,7 @@ from timeclock.functions.time import as_date, iso_date_text
 from timeclock.operators import grid as G
 from timeclock.operators import paging as P
 from timeclock.plans.attendance import DETAIL_COLUMNS, attendance_days, detail_sql_for_range, with_clock_times
-from timeclock.plans.report import REPORT_WEEK_CTES_SQL
+from timeclock.plans.report import REPORT_WEEK_CTES
 from timeclock.sources import sinks
 from timeclock.sources.tables import Tables
 
@@ -216,7 +216,7 @@ FROM ({detail}) AS detail
 """.format(detail=detail_sql_for_range("2026-04-06", "2026-04-12"))
 
 _PAGED_TIMESHEET_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """, titles AS (
   SELECT page, CASE WHEN COUNT(DISTINCT COALESCE(emp_pin, chr(0) || 'null')) >= 2
                     THEN 'Lista de asistencia del Personal GM' ELSE 'Lista de asistencia Personal' END AS title

@@ -318,7 +318,7 @@ def single_punch_days(tables: Tables) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL for the standard report week 2026-04-06 .. 2026-04-12.
 
-KEPT_DAYS_CTE_SQL = """
+KEPT_DAYS_CTE = """
 WITH p AS (
   SELECT DISTINCT punch_id, emp_id, punch_time FROM att_punches
   WHERE emp_id IS NOT NULL AND punch_time IS NOT NULL
@@ -334,8 +334,8 @@ WITH p AS (
 )
 """
 
-REPORT_WEEK_CTES_SQL = (
-    KEPT_DAYS_CTE_SQL
+REPORT_WEEK_CTES = (
+    KEPT_DAYS_CTE
     + """, k AS (
   SELECT * FROM kept_all WHERE work_date BETWEEN DATE '2026-04-06' AND DATE '2026-04-12'
 ), emps AS (
@@ -372,7 +372,7 @@ REPORT_WEEK_CTES_SQL = (
 )
 
 DAY_STATUS_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT emp_id, work_date, in_min, out_min, CAST(worked AS INTEGER) AS worked_minutes,
        (in_min = 480 AND out_min = 1020) AS exact_schedule, worked >= 480 AS meets_hours, status
 FROM g WHERE in_min IS NOT NULL
@@ -380,24 +380,24 @@ FROM g WHERE in_min IS NOT NULL
 )
 
 EMPLOYEE_DAY_MAP_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT emp_id, map_from_entries(list(struct_pack(k := work_date, v := first_in || ' - ' || last_out))) AS days
 FROM g WHERE in_min IS NOT NULL GROUP BY emp_id
 """
 )
 
 ATTENDANCE_GRID_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT emp_id, work_date, first_in, last_out,
        COALESCE(first_in || ' - ' || last_out, '') AS cell_text, weekday_num, status
 FROM g
 """
 )
 
-REPORT_DATES_SQL = REPORT_WEEK_CTES_SQL + "SELECT work_date FROM dates ORDER BY work_date\n"
+REPORT_DATES_SQL = REPORT_WEEK_CTES + "SELECT work_date FROM dates ORDER BY work_date\n"
 
 DATE_AXIS_LABELS_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT work_date, CAST(dayofweek(work_date) AS INTEGER) AS weekday_num,
        (['Domingo', 'Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado'])[dayofweek(work_date) + 1] AS weekday_name,
        dayofweek(work_date) IN (0, 6) AS is_weekend, strftime(work_date, '%d-%m-%Y') AS date_label
@@ -406,7 +406,7 @@ FROM dates ORDER BY work_date
 )
 
 EMPLOYEE_PICKER_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT emp_id, concat_ws(' ', emp_firstname, emp_lastname) AS full_name,
        COALESCE(emp_pin, '') AS document,
        concat_ws(' ', emp_firstname, emp_lastname) || '  |  ' || COALESCE(emp_pin, '') AS picker_label
@@ -415,7 +415,7 @@ FROM emps ORDER BY emp_id
 )
 
 SHEET_NAMES_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT emp_id,
        COALESCE(NULLIF(CASE WHEN length(trim(concat_ws(' ', emp_firstname, emp_lastname), ' ')) > 28 THEN emp_pin
                             ELSE trim(concat_ws(' ', emp_firstname, emp_lastname), ' ') END, ''), 'Empleado') AS sheet_name
@@ -433,17 +433,17 @@ WHERE e.emp_active = 1 AND NOT EXISTS (
     AND CAST(p.punch_time AS DATE) BETWEEN DATE '2026-04-06' AND DATE '2026-04-12')
 """
 
-PAGE_ASSIGNMENT_SQL = REPORT_WEEK_CTES_SQL + "SELECT emp_id, page FROM numbered\n"
+PAGE_ASSIGNMENT_SQL = REPORT_WEEK_CTES + "SELECT emp_id, page FROM numbered\n"
 
 PAGE_COUNT_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT COUNT(*) AS employees, CAST(greatest(1, CAST(ceil(COUNT(*) / 15.0) AS BIGINT)) AS INTEGER) AS pages
 FROM emps
 """
 )
 
 EMPLOYEE_PAGE_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """, last AS (SELECT greatest(1, CAST(ceil(COUNT(*) / 15.0) AS BIGINT)) AS pages FROM emps)
 SELECT n.emp_id, n.page, COALESCE(n.emp_pin, '') AS document,
        concat_ws(' ', n.emp_firstname, n.emp_lastname) AS full_name, n.dept_name
@@ -452,7 +452,7 @@ FROM numbered n, last WHERE n.page = least(greatest(2, 1), last.pages)
 )
 
 REPORT_PERIOD_SQL = (
-    KEPT_DAYS_CTE_SQL
+    KEPT_DAYS_CTE
     + """SELECT MIN(work_date) AS period_start, MAX(work_date) AS period_end,
        COALESCE('Del ' || strftime(MIN(work_date), '%d-%m-%Y') || ' al ' || strftime(MAX(work_date), '%d-%m-%Y'), '') AS label
 FROM kept_all WHERE emp_id = 7 AND work_date BETWEEN DATE '2026-04-06' AND DATE '2026-04-12'
@@ -460,7 +460,7 @@ FROM kept_all WHERE emp_id = 7 AND work_date BETWEEN DATE '2026-04-06' AND DATE
 )
 
 PAGE_TITLES_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """, kinds AS (
   SELECT page, CASE WHEN COUNT(DISTINCT COALESCE(emp_pin, chr(0) || 'null')) >= 2 THEN 'group' ELSE 'personal' END AS title_kind
   FROM numbered GROUP BY page
@@ -472,7 +472,7 @@ FROM kinds
 )
 
 EMPLOYEE_STATUS_SUMMARY_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT emp_id,
        COUNT(*) FILTER (WHERE status = 'weekend') AS weekend_days,
        COUNT(*) FILTER (WHERE status = 'no_punch') AS no_punch_days,
@@ -486,25 +486,25 @@ FROM g GROUP BY emp_id
 )
 
 DEPARTMENT_STATUS_SUMMARY_SQL = (
-    REPORT_WEEK_CTES_SQL + "SELECT dept_id, dept_name, status, COUNT(*) AS cells FROM g GROUP BY 1, 2, 3\n"
+    REPORT_WEEK_CTES + "SELECT dept_id, dept_name, status, COUNT(*) AS cells FROM g GROUP BY 1, 2, 3\n"
 )
 
 DEPARTMENT_DAY_PRESENCE_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT dept_id, dept_name, work_date, COUNT(in_min) AS present, COUNT(*) AS employees
 FROM g GROUP BY 1, 2, 3
 """
 )
 
 MISSING_PUNCH_DAYS_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT emp_id, work_date, document, full_name, dept_name FROM g
 WHERE NOT is_weekend AND in_min IS NULL
 """
 )
 
 TIMESHEET_SQL = (
-    REPORT_WEEK_CTES_SQL
+    REPORT_WEEK_CTES
     + """SELECT emp_id, work_date, document, full_name, dept_name, weekday_name, date_label,
        COALESCE(first_in, '') AS first_in, COALESCE(last_out, '') AS last_out
 FROM g WHERE NOT is_weekend OR in_min IS NOT NULL
@@ -512,7 +512,7 @@ FROM g WHERE NOT is_weekend OR in_min IS NOT NULL
 )
 
 TIMESHEET_EMPLOYEE_SQL = (
-    KEPT_DAYS_CTE_SQL
+    KEPT_DAYS_CTE
     + """SELECT emp_id, work_date, COALESCE(emp_pin, '') AS document,
        concat_ws(' ', emp_firstname, emp_lastname) AS full_name, dept_name,
        (['Domingo', 'Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado'])[dayofweek(work_date) + 1] AS weekday_name,
@@ -524,7 +524,7 @@ FROM kept_all WHERE emp_id = 7 AND work_date BETWEEN DATE '2026-04-06' AND DATE
 )
 
 MONTHLY_WORKED_MINUTES_SQL = (
-    KEPT_DAYS_CTE_SQL
+    KEPT_DAYS_CTE
     + """SELECT emp_id, CAST(date_trunc('month', work_date) AS DATE) AS month, COUNT(*) AS days,
        COUNT(*) FILTER (WHERE dayofweek(work_date) NOT IN (0, 6)) AS weekday_days,
        CAST(COALESCE(SUM(out_min - in_min - CASE WHEN in_min <= 780 AND out_min >= 840 THEN 60 ELSE 0 END)
@@ -534,7 +534,7 @@ FROM kept_all GROUP BY 1, 2
 )
 
 SINGLE_PUNCH_DAYS_SQL = (
-    KEPT_DAYS_CTE_SQL
+    KEPT_DAYS_CTE
     + """SELECT emp_id, work_date, in_min AS minute, punches FROM kept_all WHERE in_min = out_min
 """
 )
