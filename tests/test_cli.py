@@ -30,3 +30,14 @@ def test_runs_a_stream_until_caught_up(spark, edge, out_dir):
     from timeclock.streaming.punches import read_punch_counts
 
     assert read_punch_counts(spark, out).where("work_date = '2024-01-08'").first().punch_count == 13
+
+
+def test_shift_options_reach_the_day_rules(spark, sf001, out_dir):
+    normal = os.path.join(out_dir, "normal")
+    strict = os.path.join(out_dir, "strict")
+    assert main(["day_status", sf001, "--out", normal]) == 0
+    assert main(["day_status", sf001, "--required-minutes", "600", "--out", strict]) == 0
+    def full_days(path):
+        return spark.read.parquet(path).where("meets_hours").count()
+
+    assert full_days(strict) < full_days(normal)

@@ -5,6 +5,7 @@
                         [--tables FOLDER] [--as-of D] [--available-now | --every "1 minute"]
     python -m timeclock <job> <table folder> [--show N] [--out PATH --format parquet|csv|json]
                         [--start D --end D --as-of D --emp-id N --page N --page-size N]
+                        [--shift-start HH:MM --shift-end HH:MM --required-minutes N]
 
 ``<table folder>`` holds ``att_punches``, ``hr_employee``, ``hr_department``
 and ``hr_company`` as ``<name>.parquet``.  Without ``--out`` the first rows are
@@ -69,6 +70,12 @@ def run_stream(argv: list[str]) -> int:
 
 
 
+def clock_minutes(text: str) -> int:
+    """``HH:MM`` as minutes after midnight."""
+    hours, minutes = text.split(":")
+    return int(hours) * 60 + int(minutes)
+
+
 def job_names() -> list[str]:
     return sorted(
         name
@@ -93,12 +100,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--emp-id", dest="emp_id", type=int, help="employee of single-employee reports")
     parser.add_argument("--page", type=int, help="requested page")
     parser.add_argument("--page-size", dest="page_size", type=int, help="employees per page")
+    parser.add_argument("--shift-start", dest="start_min", type=clock_minutes, help="expected first punch, HH:MM")
+    parser.add_argument("--shift-end", dest="end_min", type=clock_minutes, help="expected last punch, HH:MM")
+    parser.add_argument("--required-minutes", dest="required_minutes", type=int, help="minutes of a full day")
     args = parser.parse_args(argv)
     overrides = {
         k: getattr(args, k)
         for k in ("start", "end", "as_of", "emp_id", "page", "page_size")
         if getattr(args, k) is not None
     }
+    shift = {
+        k: getattr(args, k) for k in ("start_min", "end_min", "required_minutes") if getattr(args, k) is not None
+    }
+    if shift:
+        overrides["policy"] = dataclasses.replace(jobs.STANDARD.policy, **shift)
     settings = dataclasses.replace(jobs.STANDARD, **overrides)
 
     if args.job == "list":

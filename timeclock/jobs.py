@@ -22,6 +22,7 @@ from timeclock.plans import daily_table as DT
 from timeclock.plans import dashboard as D
 from timeclock.plans import exports as EX
 from timeclock.plans import report as R
+from timeclock.policy import DEFAULT_POLICY, ShiftPolicy
 from timeclock.sources import sinks
 from timeclock.sources.storage import new_run_dir
 from timeclock.sources.tables import scan_tables
@@ -33,7 +34,8 @@ class RunSettings:
 
     ``start``/``end`` is the report week, ``as_of`` the reference date that
     stands in for "today" (jobs never read the machine clock), ``emp_id`` the
-    employee of the single-employee reports, ``page`` the requested page.
+    employee of the single-employee reports, ``page`` the requested page,
+    ``policy`` the shift the day rules judge against.
     """
 
     start: dt.date = dt.date(2026, 4, 6)
@@ -46,6 +48,7 @@ class RunSettings:
     page_size: int = 15
     company_tag: str = "GM"
     upload_cutoff: dt.datetime = dt.datetime(2026, 5, 15, 0, 0, 0)
+    policy: ShiftPolicy = DEFAULT_POLICY
 
 
 STANDARD = RunSettings()
@@ -169,12 +172,12 @@ def namesake_groups(spark: SparkSession, path: str, settings: RunSettings = STAN
 
 def day_status(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
     """Worked minutes and verdict of every punched day of the report week."""
-    return R.day_status(scan_tables(spark, path), settings.start, settings.end)
+    return R.day_status(scan_tables(spark, path), settings.start, settings.end, settings.policy)
 
 
 def attendance_grid(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
     """Every report employee on every report date, with status."""
-    return R.attendance_grid(scan_tables(spark, path), settings.start, settings.end)
+    return R.attendance_grid(scan_tables(spark, path), settings.start, settings.end, settings.policy)
 
 
 def employee_day_map(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
@@ -218,7 +221,9 @@ def attendance_matrix(spark: SparkSession, path: str, settings: RunSettings = ST
 
 def attendance_matrix_status(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
     """The matrix of all report employees holding each cell's day status."""
-    return R.attendance_matrix(scan_tables(spark, path), settings.start, settings.end, value="status")
+    return R.attendance_matrix(
+        scan_tables(spark, path), settings.start, settings.end, value="status", policy=settings.policy
+    )
 
 
 def attendance_matrix_page(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
@@ -266,14 +271,14 @@ def employee_status_summary(
     spark: SparkSession, path: str, settings: RunSettings = STANDARD
 ) -> DataFrame:
     """Status counts and weekday minutes per report employee."""
-    return R.employee_status_summary(scan_tables(spark, path), settings.start, settings.end)
+    return R.employee_status_summary(scan_tables(spark, path), settings.start, settings.end, settings.policy)
 
 
 def department_status_summary(
     spark: SparkSession, path: str, settings: RunSettings = STANDARD
 ) -> DataFrame:
     """Status counts per department."""
-    return R.department_status_summary(scan_tables(spark, path), settings.start, settings.end)
+    return R.department_status_summary(scan_tables(spark, path), settings.start, settings.end, settings.policy)
 
 
 def department_day_presence(
@@ -302,7 +307,7 @@ def monthly_worked_minutes(
     spark: SparkSession, path: str, settings: RunSettings = STANDARD
 ) -> DataFrame:
     """Punched days and weekday minutes per employee and month, all history."""
-    return R.monthly_worked_minutes(scan_tables(spark, path))
+    return R.monthly_worked_minutes(scan_tables(spark, path), settings.policy)
 
 
 def single_punch_days(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
