@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import packing, token_files, warc
+from timeclock.llm import packing, simhash, token_files, warc
 from timeclock.llm.tokens import read_definition
 from timeclock.sources.storage import new_run_dir
 
@@ -42,3 +42,9 @@ def token_archive(spark: SparkSession, path: str) -> DataFrame:
     manifest = token_files.write_token_files(read(spark, path, "documents"), folder, tokenizer(), end_id=2)
     rows = token_files.read_token_files(manifest, folder)
     return rows.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Component of near-duplicates of every document, by fingerprints at most 4 bits apart."""
+    found = simhash.near_duplicates(read(spark, path, "documents"), shingle=4, max_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
