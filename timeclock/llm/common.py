@@ -67,8 +67,8 @@ class WordIds:
         return np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words))
 
 
-def ranks(values: np.ndarray) -> tuple[np.ndarray, int]:
-    """Dense ranks of integers from 0, and how many distinct ones there are."""
+def ranks(values: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+    """Dense ranks of integers from 0, how many distinct ones there are, and their order."""
     order = np.argsort(values)
     ordered = values[order]
     new = np.empty(len(values), np.int64)
@@ -76,7 +76,7 @@ def ranks(values: np.ndarray) -> tuple[np.ndarray, int]:
     np.cumsum(ordered[1:] != ordered[:-1], out=new[1:])
     out = np.empty_like(new)
     out[order] = new
-    return out, int(new[-1]) + 1 if len(new) else 0
+    return out, int(new[-1]) + 1 if len(new) else 0, order
 
 
 def salted_join(

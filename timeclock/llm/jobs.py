@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import packing, simhash, token_files, warc
+from timeclock.llm import decontamination, packing, simhash, token_files, warc
 from timeclock.llm.tokens import read_definition
 from timeclock.sources.storage import new_run_dir
 
@@ -48,3 +48,11 @@ def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
     """Component of near-duplicates of every document, by fingerprints at most 4 bits apart."""
     found = simhash.near_duplicates(read(spark, path, "documents"), shingle=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, path: str) -> DataFrame:
+    """Words and benchmark items that each document shares with the benchmark."""
+    found = decontamination.find_benchmark_passages(read(spark, path, "documents"), read(spark, path, "benchmark"))
+    counted = found.withColumn("n_hit", decontamination.hit_words())
+    digest = F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256")
+    return counted.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
