@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, packing, simhash, token_files, warc
+from timeclock.llm import decontamination, packing, quality, simhash, token_files, warc
 from timeclock.llm.tokens import read_definition
 from timeclock.sources.storage import new_run_dir
 
@@ -56,3 +56,9 @@ def benchmark_overlap(spark: SparkSession, path: str) -> DataFrame:
     counted = found.withColumn("n_hit", decontamination.hit_words())
     digest = F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256")
     return counted.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Repetition counts, perplexity and verdict of every document."""
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "perplexity", "lower", "upper"]
+    return quality.rate_documents(read(spark, path, "documents")).select(columns)
