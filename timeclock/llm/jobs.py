@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, packing, quality, simhash, token_files, warc
+from timeclock.llm import decontamination, licenses, packing, quality, simhash, token_files, warc
 from timeclock.llm.tokens import read_definition
 from timeclock.sources.storage import new_run_dir
 
@@ -62,3 +62,9 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Repetition counts, perplexity and verdict of every document."""
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "perplexity", "lower", "upper"]
     return quality.rate_documents(read(spark, path, "documents")).select(columns)
+
+
+def license_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Licenses stated in every document."""
+    found = licenses.scan_licenses(read(spark, path, "documents"))
+    return found.withColumns({c: F.concat_ws(",", c) for c in ("base_labels", "labels")})
