@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, licenses, packing, quality, simhash, token_files, warc
+from timeclock.llm import decontamination, dialogues, licenses, main_text, packing, personal_data, quality, simhash, token_files, warc
 from timeclock.llm.tokens import read_definition
 from timeclock.sources.storage import new_run_dir
 
@@ -68,3 +68,27 @@ def license_scan(spark: SparkSession, path: str) -> DataFrame:
     """Licenses stated in every document."""
     found = licenses.scan_licenses(read(spark, path, "documents"))
     return found.withColumns({c: F.concat_ws(",", c) for c in ("base_labels", "labels")})
+
+
+def personal_data_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Personal data found in every document, by pattern and by the trained tagger."""
+    docs = read(spark, path, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+
+    def joined(spans: str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("exact"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def page_text(spark: SparkSession, path: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_text(read(spark, path, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def dialogue_perspectives(spark: SparkSession, path: str) -> DataFrame:
+    """Every conversation once per participant, who takes the assistant's part."""
+    return dialogues.rotate_perspectives(read(spark, path, "conversations"))
