@@ -11,7 +11,7 @@ over the joined scores decodes the whole stretch.  All kinds hold a digit or an
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -311,35 +311,53 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     are sorted by kind in the order of ``KINDS``, then start.  Null and empty texts
     have none; repeated rows come back as often as they occur.
     """
+    sent = docs.sparkSession.sparkContext.broadcast(tagger)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches, "text"):
+            both = all_spans(sent.value, [t or "" for t in batch.column("text").to_pylist()])
+            columns = [pa.array([[{"kind": KINDS[k], "start": a, "end": b} for k, a, b in x] for x in spans], SPANS_TYPE) for spans in both]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "exact", "spans"])
+
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(spans_by_batch(docs, tagger, ["doc_id"]), f"doc_id long, exact {SPANS}, spans {SPANS}")
+    return rows.mapInArrow(run, f"doc_id long, exact {SPANS}, spans {SPANS}")
 
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def spans_by_batch(docs: DataFrame, tagger: Tagger, keep: list[str]) -> Callable:
+def all_spans(tagger: Tagger, texts: list[str]) -> tuple[list[list[Span]], list[list[Span]]]:
+    """Exact spans of each text, and these with the tagger's that overlap none of them."""
+    exact = [sorted(exact_spans(t)) for t in texts]
+    every = []
+    for known, new in zip(exact, learned_spans(tagger, texts), strict=True):
+        every.append(sorted(known + [s for s in new if not any(s[1] < end and start < s[2] for _, start, end in known)]))
+    return exact, every
+
+
+def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """``docs`` with each span of personal data in ``text`` replaced by its kind, as in ``[email]``.
+
+    All other columns and null texts stay as they are.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text"):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            exact = [exact_spans(t) for t in texts]
-            every = []
-            for known, new in zip(exact, learned_spans(sent.value, texts), strict=True):
-                every.append(known + [s for s in new if not any(s[1] < e and b < s[2] for _, b, e in known)])
-            columns = [pa.array([[{"kind": KINDS[k], "start": a, "end": b} for k, a, b in sorted(x)] for x in spans], SPANS_TYPE) for spans in (exact, every)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *columns], [*keep, "exact", "spans"])
+            texts = batch.column("text").to_pylist()
+            spans = all_spans(sent.value, [t or "" for t in texts])[1]
+            new = [t and masked(t, s) for t, s in zip(texts, spans, strict=True)]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(new, pa.string()))
 
-    return run
+    return docs.mapInArrow(run, docs.schema)
 
 
-def masked(text: str, spans: list[dict]) -> str:
-    """The text with each span replaced by its kind in brackets, as in ``[email]``."""
+def masked(text: str, spans: list[Span]) -> str:
+    """The text with its spans replaced; of spans that overlap, the first one's kind is shown."""
     out, done = [], 0
-    for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if s["end"] > done:
-            out += [text[done : max(done, s["start"])], f"[{s['kind']}]" if s["start"] >= done else ""]
-            done = s["end"]
+    for start, end, kind in sorted((a, b, k) for k, a, b in spans):
+        if start >= done:
+            out += [text[done:start], f"[{KINDS[kind]}]"]
+        done = max(done, end)
     return "".join([*out, text[done:]])
