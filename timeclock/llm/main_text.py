@@ -162,5 +162,7 @@ def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
     different = elements.select("host", "element", "content").distinct()
     template = different.groupBy("host", "element").count().filter(F.col("count") >= many_pages).drop("count")
     deleted = elements.join(template, ["host", "element"], "left_semi").groupBy("key").agg(F.collect_set("element").alias("deleted"))
-    kept = F.filter("blocks", lambda b: ~b["aside"] & ~F.coalesce(F.arrays_overlap(b["around"], "deleted"), F.lit(False)))
-    return parsed.join(deleted, "key", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
+    # Blocks beside the article helped to count; their texts need not be shuffled.
+    article = parsed.select("key", "page_id", "url", F.filter("blocks", lambda b: ~b["aside"]).alias("blocks"))
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "deleted"), F.lit(False)))
+    return article.join(deleted, "key", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
