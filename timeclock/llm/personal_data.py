@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.llm.common import text_blocks
+from timeclock.llm.common import text_blocks, write_and_read
+from timeclock.sources.storage import new_run_dir
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Tag 0 is no personal data; a kind has one tag for its first character and one for the others.
@@ -287,8 +288,13 @@ def training_windows(docs: DataFrame, seed: int = 0) -> tuple[np.ndarray, np.nda
             yield pa.RecordBatch.from_pydict({"chars": pa.array(codes, pa.binary()), "tags": pa.array(gold, pa.binary())})
 
     columns = [c for c in ("text", "spans") if c in docs.columns]
-    windows = docs.select(columns).mapInArrow(run, "chars binary, tags binary")
-    rows = windows.orderBy(F.xxhash64("chars", F.lit(seed)), "chars", "tags").limit(TRAIN_ROWS).collect()
+    windows = docs.select(columns).mapInArrow(run, "chars binary, tags binary").distinct()
+    windows = write_and_read(windows, new_run_dir(docs.sparkSession, "tagger"))
+    # Tasks send the driver only the share of lowest hashes that is sure to hold the sample.
+    share = min(1.0, 4 * TRAIN_ROWS / max(1, windows.count()))
+    order = F.xxhash64("chars", "tags", F.lit(seed))
+    low = windows.filter(order <= F.lit(min((1 << 63) - 1, int((1 << 64) * share) - (1 << 63))))
+    rows = low.orderBy(order, "chars", "tags").limit(TRAIN_ROWS).collect()
     both = [np.frombuffer(b"".join(r[i] for r in rows), np.int16).reshape(-1, WINDOW) for i in (0, 1)]
     return both[0], both[1]
 
