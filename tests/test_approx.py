@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
+import os
+
+import pytest
 
 from timeclock.plans import approx as AP
 from timeclock.plans import dashboard as D
@@ -31,32 +33,13 @@ def test_present_headcount_estimate(spark, sf001):
         assert abs(est[d] - n) <= (1 if n < 20 else 0.05 * n)
 
 
-def _check_top(tables, got, slack_sd=None):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_top_employees_estimate(spark, data_dir, size):
+    tables = scan_tables(spark, os.path.join(data_dir, size))
     exact = {(r.emp_firstname, r.emp_lastname): r.punch_count for r in D.punch_counts_by_name(tables, AS_OF).collect()}
-    total = sum(exact.values())
-    fifth = sorted(exact.values(), reverse=True)[4]
-    pairs = {(r.emp_firstname, r.emp_lastname): r.count_estimate for r in got}
-    assert len(pairs) == min(5, len(exact))
-    for pair, est in pairs.items():
-        bound = 0.005 * total if slack_sd is None else slack_sd(exact[pair])
-        assert abs(est - exact[pair]) <= bound
-    for pair, n in exact.items():
-        if n > fifth + 0.01 * total:
-            assert pair in pairs
-
-
-def test_top_employees_estimate(spark, sf001):
-    tables = scan_tables(spark, sf001)
-    _check_top(tables, AP.approx_top_employees(tables, AS_OF).collect())
-
-
-def test_top_employees_estimate_when_sampling(spark, sf001):
-    tables = scan_tables(spark, sf001)
-    target = 6000
-    month_rows = tables.punches.where(
-        "punch_time >= '2026-04-01' AND punch_time < '2026-05-01' AND emp_id IS NOT NULL"
-    ).count()
-    f = min(1.0, target / month_rows)
-    assert f < 1.0
-    got = AP.approx_top_employees(tables, AS_OF, sample_target=target).collect()
-    _check_top(tables, got, slack_sd=lambda n: 6 * math.sqrt(n * (1 - f) / f) + 1)
+    got = {(r.emp_firstname, r.emp_lastname): r.count_estimate for r in AP.approx_top_employees(tables, AS_OF).collect()}
+    total, fifth = sum(exact.values()), sorted(exact.values(), reverse=True)[4]
+    assert len(got) == 5
+    for pair, estimate in got.items():
+        assert abs(estimate - exact[pair]) <= 0.005 * total
+    assert all(pair in got for pair, n in exact.items() if n > fifth + 0.01 * total)

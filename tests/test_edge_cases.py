@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.edge_tables import AS_OF, END, START, empty_tables
 from timeclock.plans import attendance as A
@@ -366,3 +368,24 @@ def test_collated_roster_and_ranking(spark, edge):
     top = rows(D.top_employees(tables, AS_OF, collation="UTF8_LCASE_RTRIM"), "employee", "punch_count")
     assert top[0] == ("Ana PAZ", 11)
     assert rows(D.top_employees(tables, AS_OF), "employee", "punch_count")[0] == ("Ana Paz", 7)
+
+
+def test_replayed_rows_are_checked_by_a_plain_count(spark, edge):
+    """A value moved from one NULL column to another makes the copies differ."""
+    row, none = edge.punches.where("punch_id = 2").limit(1), F.lit(None).cast("string")
+    one = row.withColumns({"punch_state": F.lit("1"), "verify_type": none})
+    other = row.withColumns({"punch_state": none, "verify_type": F.lit("1")})
+    broken = replace(edge, punches=one.unionByName(other))
+    with pytest.raises(Exception, match="differing rows"):
+        AU.replayed_punch_rows(broken).count()
+
+
+def test_upload_lag_across_a_clock_change(spark, edge):
+    """25 hours by the clock on the wall, whatever the session's time zone."""
+    row = edge.punches.where("punch_id = 2").limit(1).withColumns(
+        {
+            "punch_time": F.lit("2026-03-07 01:30:00").cast("timestamp_ntz"),
+            "upload_time": F.lit("2026-03-08 02:30:00").cast("timestamp_ntz"),
+        }
+    )
+    assert AU.late_uploads(replace(edge, punches=row)).first().lag_seconds == 90000

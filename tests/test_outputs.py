@@ -9,6 +9,7 @@ import datetime as dt
 import glob
 import json
 import os
+from dataclasses import replace
 
 from tests.edge_tables import END, START
 from timeclock.plans import attendance as A
@@ -60,6 +61,14 @@ def test_sheet_export_one_folder_per_employee(edge, out_dir):
     assert everyone.select("emp_id").distinct().count() == 6
 
 
+def test_exports_of_one_employee(edge, out_dir):
+    pages = EX.timesheet_page_export(edge, START, END, os.path.join(out_dir, "one"), emp_id=2)
+    assert {(r.emp_id, r.page, r.title) for r in pages.collect()} == {(2, 1, "Lista de asistencia Personal")}
+    sheets = EX.employee_sheet_export(edge, START, END, os.path.join(out_dir, "sheet"), emp_id=2)
+    assert {r.emp_id for r in sheets.collect()} == {2}
+    assert {r.work_date for r in sheets.collect()} == {dt.date(2024, 1, 8), dt.date(2024, 1, 9)}
+
+
 def test_empty_page_writes_no_sheet(edge, out_dir):
     path = os.path.join(out_dir, "none")
     written = EX.employee_sheet_export(edge, START, END, path, page=7, page_size=5)
@@ -71,10 +80,10 @@ def test_empty_page_writes_no_sheet(edge, out_dir):
 def test_daily_table_rerun_for_a_range_changes_nothing(edge, out_dir):
     path = os.path.join(out_dir, "daily")
     DT.load_daily_table(edge, path)
-    full = as_set(DT.read_daily_table(edge.punches.sparkSession, path))
+    full = as_set(DT.read_daily_table(edge.punches.sparkSession, path, edge))
     DT.load_daily_table(edge, path, START, END)
-    assert as_set(DT.read_daily_table(edge.punches.sparkSession, path)) == full
-    dates = {r.work_date for r in DT.read_daily_table(edge.punches.sparkSession, path).collect()}
+    assert as_set(DT.read_daily_table(edge.punches.sparkSession, path, edge)) == full
+    dates = {r.work_date for r in DT.read_daily_table(edge.punches.sparkSession, path, edge).collect()}
     assert dt.date(2023, 1, 10) in dates
 
 
@@ -85,12 +94,12 @@ def test_merge_of_late_punches_equals_a_full_load(edge, out_dir):
     cutoff = dt.datetime(2024, 1, 9, 0, 0)
     early = Tables(DT.punches_uploaded_until(edge.punches, cutoff), edge.employees, edge.departments, edge.companies)
     DT.load_daily_table(early, merged_path)
-    before = as_set(DT.read_daily_table(spark, merged_path))
+    before = as_set(DT.read_daily_table(spark, merged_path, edge))
     late = DT.punches_uploaded_after(edge.punches, cutoff)
-    DT.merge_late_punches(edge, merged_path, late)
-    once = as_set(DT.read_daily_table(spark, merged_path))
-    DT.merge_late_punches(edge, merged_path, late)
-    assert as_set(DT.read_daily_table(spark, merged_path)) == once == as_set(DT.read_daily_table(spark, full_path))
+    DT.merge_late_punches(merged_path, late)
+    once = as_set(DT.read_daily_table(spark, merged_path, edge))
+    DT.merge_late_punches(merged_path, late)
+    assert as_set(DT.read_daily_table(spark, merged_path, edge)) == once == as_set(DT.read_daily_table(spark, full_path, edge))
     assert before != once
 
 
@@ -150,15 +159,41 @@ def test_reports_from_the_stored_table_equal_reports_from_punches(edge, out_dir)
     assert "PartitionFilters: [isnotnull(work_date" in plan
 
 
-def test_merge_scans_only_touched_dates(edge, out_dir):
+def test_a_stopped_merge_is_completed_by_running_it_again(edge, out_dir):
+    spark = edge.punches.sparkSession
+    path, full = os.path.join(out_dir, "merged"), os.path.join(out_dir, "full")
+    DT.load_daily_table(edge, full)
+    cutoff = dt.datetime(2024, 1, 9, 0, 0)
+    DT.load_daily_table(replace(edge, punches=DT.punches_uploaded_until(edge.punches, cutoff)), path)
+    late = DT.punches_uploaded_after(edge.punches, cutoff)
+    # A merge that stopped half-way has added only some of its dates.
+    DT.merge_late_punches(path, late.where("punch_time < '2024-01-10'"))
+    DT.merge_late_punches(path, late)
+    want = as_set(DT.read_daily_table(spark, full, edge))
+    assert as_set(DT.read_daily_table(spark, path, edge)) == want
+    compact = os.path.join(out_dir, "compact")
+    DT.compact_daily_table(spark, path, compact)
+    assert as_set(DT.read_daily_table(spark, compact, edge)) == want
+    assert spark.read.parquet(compact).count() == DT.stored_days(spark, path).count()
+
+
+def test_days_of_a_person_whose_record_arrives_late(edge, out_dir):
+    spark = edge.punches.sparkSession
+    path = os.path.join(out_dir, "late_record")
+    early = edge.punches.where("emp_id = 1 AND punch_time < '2024-01-08 12:00:00'")
+    DT.load_daily_table(replace(edge, punches=early), path)
+    without = replace(edge, employees=edge.employees.where("id <> 1"))
+    assert DT.read_daily_table(spark, path, without).count() == 0
+    DT.merge_late_punches(path, edge.punches.where("emp_id = 1 AND punch_time > '2024-01-08 12:00:00' AND punch_time < '2024-01-09'"))
+    row = DT.read_daily_table(spark, path, edge).where("work_date = '2024-01-08'").first()
+    assert (row.first_in, row.last_out) == ("08:00", "17:00")
+
+
+def test_a_rerun_empties_dates_without_punches(edge, out_dir):
     spark = edge.punches.sparkSession
-    path = os.path.join(out_dir, "pruned")
+    path = os.path.join(out_dir, "withdrawn")
     DT.load_daily_table(edge, path)
-    late = DT.punches_uploaded_after(edge.punches, dt.datetime(2024, 1, 10, 0, 0))
-    from timeclock.operators.punches import daily_first_last
-
-    touched = DT.stored_days_touched_by(spark, path, daily_first_last(late))
-    touched.collect()
-    plan = touched._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruningexpression(work_date" in plan
-    assert {r.work_date for r in touched.collect()} == {dt.date(2024, 1, 10), dt.date(2024, 1, 11)}
+    before = {r.work_date for r in DT.read_daily_table(spark, path, edge).collect()}
+    gone = dt.date(2024, 1, 8)
+    DT.load_daily_table(replace(edge, punches=edge.punches.where("date(punch_time) <> '2024-01-08'")), path, gone, gone)
+    assert {r.work_date for r in DT.read_daily_table(spark, path, edge).collect()} == before - {gone}

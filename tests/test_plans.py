@@ -4,6 +4,7 @@ the daily aggregate is a hash aggregate, and no plan runs Python code."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -37,7 +38,7 @@ def test_month_counts_push_a_half_open_range(spark, sf001):
     assert "LessThan(punch_time,2026-05-01T00:00)" in text
 
 
-def test_dimensions_are_broadcast_after_a_size_check(spark, sf001):
+def test_small_dimensions_are_broadcast(spark, sf001):
     text = formatted(jobs.attendance_detail(spark, sf001))
     assert "BroadcastHashJoin" in text
 
@@ -71,45 +72,22 @@ def test_top_employees_is_a_top_k_sort(spark, sf001):
     assert "TakeOrderedAndProject" in text
 
 
-def test_large_dimension_is_not_broadcast(spark, sf001):
-    from timeclock.plans.attendance import attendance_detail
-
-    tables = scan_tables(spark, sf001)
-    df = attendance_detail(tables, dt.date(2026, 4, 6), dt.date(2026, 4, 12), max_broadcast_rows=5)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = formatted(df)
-        assert "SortMergeJoin" in text
-        assert df.count() == jobs.attendance_detail(spark, sf001).count()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_size_check_is_redone_when_the_table_changes(spark, tmp_path):
-    from timeclock.operators.staff import has_at_most
-
-    path = str(tmp_path / "dim")
-    spark.range(3).write.parquet(path)
-    assert has_at_most(spark.read.parquet(path), 3)
-    assert has_at_most(spark.read.parquet(path), 3)
-    spark.range(5).write.mode("append").parquet(path)
-    assert not has_at_most(spark.read.parquet(path), 3)
-
-
-@pytest.mark.parametrize("bound", [200_000, 100, 0])
-def test_dropped_punches_under_each_join_strategy(spark, sf001, bound):
+def test_large_dimensions_are_merged_and_results_stay_equal(spark, sf001):
     from timeclock.plans import audit
+    from timeclock.plans.attendance import attendance_detail
 
     tables = scan_tables(spark, sf001)
-    baseline = sorted(tuple(r) for r in audit.dropped_punches(tables).collect())
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = audit.dropped_punches(tables, max_broadcast_rows=bound)
-        assert sorted(tuple(r) for r in df.collect()) == baseline
-        text = formatted(df)
-        if bound == 0:
-            assert "SortMergeJoin" in text
-        else:
-            assert "BroadcastHashJoin" in text
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for query in (lambda: attendance_detail(tables, dt.date(2026, 4, 6), dt.date(2026, 4, 12)), lambda: audit.dropped_punches(tables)):
+        small = sorted(map(str, query().collect()))
+        # No table is small enough under this setting.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            assert "BroadcastHashJoin" not in formatted(query())
+            assert sorted(map(str, query().collect())) == small
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_absent_employees_join_each_present_id_once(spark, sf001):
+    plan = jobs.absent_employees(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"LeftAnti.*Aggregate \[emp_id", plan, re.S)

@@ -54,8 +54,8 @@ def test_stream_upsert_equals_batch_detail(spark, edge, out_dir):
     from timeclock.plans.attendance import attendance_detail
 
     landing, cp, table = (os.path.join(out_dir, n) for n in ("landing", "cp", "table"))
-    run_twice(spark, landing, lambda s: S.start_attendance_upsert(s, edge, cp, table, available_now=True), edge)
-    got = S.read_attendance_table(spark, table).select(
+    run_twice(spark, landing, lambda s: S.start_attendance_upsert(s, cp, table, available_now=True), edge)
+    got = S.read_attendance_table(spark, table, edge).select(
         "emp_id", "emp_pin", "emp_firstname", "emp_lastname", "dept_name", "work_date", "first_in", "last_out"
     )
     want = attendance_detail(edge, dt.date(2000, 1, 1), dt.date(2100, 1, 1))

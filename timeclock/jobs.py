@@ -394,7 +394,7 @@ def attendance_daily_table(spark: SparkSession, path: str, settings: RunSettings
     tables = scan_tables(spark, path)
     DT.load_daily_table(tables, out)
     DT.load_daily_table(tables, out, settings.start, settings.end)
-    return DT.read_daily_table(spark, out)
+    return DT.read_daily_table(spark, out, tables)
 
 
 def attendance_daily_upsert(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
@@ -404,8 +404,8 @@ def attendance_daily_upsert(spark: SparkSession, path: str, settings: RunSetting
     tables = scan_tables(spark, path)
     early = replace(tables, punches=DT.punches_uploaded_until(tables.punches, settings.upload_cutoff))
     DT.load_daily_table(early, out)
-    DT.merge_late_punches(tables, out, DT.punches_uploaded_after(tables.punches, settings.upload_cutoff))
-    return DT.read_daily_table(spark, out)
+    DT.merge_late_punches(out, DT.punches_uploaded_after(tables.punches, settings.upload_cutoff))
+    return DT.read_daily_table(spark, out, tables)
 
 
 # --- approximate figures -------------------------------------------------------

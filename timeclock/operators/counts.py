@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from timeclock.functions.labels import ranking_name
 from timeclock.functions.time import work_date
 from timeclock.operators.punches import attributed_punches, distinct_punches, timed_punches
-from timeclock.operators.staff import BROADCAST_MAX_ROWS, join_employee_names, join_staff
+from timeclock.operators.staff import join_employee_names, join_staff
 
 
 def daily_punch_counts(punches: DataFrame) -> DataFrame:
@@ -43,7 +43,6 @@ def counts_per_employee(punches: DataFrame) -> DataFrame:
 def punch_counts_by_name(
     punches: DataFrame,
     employees: DataFrame,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     collation: str | None = None,
 ) -> DataFrame:
     """Punch counts per stored name pair ``(emp_firstname, emp_lastname)``.
@@ -54,7 +53,7 @@ def punch_counts_by_name(
     pairs equal under it merge and show their smallest stored spelling.
     Columns: ``emp_firstname, emp_lastname, employee, punch_count``.
     """
-    per_emp = join_employee_names(counts_per_employee(punches), employees, max_broadcast_rows)
+    per_emp = join_employee_names(counts_per_employee(punches), employees)
     total = F.sum("punch_count").cast("bigint").alias("punch_count")
     if collation is None:
         pairs = per_emp.groupBy("emp_firstname", "emp_lastname").agg(total)
@@ -81,7 +80,6 @@ def punch_counts_by_department(
     punches: DataFrame,
     employees: DataFrame,
     departments: DataFrame,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """``(dept_id, dept_name, work_date, punch_count)`` over already
     period-filtered punches of employees whose department exists.
@@ -92,7 +90,7 @@ def punch_counts_by_department(
         .agg(F.count("*").alias("punch_count"))
     )
     return (
-        join_staff(per_emp_day, employees, departments, max_broadcast_rows)
+        join_staff(per_emp_day, employees, departments)
         .groupBy("dept_id", "dept_name", "work_date")
         .agg(F.sum("punch_count").cast("bigint").alias("punch_count"))
     )

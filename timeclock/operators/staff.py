@@ -1,74 +1,32 @@
 """Joins to the employee and department dimensions.
 
-A dimension is broadcast only after a bounded row count proves it small
-(``limit(n + 1).count()`` stops reading once the bound is passed).  Past the
-bound the join is left to Spark's sort-merge join, which adaptive execution
-may still turn into a broadcast, or split if one key is hot.  Joins happen
+Spark picks the join by the size of the dimension in bytes: it broadcasts a
+small one and otherwise sorts and merges, splitting a hot key.  Joins happen
 after aggregation wherever the result allows, so the fact side of a join is
 employee-days or per-employee counts, not raw punches.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.  An employee
-# row is a few hundred bytes, so this keeps a broadcast well under 100 MB.
-BROADCAST_MAX_ROWS = 200_000
-
 STAFF_COLUMNS = ["emp_id", "emp_pin", "emp_firstname", "emp_lastname", "dept_id", "dept_name"]
 
 
-# Results of earlier size checks, keyed by the plan, its input files and the
-# bound.  Files of a Parquet table are never rewritten in place (a write adds
-# or replaces files under new names), so the same files mean the same rows.
-# Only the most recent checks are kept.
-_SIZE_CHECKS: OrderedDict[tuple, bool] = OrderedDict()
-_SIZE_CHECKS_KEPT = 256
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most
-    ``max_rows + 1`` of them.  A repeated check of the same plan over the
-    same files is answered from the earlier result."""
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.semanticHash(), files, max_rows) if files else None
-    if key is not None and key in _SIZE_CHECKS:
-        _SIZE_CHECKS.move_to_end(key)
-        return _SIZE_CHECKS[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _SIZE_CHECKS[key] = small
-        while len(_SIZE_CHECKS) > _SIZE_CHECKS_KEPT:
-            _SIZE_CHECKS.popitem(last=False)
-    return small
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when a bounded count proves it small, else ``df``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def active_employees(employees: DataFrame) -> DataFrame:
     """Employees flagged active (``emp_active = 1``); NULL is not active."""
     return employees.where(F.col("emp_active") == 1)
 
 
-def staff_with_department(
-    employees: DataFrame, departments: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def staff_with_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Employees whose department exists, with the department's name.
 
     Columns: ``emp_id, emp_pin, emp_firstname, emp_lastname, dept_id,
     dept_name``.  Employees with a NULL or unknown department are left out,
     as the attendance detail leaves them out.
     """
-    depts = broadcast_if_small(
-        departments.select(F.col("id").alias("dept_id"), "dept_name"), max_broadcast_rows
-    )
+    depts = departments.select(F.col("id").alias("dept_id"), "dept_name")
     emps = employees.select(
         F.col("id").alias("emp_id"),
         "emp_pin",
@@ -83,45 +41,32 @@ def join_staff(
     df: DataFrame,
     employees: DataFrame,
     departments: DataFrame,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Inner join of rows keyed by ``emp_id`` to employees and their
     department, adding the staff columns; unknown employees and departments
     drop out."""
-    staff = staff_with_department(employees, departments, max_broadcast_rows)
-    if has_at_most(employees, max_broadcast_rows):
-        staff = F.broadcast(staff)
+    staff = staff_with_department(employees, departments)
     return df.join(staff, "emp_id", "inner")
 
 
-def join_employee_names(
-    df: DataFrame, employees: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def join_employee_names(df: DataFrame, employees: DataFrame) -> DataFrame:
     """Inner join of rows keyed by ``emp_id`` to the employee names only; no
     department or active test."""
-    names = broadcast_if_small(
-        employees.select(F.col("id").alias("emp_id"), "emp_firstname", "emp_lastname"),
-        max_broadcast_rows,
-    )
+    names = employees.select(F.col("id").alias("emp_id"), "emp_firstname", "emp_lastname")
     return df.join(names, "emp_id", "inner")
 
 
-def kept_employee_ids(
-    employees: DataFrame, departments: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def kept_employee_ids(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Ids of employees whose department exists: the set the detail keeps."""
-    return staff_with_department(employees, departments, max_broadcast_rows).select("emp_id")
+    return staff_with_department(employees, departments).select("emp_id")
 
 
 def only_kept(
     df: DataFrame,
     employees: DataFrame,
     departments: DataFrame,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Rows keyed by ``emp_id`` whose employee and department both exist
     (a semi join: no columns are added)."""
-    ids = kept_employee_ids(employees, departments, max_broadcast_rows)
-    if has_at_most(employees, max_broadcast_rows):
-        ids = F.broadcast(ids)
+    ids = kept_employee_ids(employees, departments)
     return df.join(ids, "emp_id", "left_semi")

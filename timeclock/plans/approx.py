@@ -4,14 +4,10 @@
 HyperLogLog++ sketch, which merges map-side and never shuffles employee ids.
 
 ``approx_top_employees`` avoids the costly step of the exact ranking, the
-shuffle that drops replayed rows by ``punch_id`` over the whole month.  It
-keeps a deterministic sample of punch ids (a hash of the id below a
-threshold, so every copy of a punch is in or out together and a rerun picks
-the same sample), drops copies within the sample only, counts per name pair
-and scales the counts back up.  The sampling fraction is chosen so that
-about ``sample_target`` punches are kept; below that size the sample is the
-whole month and the counts are exact.  With 2 million sampled punches the
-standard error of a count is under 0.07% of the month's punches.
+shuffle that drops replayed rows by ``punch_id`` over the whole month.  Every
+punch goes into its employee's sketch of distinct punch ids, which absorbs
+copies and merges map-side.  With the default precision an estimate's
+standard error is 0.8% of that employee's own punches.
 """
 
 from __future__ import annotations
@@ -24,12 +20,12 @@ from pyspark.sql import functions as F
 from timeclock.functions.labels import ranking_name
 from timeclock.functions.time import work_date
 from timeclock.operators.counts import top_by_count
-from timeclock.operators.punches import attributed_punches, distinct_punches, punches_this_month
+from timeclock.operators.punches import attributed_punches, punches_this_month
 from timeclock.operators.staff import join_employee_names
 from timeclock.sources.tables import Tables
 
-SAMPLE_TARGET = 2_000_000
-HASH_BUCKETS = 1 << 24
+# Base-2 logarithm of the registers in a sketch of punch ids.
+SKETCH_BITS = 14
 
 
 def approx_present_headcount(tables: Tables, relative_sd: float = 0.01) -> DataFrame:
@@ -41,36 +37,16 @@ def approx_present_headcount(tables: Tables, relative_sd: float = 0.01) -> DataF
     )
 
 
-def sampled_month_punches(tables: Tables, as_of: dt.date | str, sample_target: int = SAMPLE_TARGET):
-    """Hash sample of the month's punches and the sampling fraction (a lazy
-    scalar column)."""
-    month = punches_this_month(tables.punches, as_of).where(F.col("emp_id").isNotNull())
-    rows = month.agg(F.count("*").alias("n")).scalar()
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_target)) / F.greatest(rows, F.lit(1)))
-    bucket = F.pmod(F.xxhash64("punch_id"), F.lit(HASH_BUCKETS))
-    sample = month.where(bucket < fraction * F.lit(HASH_BUCKETS))
-    return sample, fraction
-
-
-def approx_top_employees(
-    tables: Tables, as_of: dt.date | str, k: int = 5, sample_target: int = SAMPLE_TARGET
-) -> DataFrame:
+def approx_top_employees(tables: Tables, as_of: dt.date | str, k: int = 5) -> DataFrame:
     """Estimated top ``k`` name pairs by punches in ``as_of``'s month."""
-    sample, fraction = sampled_month_punches(tables, as_of, sample_target)
-    per_emp = (
-        distinct_punches(sample.select("punch_id", "emp_id"))
-        .groupBy("emp_id")
-        .agg(F.count("*").alias("sampled"))
+    month = punches_this_month(tables.punches, as_of).where(F.col("emp_id").isNotNull())
+    per_emp = month.groupBy("emp_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("punch_id", F.lit(SKETCH_BITS))).alias("estimate")
     )
     pairs = (
         join_employee_names(per_emp, tables.employees)
         .groupBy("emp_firstname", "emp_lastname")
-        .agg(F.sum("sampled").alias("sampled"))
-        .select(
-            "emp_firstname",
-            "emp_lastname",
-            ranking_name().alias("employee"),
-            F.round(F.col("sampled") / fraction).cast("bigint").alias("count_estimate"),
-        )
+        .agg(F.sum("estimate").alias("count_estimate"))
+        .select("emp_firstname", "emp_lastname", ranking_name().alias("employee"), "count_estimate")
     )
     return top_by_count(pairs, "count_estimate", k)

@@ -2,9 +2,8 @@
 
 Plan: period filter on the punch scan (pushed into Parquet) -> MIN/MAX per
 (emp_id, work_date) with map-side partial aggregation -> join of the
-aggregated employee-days to the staff dimension (broadcast when a bounded
-count proves it small) -> ``HH:mm`` formatting -> sort.  Punches are never
-joined one by one; only employee-days cross the join.
+aggregated employee-days to the staff dimension -> ``HH:mm`` formatting ->
+sort.  Punches are never joined one by one; only employee-days cross the join.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from timeclock.functions.time import as_date, hhmm
 from timeclock.operators.punches import daily_first_last, punches_on_dates, report_period_dates
-from timeclock.operators.staff import BROADCAST_MAX_ROWS, join_staff
+from timeclock.operators.staff import join_staff
 from timeclock.sources.tables import Tables
 
 DETAIL_COLUMNS = [
@@ -36,7 +35,6 @@ def attendance_days(
     start: dt.date | str | None,
     end: dt.date | str | None,
     emp_id: int | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Kept employee-days of ``[start, end]`` with staff columns and minutes.
 
@@ -49,7 +47,7 @@ def attendance_days(
     if emp_id is not None:
         punches = punches.where(F.col("emp_id") == F.lit(emp_id).cast("bigint"))
     daily = daily_first_last(punches)
-    return join_staff(daily, tables.employees, tables.departments, max_broadcast_rows)
+    return join_staff(daily, tables.employees, tables.departments)
 
 
 def with_clock_times(days: DataFrame) -> DataFrame:
@@ -62,7 +60,6 @@ def attendance_detail(
     start: dt.date | str | None,
     end: dt.date | str | None,
     emp_id: int | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """The attendance detail of ``[start, end]``, both days included.
 
@@ -70,7 +67,7 @@ def attendance_detail(
     ``emp_id`` then ``work_date``.  A missing bound raises ``ValueError``; a
     reversed range gives no rows.
     """
-    days = attendance_days(tables, start, end, emp_id, max_broadcast_rows)
+    days = attendance_days(tables, start, end, emp_id)
     return with_clock_times(days).select(*DETAIL_COLUMNS).orderBy("emp_id", "work_date")
 
 

@@ -19,7 +19,6 @@ from timeclock.operators.punches import (
     normalize_punches,
     punch_minutes,
 )
-from timeclock.operators.staff import BROADCAST_MAX_ROWS, broadcast_if_small, has_at_most
 from timeclock.sources.tables import Tables
 
 DROP_REASONS = ["no_time", "no_employee", "no_department"]
@@ -36,51 +35,27 @@ def daily_first_last(tables: Tables) -> DataFrame:
     return daily_first_last_op(tables.punches)
 
 
-def employee_status(
-    employees: DataFrame, departments: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """``(emp_id, known, dept_ok)`` for every employee: ``dept_ok`` tells
-    whether the employee's department exists."""
-    depts = broadcast_if_small(
-        departments.select(F.col("id").alias("emp_dept"), F.lit(True).alias("dept_ok")),
-        max_broadcast_rows,
-    )
-    return employees.select(F.col("id").alias("emp_id"), "emp_dept").join(depts, "emp_dept", "left").select(
-        "emp_id", F.lit(True).alias("known"), F.coalesce("dept_ok", F.lit(False)).alias("dept_ok")
-    )
+def employee_status(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """``(emp_id, dept_ok)`` for every employee: ``dept_ok`` tells whether the
+    employee's department exists."""
+    depts = departments.select(F.col("id").alias("emp_dept"), F.lit(True).alias("dept_ok"))
+    joined = employees.select(F.col("id").alias("emp_id"), "emp_dept").join(depts, "emp_dept", "left")
+    return joined.select("emp_id", F.coalesce("dept_ok", F.lit(False)).alias("dept_ok"))
 
 
-def dropped_punches(tables: Tables, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def dropped_punches(tables: Tables) -> DataFrame:
     """Distinct punches the attendance detail does not use, with the reason:
     ``no_time`` (NULL time), ``no_employee`` (NULL or unknown employee) or
     ``no_department`` (NULL or unknown department), first match wins.
 
-    The punch table is joined without being shuffled whenever possible.  With
-    a small employee table, each employee's status is broadcast.  Otherwise
-    the employee ids that occur in the punches are collected (one column,
-    collapsed map-side), their status is found with an ordinary join, and
-    only the failing ids, normally a handful, are broadcast.  If even those
-    are too many, the punches are joined to the statuses with a sort-merge
-    join.  Copies are dropped last, among the dropped punches only.
+    Copies are dropped last, among the dropped punches only.
     """
     punches = tables.punches.select("punch_id", "emp_id", "punch_time")
-    status = employee_status(tables.employees, tables.departments, max_broadcast_rows)
-    bad_reason = F.when(F.col("known").isNull(), F.lit("no_employee")).when(~F.col("dept_ok"), F.lit("no_department"))
-    if has_at_most(tables.employees, max_broadcast_rows):
-        failing = F.broadcast(status.select("emp_id", "known", "dept_ok"))
-        tagged = punches.join(failing, "emp_id", "left").withColumn("_bad", bad_reason)
-    else:
-        seen = punches.where(F.col("emp_id").isNotNull()).select("emp_id").distinct()
-        bad_ids = (
-            seen.join(status, "emp_id", "left")
-            .select("emp_id", bad_reason.alias("_bad"))
-            .where(F.col("_bad").isNotNull())
-        )
-        tagged = punches.join(broadcast_if_small(bad_ids, max_broadcast_rows), "emp_id", "left")
+    tagged = punches.join(employee_status(tables.employees, tables.departments), "emp_id", "left")
     reason = (
         F.when(F.col("punch_time").isNull(), F.lit("no_time"))
-        .when(F.col("emp_id").isNull(), F.lit("no_employee"))
-        .otherwise(F.col("_bad"))
+        .when(F.col("dept_ok").isNull(), F.lit("no_employee"))
+        .when(~F.col("dept_ok"), F.lit("no_department"))
     )
     dropped = tagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return distinct_punches(dropped.select("punch_id", "emp_id", "punch_time", "reason"))
@@ -100,20 +75,21 @@ def repeated_punches(tables: Tables) -> DataFrame:
 def replayed_punch_rows(tables: Tables) -> DataFrame:
     """Punch ids delivered in more than one row, with the number of rows.
 
-    Copies must be equal in every column; the check runs inside the
-    aggregate and fails the query if an id carries different rows.  Each row
-    is reduced to a 64-bit hash of all its columns, and the smallest and
-    largest hash of an id must coincide, so the shuffle carries two longs
-    per id instead of two copies of the row.
+    Copies must be equal in every column; the query fails if an id carries
+    different rows.  Each row is reduced to a 64-bit hash of its columns and
+    of which ones are NULL, and the smallest and largest hash of an id must
+    coincide, so the shuffle carries two longs per id instead of two copies
+    of the row.  The check is part of the filter, so no selection of columns
+    skips it.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in S.PUNCH_SCHEMA.fieldNames()])
+    columns = [F.col(c) for c in S.PUNCH_SCHEMA.fieldNames()]
+    row_hash = F.xxhash64(*columns, *(c.isNull() for c in columns))
     grouped = tables.punches.groupBy("punch_id").agg(
-        F.count("*").alias("copies"), F.min(row_hash).alias("_lo"), F.max(row_hash).alias("_hi")
+        F.count("*").cast("bigint").alias("copies"), F.min(row_hash).alias("_lo"), F.max(row_hash).alias("_hi")
     )
-    checked = F.when(F.col("_lo") == F.col("_hi"), F.col("copies")).otherwise(
-        F.raise_error(F.concat(F.lit("punch_id delivered with differing rows: "), F.col("punch_id").cast("string")))
-    )
-    return grouped.where(F.col("copies") >= 2).select("punch_id", checked.cast("bigint").alias("copies"))
+    message = F.concat(F.lit("punch_id delivered with differing rows: "), F.col("punch_id").cast("string"))
+    repeated = F.when(F.col("_lo") == F.col("_hi"), F.col("copies") >= 2).otherwise(F.raise_error(message).cast("boolean"))
+    return grouped.where(repeated).select("punch_id", "copies")
 
 
 def late_uploads(tables: Tables, max_lag_hours: int = 24) -> DataFrame:
@@ -124,9 +100,9 @@ def late_uploads(tables: Tables, max_lag_hours: int = 24) -> DataFrame:
         & F.col("upload_time").isNotNull()
         & (F.col("upload_time") > F.col("punch_time") + F.expr(f"INTERVAL {int(max_lag_hours)} HOURS"))
     ).select("punch_id", "emp_id", "punch_time", "upload_time")
-    return distinct_punches(late).withColumn(
-        "lag_seconds", F.timestamp_diff("SECOND", F.col("punch_time"), F.col("upload_time")).cast("bigint")
-    )
+    # Both times are wall-clock times: their difference must not pass through a time zone.
+    lag = (F.col("upload_time") - F.col("punch_time")).cast("interval second")
+    return distinct_punches(late).withColumn("lag_seconds", F.floor(lag.cast("decimal(18,6)")).cast("bigint"))
 
 
 # ---------------------------------------------------------------------------

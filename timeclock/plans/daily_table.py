@@ -1,11 +1,16 @@
 """The stored daily attendance table.
 
-The full-history attendance detail, materialised once and kept current,
+The first and last punch minute of every employee and day, kept current and
 partitioned by ``work_date`` so that reports over a range read only those
-dates.  Loading for a date range rewrites only those date partitions;
-merging late punches rewrites only the dates they touch.  Both are
-idempotent: running them again leaves the table equal, because a day's row
-is a MIN/MAX over its punches and MIN/MAX absorb repeats.
+dates.  Names and departments are joined when the table is read, so the days
+of people whose record arrives late are there once it does.
+
+Loading replaces the dates it covers, from punches alone.  Merging late
+punches only appends the employee-days they touch; reading takes the smallest
+and largest minute of a day.  Nothing that a merge needs is ever removed, so a
+stopped load or merge is repaired by running it again, and running it twice
+changes nothing.  ``compact_daily_table`` writes the table anew with one row
+per employee-day once many merges have piled up.
 """
 
 from __future__ import annotations
@@ -18,53 +23,38 @@ from pyspark.sql import types as T
 
 from timeclock.functions.time import as_date, date_literal, hhmm, ts_literal
 from timeclock.operators.punches import daily_first_last, punches_on_dates
-from timeclock.operators.staff import BROADCAST_MAX_ROWS, join_staff
+from timeclock.operators.staff import join_staff
 from timeclock.schema import DAILY_TABLE_COLUMNS
 from timeclock.sources import sinks
-from timeclock.sources.storage import ensure_checkpoint_dir
 from timeclock.sources.tables import Tables
 
-DAILY_TABLE_SCHEMA = T.StructType(
+DAY_MINUTES_SCHEMA = T.StructType(
     [
         T.StructField("emp_id", T.LongType()),
-        T.StructField("emp_pin", T.StringType()),
-        T.StructField("emp_firstname", T.StringType()),
-        T.StructField("emp_lastname", T.StringType()),
-        T.StructField("dept_name", T.StringType()),
         T.StructField("in_min", T.IntegerType()),
         T.StructField("out_min", T.IntegerType()),
-        T.StructField("first_in", T.StringType()),
-        T.StructField("last_out", T.StringType()),
         T.StructField("work_date", T.DateType()),
     ]
 )
 
 
-def daily_rows(
-    days: DataFrame,
-    tables: Tables,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+def stored_days(
+    spark: SparkSession, path: str, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> DataFrame:
-    """Table rows from ``(emp_id, work_date, in_min, out_min)`` days: kept
-    employees only, staff columns as stored, clock times as text."""
-    kept = join_staff(days, tables.employees, tables.departments, max_broadcast_rows)
-    return kept.select(
-        "emp_id",
-        "work_date",
-        "emp_pin",
-        "emp_firstname",
-        "emp_lastname",
-        "dept_name",
-        "in_min",
-        "out_min",
-        hhmm("in_min").alias("first_in"),
-        hhmm("out_min").alias("last_out"),
-    )
-
-
-def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table, columns in their usual order."""
-    return spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path).select(*DAILY_TABLE_COLUMNS)
+    """``(emp_id, work_date, in_min, out_min)`` of every stored employee-day,
+    or of those in ``[start, end]`` only, whose partitions alone are read."""
+    rows = spark.read.schema(DAY_MINUTES_SCHEMA).parquet(path).where(F.col("emp_id").isNotNull())
+    if start is not None:
+        rows = rows.where(F.col("work_date") >= date_literal(as_date(start, "start")))
+    if end is not None:
+        rows = rows.where(F.col("work_date") <= date_literal(as_date(end, "end")))
+    return rows.groupBy("emp_id", "work_date").agg(F.min("in_min").alias("in_min"), F.max("out_min").alias("out_min"))
+
+
+def read_daily_table(spark: SparkSession, path: str, tables: Tables) -> DataFrame:
+    """The attendance detail of all stored days of kept employees."""
+    kept = join_staff(stored_days(spark, path), tables.employees, tables.departments)
+    return kept.withColumns({"first_in": hhmm("in_min"), "last_out": hhmm("out_min")}).select(*DAILY_TABLE_COLUMNS)
 
 
 def days_from_daily_table(
@@ -74,21 +64,22 @@ def days_from_daily_table(
     start: dt.date | str,
     end: dt.date | str,
     emp_id: int | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Kept employee-days of ``[start, end]`` read from the stored table.
 
     The same rows and columns as ``attendance_days`` over the punches, for
-    reports that should not re-aggregate raw punches: the date filter prunes
-    the table to the range's ``work_date`` partitions, and only the staff
-    join (for department ids and current names) remains.
+    reports that should not re-aggregate raw punches.
     """
-    lo, hi = date_literal(as_date(start, "start")), date_literal(as_date(end, "end"))
-    days = read_daily_table(spark, path).where(F.col("work_date").between(lo, hi))
+    days = stored_days(spark, path, as_date(start, "start"), as_date(end, "end"))
     if emp_id is not None:
         days = days.where(F.col("emp_id") == F.lit(emp_id).cast("bigint"))
-    minutes = days.select("emp_id", "work_date", "in_min", "out_min")
-    return join_staff(minutes, tables.employees, tables.departments, max_broadcast_rows)
+    return join_staff(days, tables.employees, tables.departments)
+
+
+def create_if_missing(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """An empty table at ``path`` unless one exists (appending nothing leaves
+    an existing table as it is)."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("work_date").parquet(path)
 
 
 def load_daily_table(
@@ -97,13 +88,21 @@ def load_daily_table(
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
 ) -> None:
-    """Compute the daily rows of all punches in ``tables`` (or only of the
-    dates in ``[start, end]``) and write them, replacing just those dates."""
+    """Store the days of all punches in ``tables``, or only of the dates in
+    ``[start, end]``, replacing just those dates.
+
+    Stored dates of the range that have no punches any more are emptied: each
+    stored date gets a row without an employee, which readers leave out.
+    """
+    spark = tables.punches.sparkSession
+    create_if_missing(spark, path, DAY_MINUTES_SCHEMA)
     punches = tables.punches
     if start is not None or end is not None:
         punches = punches_on_dates(punches, start, end)
-    rows = daily_rows(daily_first_last(punches), tables)
-    sinks.write_date_partitions(rows, path, "work_date", "emp_id")
+    # At most one row per calendar day reaches the driver.
+    dates = [(None, None, None, r.work_date) for r in stored_days(spark, path, start, end).select("work_date").distinct().collect()]
+    days = daily_first_last(punches).unionByName(spark.createDataFrame(dates, DAY_MINUTES_SCHEMA))
+    sinks.write_date_partitions(days, path, "work_date", "emp_id")
 
 
 def punches_uploaded_until(punches: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
@@ -117,41 +116,15 @@ def punches_uploaded_after(punches: DataFrame, cutoff: dt.datetime | str) -> Dat
     return punches.where(F.col("upload_time") > ts_literal(cutoff))
 
 
-def stored_days_touched_by(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
-    """Stored ``(emp_id, work_date, in_min, out_min)`` rows of the dates that
-    occur in ``days``; only those date partitions are scanned."""
-    touched = days.select("work_date").distinct()
-    return (
-        read_daily_table(spark, path)
-        .join(touched, "work_date", "left_semi")
-        .select("emp_id", "work_date", "in_min", "out_min")
-    )
-
-
-def merge_late_punches(tables: Tables, path: str, late_punches: DataFrame) -> None:
-    """Merge punches that arrived after the table was built.
-
-    Only the dates the late punches touch are read and rewritten: the semi
-    join on ``work_date`` becomes a dynamic partition filter on the stored
-    table, so untouched dates are never scanned.  For those dates the
-    stored days and the late punches' days are combined with MIN/MAX per
-    employee-day (a touched day widens, a new one is inserted, the rest are
-    rewritten unchanged), joined to the staff tables and written back.  The
-    combined rows are checkpointed to the shared folder first, which cuts
-    the lineage back to the table being replaced.  Merging the same punches
-    again changes nothing.
-    """
-    spark = late_punches.sparkSession
-    ensure_checkpoint_dir(spark)
-    late_days = daily_first_last(late_punches)
-    stored = stored_days_touched_by(spark, path, late_days)
-    combined = (
-        stored.unionByName(late_days)
-        .groupBy("emp_id", "work_date")
-        .agg(F.min("in_min").alias("in_min"), F.max("out_min").alias("out_min"))
-    )
-    rows = daily_rows(combined, tables).checkpoint(eager=True)
-    sinks.write_date_partitions(rows, path, "work_date", "emp_id")
+def merge_late_punches(path: str, late_punches: DataFrame) -> None:
+    """Add punches that arrived after the table was built: their employee-days
+    are appended, and nothing stored is read or replaced."""
+    sinks.append_date_partitions(daily_first_last(late_punches), path, "work_date", "emp_id")
+
+
+def compact_daily_table(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the table to a new folder with one row per employee-day."""
+    sinks.append_date_partitions(stored_days(spark, path), new_path, "work_date", "emp_id")
 
 
 # DuckDB reference of the full table (also the state after any merge).

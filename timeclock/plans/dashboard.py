@@ -24,9 +24,7 @@ from timeclock.operators.punches import (
     punches_this_month,
 )
 from timeclock.operators.staff import (
-    BROADCAST_MAX_ROWS,
     active_employees,
-    broadcast_if_small,
     only_kept,
 )
 from timeclock.sources.tables import Tables
@@ -95,7 +93,7 @@ def active_headcount(tables: Tables) -> DataFrame:
 def active_without_department(tables: Tables) -> DataFrame:
     """Active employees whose department is NULL or unknown: the people the
     roster leaves out, so headcount minus roster total equals their number."""
-    depts = broadcast_if_small(tables.departments.select("id"))
+    depts = tables.departments.select("id")
     act = active_employees(tables.employees).select("id", "emp_dept")
     return act.join(depts, act["emp_dept"] == depts["id"], "left_anti").select("id", "emp_dept")
 
@@ -118,9 +116,7 @@ def company_summary(tables: Tables) -> DataFrame:
     )
 
 
-def department_roster(
-    tables: Tables, max_broadcast_rows: int = BROADCAST_MAX_ROWS, collation: str | None = None
-) -> DataFrame:
+def department_roster(tables: Tables, collation: str | None = None) -> DataFrame:
     """Active staff per department name, in department-name order.
 
     Departments sharing a name merge; ``employees`` lists the non-NULL
@@ -132,9 +128,7 @@ def department_roster(
     merge, each group shows its smallest stored spelling and groups sort by
     the collated name.
     """
-    depts = broadcast_if_small(
-        tables.departments.select(F.col("id").alias("dept_id"), "dept_name"), max_broadcast_rows
-    )
+    depts = tables.departments.select(F.col("id").alias("dept_id"), "dept_name")
     staff = active_employees(tables.employees).select(
         F.col("id").alias("emp_id"),
         F.col("emp_dept").alias("dept_id"),

@@ -123,11 +123,12 @@ def timesheet_page_rows(
     company_tag: str = "GM",
     label_start: dt.date | str | None = None,
     label_end: dt.date | str | None = None,
+    emp_id: int | None = None,
 ) -> DataFrame:
     """Timesheet rows of every page, tagged with ``page``, ``title`` and
     ``period``.  The period uses the label bounds when both are given, else
     the report range."""
-    days = attendance_days(tables, start, end)
+    days = attendance_days(tables, start, end, emp_id)
     rows = G.timesheet_rows(G.attendance_grid(days))
     paged = P.assign_pages(G.report_employees(days).select("emp_id", "emp_pin"), page_size)
     titles = P.page_titles(paged).select("page", L.page_title("title_kind", company_tag).alias("title"))
@@ -144,10 +145,16 @@ def timesheet_page_export(
     path: str,
     page_size: int = 15,
     company_tag: str = "GM",
+    emp_id: int | None = None,
 ) -> DataFrame:
     """Write the printable timesheet: one folder per page, rows ordered by
-    ``emp_id, work_date``; return the rows written."""
-    rows = timesheet_page_rows(tables, start, end, page_size, company_tag).select("page", *PAGE_EXPORT_COLUMNS)
+    ``emp_id, work_date``.
+
+    With ``emp_id`` the timesheet is that employee's alone.  The report is
+    computed once, into the table ``<path>_rows`` that the folders are made
+    from and whose rows are returned."""
+    rows = timesheet_page_rows(tables, start, end, page_size, company_tag, emp_id=emp_id).select("page", *PAGE_EXPORT_COLUMNS)
+    rows = sinks.write_parquet(rows, f"{path}_rows")
     sinks.write_folder_per_key(rows, path, "page", ["emp_id", "work_date"])
     return rows
 
@@ -163,11 +170,12 @@ def employee_sheet_rows(
     end: dt.date | str,
     page: int | None = 1,
     page_size: int = 15,
+    emp_id: int | None = None,
 ) -> DataFrame:
     """Sheet rows of the employees on ``page`` (all report employees when
     ``page`` is None): sheet name and header fields as columns, timesheet
     day rows, ``''`` for a missing department."""
-    days = attendance_days(tables, start, end)
+    days = attendance_days(tables, start, end, emp_id)
     rows = G.timesheet_rows(G.attendance_grid(days))
     if page is not None:
         paged = P.assign_pages(G.report_employees(days).select("emp_id"), page_size)
@@ -193,10 +201,16 @@ def employee_sheet_export(
     path: str,
     page: int | None = 1,
     page_size: int = 15,
+    emp_id: int | None = None,
 ) -> DataFrame:
     """Write one folder per employee of ``page`` (everyone when None); an
-    empty page writes no employee folder.  Returns the rows written."""
-    rows = employee_sheet_rows(tables, start, end, page, page_size).select("emp_id", *SHEET_EXPORT_COLUMNS)
+    empty page writes no employee folder.
+
+    With ``emp_id`` only that employee's sheet is written.  The report is
+    computed once, into the table ``<path>_rows`` that the folders are made
+    from and whose rows are returned."""
+    rows = employee_sheet_rows(tables, start, end, page, page_size, emp_id).select("emp_id", *SHEET_EXPORT_COLUMNS)
+    rows = sinks.write_parquet(rows, f"{path}_rows")
     sinks.write_folder_per_key(rows, path, "emp_id", ["work_date"])
     return rows
 

@@ -140,7 +140,7 @@ def absent_employees(tables: Tables, start: dt.date | str, end: dt.date | str) -
     """Active employees of existing departments with no punch dated in the
     range: people the report never shows."""
     staff = staff_with_department(active_employees(tables.employees), tables.departments)
-    present = attributed_punches(punches_on_dates(tables.punches, start, end)).select("emp_id")
+    present = attributed_punches(punches_on_dates(tables.punches, start, end)).select("emp_id").distinct()
     absent = staff.join(present, "emp_id", "left_anti")
     return G.with_employee_labels(absent).select("emp_id", "document", "full_name", "dept_name")
 

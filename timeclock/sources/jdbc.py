@@ -70,7 +70,7 @@ def snapshot_database(
 ) -> dict[str, str]:
     """Copy the four attendance tables into ``<target>/<name>.parquet``.
 
-    The punch table's ``emp_id`` range is read first (one small aggregate
+    The punch table's ``punch_id`` range is read first (one small aggregate
     query in the database) and split into ``punch_slices`` parallel reads.
     Returns the written paths by table name.
     """
@@ -82,7 +82,7 @@ def snapshot_database(
     bounds = read_jdbc_table(
         spark,
         url,
-        f"(SELECT MIN(emp_id) AS lo, MAX(emp_id) AS hi FROM {schema_prefix}{S.PUNCHES}) bounds",
+        f"(SELECT MIN(punch_id) AS lo, MAX(punch_id) AS hi FROM {schema_prefix}{S.PUNCHES}) bounds",
         properties,
     ).first()
     lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
@@ -90,7 +90,7 @@ def snapshot_database(
         punches = read_jdbc_table(spark, url, f"{schema_prefix}{S.PUNCHES}", properties)
     else:
         punches = read_jdbc_table(
-            spark, url, f"{schema_prefix}{S.PUNCHES}", properties, "emp_id", int(lo), int(hi) + 1, punch_slices
+            spark, url, f"{schema_prefix}{S.PUNCHES}", properties, "punch_id", int(lo), int(hi) + 1, punch_slices
         )
     written[S.PUNCHES] = f"{target.rstrip('/')}/{S.PUNCHES}.parquet"
     sinks.write_parquet(punches, written[S.PUNCHES])

@@ -9,7 +9,7 @@ several tasks rather than written by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 
@@ -37,18 +37,15 @@ _CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""'}
 _CSV_READ = {**_CSV_COMMON, "multiLine": "true"}
 
 
-def write_folder_per_key(
-    df: DataFrame, path: str, key: str, order: list[str], tasks: int | None = None
-) -> None:
+def write_folder_per_key(df: DataFrame, path: str, key: str, order: list[str]) -> None:
     """CSV with a header and one folder ``key=<value>`` per key value, rows
     in ``order``; each folder is written by one task as one file.
 
-    Rows are hashed by key over ``tasks`` writers (default: the cluster's
-    parallelism).  The count is explicit so that adaptive execution does not
-    merge a small shuffle into one task that would then write every folder
-    in turn.
+    Rows are hashed by key over as many writers as a shuffle has partitions.
+    The count is explicit so that adaptive execution does not merge a small
+    shuffle into one task that would then write every folder in turn.
     """
-    n = tasks or df.sparkSession.sparkContext.defaultParallelism
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartition(n, key)
         .sortWithinPartitions(key, *order)
@@ -65,24 +62,27 @@ def read_folder_per_key(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).options(**_CSV_READ).csv(path)
 
 
+def _by_date(df: DataFrame, date_col: str, row_key: str) -> DataFrameWriter:
+    rows = df.repartitionByRange(date_col, row_key).sortWithinPartitions(date_col, row_key)
+    return rows.write.partitionBy(date_col)
+
+
 def write_date_partitions(df: DataFrame, path: str, date_col: str, row_key: str) -> None:
     """Write or replace the ``date_col`` partitions present in ``df`` (Parquet).
 
-    Partitions absent from ``df`` are left as they are (dynamic overwrite),
-    so rerunning for a date range rewrites only those dates.  The commit
-    replaces whole partitions, so a stopped run leaves no half-written or
-    doubled date behind; rerunning completes it.
+    Partitions absent from ``df`` are left as they are (dynamic overwrite).
+    ``df`` must not depend on the replaced rows: a stop while partitions are
+    exchanged can leave a date out until the same write is run again.
     """
-    (
-        df.repartitionByRange(date_col, row_key)
-        .sortWithinPartitions(date_col, row_key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
+    _by_date(df, date_col, row_key).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def append_date_partitions(df: DataFrame, path: str, date_col: str, row_key: str) -> None:
+    """Add rows to a Parquet table partitioned by ``date_col``."""
+    _by_date(df, date_col, row_key).mode("append").parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """A plain Parquet table (for quarantine and snapshot tables)."""
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a plain Parquet table and return the rows read from it."""
     df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -39,13 +39,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/timeclock/{name}/run-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder if it has none.
-
-    ``DataFrame.checkpoint()`` needs the context-level directory; reading it
-    from the session keeps both in one place.
-    """
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/timeclock/checkpoints")

@@ -4,20 +4,18 @@ Clocks deliver punches in upload batches; each batch lands as a Parquet file
 in a landing folder, and the file source reads them oldest first, so the
 stream follows upload order.  Every query keeps its offsets (and, where it
 has one, its aggregation state) in a checkpoint folder; after a stop it
-resumes from there, and each micro-batch's output is written so that
-replaying the batch changes nothing.
+resumes from there.  Results are appended and combined when they are read, in
+a way that a batch written twice, or half-way before a stop, cannot change.
 
 * ``start_daily_first_last``: running MIN/MAX per employee-day, kept in the
-  state store; updated rows are upserted into a table partitioned by date.
-  No watermark drops anything, so punches days or weeks late still widen
-  their day.
+  state store; a reader takes the MIN/MAX of a day's rows.  No watermark drops
+  anything, so punches days or weeks late still widen their day.
 * ``start_punch_counts``: punch ids seen so far are kept in the state store,
   so a replayed row is dropped even when it arrives in a later batch; the
-  running count per date is upserted into a table.
-* ``start_attendance_upsert``: stateless per batch.  Each batch's punches are
-  merged into the stored daily attendance table by MIN/MAX
-  (``merge_late_punches``); the table itself is the state, which keeps the
-  checkpoint small however long the history grows.
+  running count of a date only grows, and a reader takes the largest.
+* ``start_attendance_upsert``: stateless per batch.  Each batch's employee-days
+  are appended to the stored daily attendance table (``merge_late_punches``),
+  which keeps the checkpoint small however long the history grows.
 * ``start_top_employees``: running counts per name pair of one month, with
   the top five rewritten after every batch.
 """
@@ -35,21 +33,11 @@ from timeclock.functions.labels import ranking_name
 from timeclock.functions.time import work_date
 from timeclock.operators.punches import daily_first_last, punches_this_month, timed_punches
 from timeclock.operators.staff import join_employee_names
-from timeclock.plans.daily_table import DAILY_TABLE_SCHEMA, merge_late_punches, read_daily_table
+from timeclock.plans.daily_table import DAY_MINUTES_SCHEMA, create_if_missing, merge_late_punches, read_daily_table, stored_days
 from timeclock.schema import PUNCH_SCHEMA
 from timeclock.sources import sinks
-from timeclock.sources.storage import ensure_checkpoint_dir
 from timeclock.sources.tables import Tables
 
-DAY_MINUTES_SCHEMA = T.StructType(
-    [
-        T.StructField("emp_id", T.LongType()),
-        T.StructField("in_min", T.IntegerType()),
-        T.StructField("out_min", T.IntegerType()),
-        T.StructField("work_date", T.DateType()),
-    ]
-)
-
 DAY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("punch_count", T.LongType()),
@@ -76,26 +64,6 @@ def punch_stream(spark: SparkSession, landing_path: str, files_per_batch: int |
     return reader.parquet(landing_path)
 
 
-def _create_if_missing(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
-    """An empty table at ``path`` unless one exists (appending nothing is a
-    no-op on an existing table)."""
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_col).parquet(path)
-
-
-def upsert_by_key(batch: DataFrame, path: str, schema: T.StructType, keys: list[str], row_key: str) -> None:
-    """Replace the rows of ``batch``'s keys in a table partitioned by
-    ``work_date``; other rows of the touched dates are kept.  Only touched
-    dates are read and rewritten, and the combined rows are checkpointed to
-    the shared folder before the table is replaced."""
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    touched = batch.select("work_date").distinct()
-    stored = spark.read.schema(schema).parquet(path).join(touched, "work_date", "left_semi")
-    kept = stored.join(batch.select(*keys), keys, "left_anti")
-    rows = kept.unionByName(batch.select(*[f.name for f in schema.fields])).checkpoint(eager=True)
-    sinks.write_date_partitions(rows, path, "work_date", row_key)
-
-
 def _start(
     df: DataFrame,
     mode: str,
@@ -121,20 +89,18 @@ def start_daily_first_last(
 ) -> StreamingQuery:
     """Keep ``(emp_id, work_date, in_min, out_min)`` current in a table."""
     spark = punches.sparkSession
-    _create_if_missing(spark, table_path, DAY_MINUTES_SCHEMA, "work_date")
+    create_if_missing(spark, table_path, DAY_MINUTES_SCHEMA)
     days = daily_first_last(punches)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table_path, DAY_MINUTES_SCHEMA, ["emp_id", "work_date"], "emp_id")
+        sinks.append_date_partitions(batch, table_path, "work_date", "emp_id")
 
     return _start(days, "update", handle, checkpoint, available_now, processing_time)
 
 
 def read_daily_first_last(spark: SparkSession, table_path: str) -> DataFrame:
     """The table kept by ``start_daily_first_last``."""
-    return spark.read.schema(DAY_MINUTES_SCHEMA).parquet(table_path).select(
-        "emp_id", "work_date", "in_min", "out_min"
-    )
+    return stored_days(spark, table_path)
 
 
 def start_punch_counts(
@@ -147,7 +113,7 @@ def start_punch_counts(
     """Keep ``(work_date, punch_count)`` current in a table; each punch id is
     counted once across the whole stream."""
     spark = punches.sparkSession
-    _create_if_missing(spark, table_path, DAY_COUNTS_SCHEMA, "work_date")
+    create_if_missing(spark, table_path, DAY_COUNTS_SCHEMA)
     counts = (
         timed_punches(punches)
         .select("punch_id", "punch_time")
@@ -157,7 +123,7 @@ def start_punch_counts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table_path, DAY_COUNTS_SCHEMA, ["work_date"], "work_date")
+        sinks.append_date_partitions(batch, table_path, "work_date", "punch_count")
 
     return _start(counts, "update", handle, checkpoint, available_now, processing_time)
 
@@ -167,33 +133,33 @@ def read_punch_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return (
         spark.read.schema(DAY_COUNTS_SCHEMA)
         .parquet(table_path)
-        .select("work_date", "punch_count")
+        .groupBy("work_date")
+        .agg(F.max("punch_count").alias("punch_count"))
         .orderBy("work_date")
     )
 
 
 def start_attendance_upsert(
     punches: DataFrame,
-    tables: Tables,
     checkpoint: str,
     table_path: str,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily attendance table current: every batch of punches is
-    merged into it by employee-day (see ``merge_late_punches``)."""
+    merged into it by employee-day."""
     spark = punches.sparkSession
-    _create_if_missing(spark, table_path, DAILY_TABLE_SCHEMA, "work_date")
+    create_if_missing(spark, table_path, DAY_MINUTES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_late_punches(tables, table_path, batch)
+        merge_late_punches(table_path, batch)
 
     return _start(punches, "append", handle, checkpoint, available_now, processing_time)
 
 
-def read_attendance_table(spark: SparkSession, table_path: str) -> DataFrame:
+def read_attendance_table(spark: SparkSession, table_path: str, tables: Tables) -> DataFrame:
     """The detail columns of the table kept by ``start_attendance_upsert``."""
-    return read_daily_table(spark, table_path).select(
+    return read_daily_table(spark, table_path, tables).select(
         "emp_id", "work_date", "emp_pin", "emp_firstname", "emp_lastname", "dept_name", "first_in", "last_out"
     )
 
