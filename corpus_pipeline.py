@@ -59,7 +59,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def personal_data_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    clean = personal_data.mask_personal_data(docs, personal_data.train(docs))
+    clean = personal_data.mask_personal_data(docs, personal_data.train(docs.select("text")))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

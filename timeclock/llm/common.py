@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 
+#: Stands for a missing id in files that have no nulls; it sorts before all others.
+NO_ID = -(1 << 63)
+
 # Byte tables for splitting UTF-8 text into words without decoding it: bytes of
 # 0x80 and more belong to words in both.  The first one also lower-cases A-Z and
 # turns every other ASCII character but letters and digits into a space.

@@ -73,7 +73,7 @@ def license_scan(spark: SparkSession, path: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, path: str) -> DataFrame:
     """Personal data found in every document, by pattern and by the trained tagger."""
     docs = read(spark, path, "documents")
-    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    found = personal_data.find_personal_data(docs, personal_data.train(docs.select("text")))
 
     def joined(spans: str) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))

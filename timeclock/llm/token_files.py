@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeclock.llm.common import text_blocks, write_and_read
+from timeclock.llm.common import NO_ID, text_blocks, write_and_read
 from timeclock.llm.files import committed, open_file
 from timeclock.llm.tokens import encoder
 
@@ -136,7 +136,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored.
     ``tokenizer`` is the content of a tokenizer file.  A null text counts as
     empty and still gets its end token; rows of equal ids are all kept; an empty
-    table makes no files.  Rows without a ``doc_id`` are refused.
+    table makes no files.  Rows without a ``doc_id`` come first and are read back
+    without one.
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         if texts:
             yield flush()
 
-    ids = F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document has no doc_id")).cast("long"))
+    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     rows = docs.select(ids.alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return write_and_read(ordered.mapInArrow(write, MANIFEST), f"{folder}/manifest")
@@ -184,4 +185,5 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     # One short row per file: the running total is as small as the manifest.
     before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = manifest.select("file", before.alias("before"))
-    return files.repartition(max(1, manifest.count())).mapInArrow(read, ROWS)
+    rows = files.repartition(max(1, manifest.count())).mapInArrow(read, ROWS)
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

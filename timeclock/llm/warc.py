@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.llm.common import salted_join, text_blocks, write_and_read
+from timeclock.llm.common import NO_ID, salted_join, text_blocks, write_and_read
 from timeclock.llm.files import committed, open_file
 
 FILE_BYTES = 1 << 30
@@ -102,7 +102,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
 
     A null html is an empty payload, a null url leaves its header out.  Repeated
     rows are all written.  An empty table makes no files.  Rows without a
-    ``page_id`` are refused.  Other columns are ignored.  ``date`` stands in all
+    ``page_id`` come first and are read back without one.  Other columns are ignored.  ``date`` stands in all
     records, as it must not depend on when the job runs.
     """
 
@@ -131,7 +131,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
             yield pa.RecordBatch.from_pydict({"file": [name], "n_records": [n - 1], "n_bytes": [size]})
             n_files += 1
 
-    ids = F.coalesce(F.col("page_id").cast("long"), F.raise_error(F.lit("a page has no page_id")).cast("long"))
+    ids = F.coalesce(F.col("page_id").cast("long"), F.lit(NO_ID))
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     plain = pages.select(ids.alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"))
     keyed = plain.withColumn("digest", F.unhex(F.sha1("html")))
@@ -169,4 +169,5 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([(x, pa.int64()) if kind == "long" else (x, pa.string()) if kind == "string" else (x, pa.binary()) for x, kind in map(str.split, RECORDS.split(", "))])
-    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(read, RECORDS)
+    records = manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(read, RECORDS)
+    return records.withColumn("page_id", F.nullif("page_id", F.lit(NO_ID)))
