@@ -13,7 +13,7 @@ import re
 import numpy as np
 
 #: Encoded pieces a worker keeps; beyond it starts anew, which bounds its memory.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 250_000
 
 # Places inside a piece where one token always ends: between a letter or digit and
 # punctuation, and on both sides of a line break that stands alone.
