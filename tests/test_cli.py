@@ -32,6 +32,16 @@ def test_runs_a_stream_until_caught_up(spark, edge, out_dir):
     assert read_punch_counts(spark, out).where("work_date = '2024-01-08'").first().punch_count == 13
 
 
+def test_keeps_the_daily_table_current(spark, edge, out_dir):
+    from timeclock.plans.daily_table import stored_days
+
+    landing, out = os.path.join(out_dir, "landing"), os.path.join(out_dir, "daily")
+    edge.punches.write.parquet(landing)
+    args = ["stream", "attendance_upsert", landing, "--checkpoint", os.path.join(out_dir, "cp"), "--out", out]
+    assert main(args + ["--available-now"]) == 0
+    assert stored_days(spark, out).where("emp_id = 1 AND work_date = '2024-01-08'").first().out_min == 1020
+
+
 def test_shift_options_reach_the_day_rules(spark, sf001, out_dir):
     normal = os.path.join(out_dir, "normal")
     strict = os.path.join(out_dir, "strict")

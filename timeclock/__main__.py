@@ -15,8 +15,8 @@ Dates are ``yyyy-mm-dd``; options not given keep the values of
 
 ``stream`` keeps one incremental result current from punch files arriving
 in the landing folder: ``daily_first_last``, ``punch_counts``,
-``attendance_upsert`` (needs ``--tables`` for the employee and department
-tables) or ``top_employees`` (needs ``--tables``; month of ``--as-of``).
+``attendance_upsert`` or ``top_employees`` (needs ``--tables`` for the
+employee table; month of ``--as-of``).
 """
 
 from __future__ import annotations
@@ -38,14 +38,14 @@ def run_stream(argv: list[str]) -> int:
     parser.add_argument("landing", help="folder the punch files arrive in")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this stream")
     parser.add_argument("--out", required=True, help="table or result folder kept current")
-    parser.add_argument("--tables", help="folder holding hr_employee and hr_department")
+    parser.add_argument("--tables", help="folder holding hr_employee")
     parser.add_argument("--as-of", dest="as_of", type=dt.date.fromisoformat, default=jobs.STANDARD.as_of)
     parser.add_argument("--files-per-batch", dest="files_per_batch", type=int)
     when = parser.add_mutually_exclusive_group()
     when.add_argument("--available-now", dest="available_now", action="store_true", help="process what is there, then stop")
     when.add_argument("--every", help="processing-time trigger, such as '1 minute'")
     args = parser.parse_args(argv)
-    if args.kind in ("attendance_upsert", "top_employees") and not args.tables:
+    if args.kind == "top_employees" and not args.tables:
         parser.error(f"{args.kind} needs --tables")
 
     from pyspark.sql import SparkSession
@@ -61,7 +61,7 @@ def run_stream(argv: list[str]) -> int:
     elif args.kind == "punch_counts":
         query = S.start_punch_counts(stream, args.checkpoint, args.out, **trigger)
     elif args.kind == "attendance_upsert":
-        query = S.start_attendance_upsert(stream, scan_tables(spark, args.tables), args.checkpoint, args.out, **trigger)
+        query = S.start_attendance_upsert(stream, args.checkpoint, args.out, **trigger)
     else:
         employees = scan_tables(spark, args.tables).employees
         query = S.start_top_employees(stream, employees, args.as_of, args.checkpoint, args.out, **trigger)
