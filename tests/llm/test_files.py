@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -72,6 +73,18 @@ def test_every_token_is_packed_once(odd_docs, encoded, tokenizer):
     assert sum(p.length for p in pieces) == sum(len(ids) + 1 for _, ids in encoded)
 
 
+def test_related_documents_meet_from_anywhere(spark, tokenizer):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(3)) for _ in range(3000)]
+    subjects = [rng.sample(words, 40) for _ in range(100)]  # two made-up documents on each, far apart
+    texts = [" ".join(rng.sample(subjects[i % 100], 30) + rng.sample(words, 10)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(4, "doc_id")
+    places = defaultdict(set)
+    for p in packing.pack_documents(docs, tokenizer, end_id=1, window=256).collect():
+        places[p.doc_id].add(p.sequence_id)
+    assert sum(bool(places[i] & places[i + 100]) for i in range(100)) > 60
+
+
 def test_empty_tables(odd_docs, tokenizer, tmp_path):
     none = odd_docs.limit(0)
     assert packing.pack_documents(none, tokenizer, end_id=1).count() == 0

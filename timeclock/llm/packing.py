@@ -1,10 +1,17 @@
 """Packs documents into training sequences next to lexically similar ones.
 
-The documents of each input partition are tokenized and cut into shards.  Every
-shard has its own BM25 inverted index over token ids.  A sequence starts with a
-seed document; the seed's best-scoring unused neighbours follow until the window
-is full.  The one that no longer fits is cut, and its rest seeds the next window,
-so only the end of a shard does not fill a whole window.  That end is cut into
+All documents are tokenized, and terms are weighted by their frequency in the whole
+corpus.  Every document gets a sketch: the terms that win a number of lotteries in
+which rare terms hold more tickets, so two documents agree in as many slots as their
+weighted terms overlap.  The sketches are sorted several times, each time from
+another slot on, and each is linked to the most similar one it ever stands near.
+Linked documents are brought together, related groups side by side, wherever in the
+corpus they came from.
+
+The sorted documents are cut into shards with a BM25 inverted index each.  A sequence
+starts with a seed document; the seed's best-scoring unused neighbours follow until
+the window is full.  The one that no longer fits is cut, and its rest seeds the next
+window, so only the end of a shard does not fill a whole window.  That end is cut into
 sequences whose lengths are powers of two, which need no padding.
 """
 
@@ -18,34 +25,39 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.llm.common import text_blocks
+from timeclock.llm.common import salted_join, text_blocks, write_and_read
+from timeclock.llm.simhash import components
 from timeclock.llm.tokens import encoder
+from timeclock.sources.storage import new_run_dir
 
 SHARD_TOKENS = 1 << 19
+#: Slots of a sketch, orders in which the sketches are sorted, and sketches compared at a time.
+SLOTS, ORDERS, NEAR = 32, 16, 256
 K1, B = 1.2, 0.75
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class Bm25Index:
-    """Inverted index of a shard's documents, each an array of token ids."""
+    """Inverted index of a shard's documents, each an array of token ids.
 
-    def __init__(self, docs: list[np.ndarray]) -> None:
+    ``idf`` has the weight of every token id, ``mean`` the mean length of a document.
+    """
+
+    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float) -> None:
         self.n = len(docs)
         lengths = np.array([len(x) for x in docs])
         keys = np.repeat(np.arange(self.n), lengths) << 32 | np.concatenate(docs)
         keys, tf = np.unique(keys, return_counts=True)
         doc, terms = keys >> 32, keys & 0xFFFFFFFF
-        _, term, df = np.unique(terms, return_inverse=True, return_counts=True)
-        # Terms in half of the documents or more have no weight.
-        idf = np.maximum(0, np.log((self.n - df + 0.5) / (df + 0.5)))
-        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[doc] / lengths.mean()))
+        distinct, term = np.unique(terms, return_inverse=True)
+        weight = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[doc] / mean))
         kept = weight > 0
         doc, term, weight = doc[kept], term[kept], weight[kept]
         self.terms, self.first = term, np.searchsorted(doc, np.arange(self.n + 1))
         by_term = np.argsort(term, kind="stable")
         self.postings, self.weights = doc[by_term], weight[by_term]
-        self.begin = np.searchsorted(term[by_term], np.arange(len(df) + 1))
+        self.begin = np.searchsorted(term[by_term], np.arange(len(distinct) + 1))
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 scores of all documents for the terms of one of them."""
@@ -55,12 +67,12 @@ class Bm25Index:
         return np.bincount(self.postings[at], self.weights[at], self.n)
 
 
-def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
+def pack(docs: list[np.ndarray], window: int, idf: np.ndarray, mean: float) -> Iterator[tuple[int, int, int, int, int]]:
     """Yield pieces of a shard as (document, start, length, sequence, offset).
 
     ``window`` is a power of two; no document is empty.
     """
-    index, unused = Bm25Index(docs), np.ones(len(docs), bool)
+    index, unused = Bm25Index(docs, idf, mean), np.ones(len(docs), bool)
     total = sum(map(len, docs))
     tail = [1 << b for b in reversed(range(window.bit_length())) if total % window >> b & 1]
     doc, start, next_doc = 0, 0, 0
@@ -83,24 +95,138 @@ def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, i
             start, offset = start + length, offset + length
 
 
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``row, doc_id, ids``: the tokens of every document under a number of its own."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, row = encoder(tokenizer).encode, TaskContext.get().partitionId() << 40
+        end = np.array([end_id], "<u4").tobytes()
+        for batch in text_blocks(batches, "text", 1 << 20):
+            ids = [x + end for x in encode([t or "" for t in batch.column("text").to_pylist()])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(ids))), batch.column("doc_id"), pa.array(ids, pa.binary())], ["row", "doc_id", "ids"])
+            row += len(ids)
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, "row long, doc_id long, ids binary")
+
+
+def arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
+
+
+def term_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
+    """BM25's weight of every token id, and the mean length of a document, over the whole corpus.
+
+    What reaches the driver is bounded by the tokenizer's vocabulary.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        df = np.zeros(0, np.int64)
+        for batch in text_blocks(batches, "ids"):
+            docs = arrays(batch)
+            keys = np.unique(np.repeat(np.arange(len(docs)), [len(x) for x in docs]) << 32 | np.concatenate(docs))
+            new = np.bincount(keys & 0xFFFFFFFF, minlength=len(df))
+            new[: len(df)] += df
+            df = new
+        found = np.flatnonzero(df)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(df[found])], ["term", "df"])
+
+    n, mean = tokens.agg(F.count("*"), F.avg(F.length("ids") / 4)).first()
+    counted = tokens.select("ids").mapInArrow(run, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).toPandas()
+    df = np.zeros(int(counted.term.max()) + 1 if n else 1)
+    df[counted.term] = counted.df
+    # Terms in half of the documents or more have no weight.
+    return np.maximum(0, np.log((n - df + 0.5) / (df + 0.5))), mean or 1.0
+
+
+def lotteries(idf: np.ndarray) -> np.ndarray:
+    """Each term's place in every slot's draw; terms without weight come last."""
+    with np.errstate(divide="ignore"):
+        drawn = np.random.default_rng(0).exponential(size=(SLOTS, len(idf))) / idf
+    places = np.empty((len(idf), SLOTS), np.uint16)
+    for slot, order in enumerate(np.argsort(drawn, axis=1)):
+        places[order, slot] = np.arange(len(idf)) * 65535 // len(idf)
+    places[idf == 0] = 65535
+    return places
+
+
+def sketches(tokens: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``row, sketch``: the winning term of every slot, two bytes each."""
+    sent = tokens.sparkSession.sparkContext.broadcast(lotteries(idf))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches, "ids", 1 << 20):
+            docs = arrays(batch)
+            starts = np.cumsum([0] + [len(x) for x in docs[:-1]])
+            won = np.minimum.reduceat(sent.value[np.concatenate(docs)], starts, axis=0)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([x.tobytes() for x in won], pa.binary())], ["row", "sketch"])
+
+    return tokens.select("row", "ids").mapInArrow(run, "row long, sketch binary")
+
+
+def nearest(prints: DataFrame) -> DataFrame:
+    """Links ``a, b`` from each of the distinct ``print, sketch`` to the most similar one found."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = batch.column("order").to_numpy()
+            place = np.arange(len(order)) - np.searchsorted(order, order)
+            starts = np.flatnonzero(place % NEAR == 0)
+            for at, stop in zip(starts, [*starts[1:], len(order)], strict=True):
+                part = batch.slice(at, stop - at)
+                slots = np.frombuffer(b"".join(part.column("turned").to_pylist()), np.uint16).reshape(-1, SLOTS).T
+                equal = np.zeros((part.num_rows, part.num_rows), np.uint8)
+                for slot in slots:
+                    equal += slot[:, None] == slot
+                np.fill_diagonal(equal, 0)
+                best = equal.argmax(axis=1)
+                names = part.column("print").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(names[best]), pa.array(equal.max(axis=1).astype(np.int32))], ["a", "b", "equal"])
+
+    step = 2 * SLOTS // ORDERS
+    turned = [F.struct(F.lit(i).alias("order"), F.expr(f"concat(substring(sketch, {i * step + 1}), substring(sketch, 1, {i * step}))").alias("turned")) for i in range(ORDERS)]
+    rows = prints.select("print", F.inline(F.array(*turned)))
+    ordered = rows.repartitionByRange("order", "turned").sortWithinPartitions("order", "turned")
+    found = ordered.mapInArrow(run, "a long, b long, equal int").filter("equal > 0")
+    return found.groupBy("a").agg(F.max(F.struct("equal", "b")).alias("best")).select("a", "best.b")
+
+
+def bring_together(tokens: DataFrame, idf: np.ndarray, folder: str) -> DataFrame:
+    """``doc_id, ids, near`` with related documents of the whole corpus side by side.
+
+    Documents of one group have the same ``near``, the sketch that stands for it.
+    """
+    named = write_and_read(sketches(tokens, idf).withColumn("print", F.xxhash64("sketch")), f"{folder}/sketches")
+    prints = named.groupBy("print").agg(F.min("sketch").alias("sketch"))
+    stars = components(nearest(prints), folder)
+    grouped = prints.select("print").join(stars.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    near = prints.select(F.col("print").alias("root"), F.col("sketch").alias("near"))
+    places = salted_join(grouped, near, "root", F.col("print"))
+    placed = salted_join(named.select("row", "print"), places.select("print", "near"), "print", F.col("row"))
+    order = ["near", "print", "row"]
+    return tokens.join(placed, "row").repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids", "near")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048) -> DataFrame:
     """One row per piece of a document in a sequence, with the piece's token ids.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     ``tokenizer`` is the content of a tokenizer file; each document ends with
     ``end_id``.  A null text counts as empty and is packed as its end token.
-    Repeated rows are packed as often as they occur.  Ties go to the document
-    that comes first.  ``ids`` holds little-endian unsigned 32-bit integers.
+    Repeated rows are packed as often as they occur.  ``ids`` holds little-endian
+    unsigned 32-bit integers.
     """
+    folder = new_run_dir(docs.sparkSession, "packing")
+    tokens = write_and_read(tokenize(docs, tokenizer, end_id), f"{folder}/tokens")
+    idf, mean = term_weights(tokens)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequences = encoder(tokenizer).encode, TaskContext.get().partitionId() << 32
-        end = np.array([end_id], "<u4").tobytes()
-        ids, docs, size = [], [], 0
+        sequences = TaskContext.get().partitionId() << 32
+        ids, docs, near, size = [], [], [], 0
 
-        def flush() -> Iterator[pa.RecordBatch]:
+        def flush(stop: int) -> Iterator[pa.RecordBatch]:
             nonlocal sequences
-            doc, start, length, sequence, offset = map(np.array, zip(*pack(docs, window), strict=True))
+            doc, start, length, sequence, offset = map(np.array, zip(*pack(docs[:stop], window, idf, mean), strict=True))
             for a in range(0, len(doc), 2000):
                 part = slice(a, a + 2000)
                 pieces = [docs[d][s : s + n].tobytes() for d, s, n in zip(doc[part], start[part], length[part], strict=True)]
@@ -108,15 +234,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequences += int(sequence[-1]) + 1
 
-        for batch in text_blocks(batches, "text", 1 << 20):
-            ids += batch.column("doc_id").to_pylist()
-            new = [np.frombuffer(x + end, "<u4") for x in encode([t or "" for t in batch.column("text").to_pylist()])]
-            docs, size = docs + new, size + sum(map(len, new))
+        for batch in text_blocks(batches, "ids", 1 << 20):
+            new = arrays(batch)
+            ids, docs, near = ids + batch.column("doc_id").to_pylist(), docs + new, near + batch.column("near").to_pylist()
+            size += sum(map(len, new))
             if size >= SHARD_TOKENS:
-                yield from flush()
-                ids, docs, size = [], [], 0
+                # The last group may go on in the next batch; it stays whole unless it fills the shard.
+                stop = near.index(near[-1]) or len(docs)
+                yield from flush(stop)
+                ids, docs, near = ids[stop:], docs[stop:], near[stop:]
+                size = sum(map(len, docs))
         if docs:
-            yield from flush()
+            yield from flush(len(docs))
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, PIECES)
+    return bring_together(tokens, idf, folder).mapInArrow(run, PIECES)
