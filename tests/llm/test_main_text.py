@@ -27,6 +27,12 @@ def test_copies_do_not_make_a_template(spark):
     assert texts == {"Title 1\nOne & two <three> 1\nShare this story\nLast 1"}
 
 
+def test_a_quote_on_few_of_many_pages_stays(spark):
+    pages = [(n, "http://big.example/", f"<div><p>Page {n}</p></div><p>{'A quote' if n < 12 else f'Text {n}'}</p><p>All rights reserved</p>") for n in range(200)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Page 3\nA quote" and got[150] == "Page 150\nText 150"
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>a b</p>" * 50000 + "</article>"
     pages = [

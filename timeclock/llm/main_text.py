@@ -1,8 +1,8 @@
 """Main text of web pages, without the template of their site.
 
 Every element of a page is hashed with all it contains.  Spark counts on how many
-different pages of a host each hash occurs; elements that recur on many are the
-site's template and are deleted.  What cannot recur often enough, on hosts of a
+different pages of a host each hash occurs; elements that recur on many, and on a fair
+share of all its pages, are the site's template and are deleted.  What cannot recur often enough, on hosts of a
 few pages, is told by its markup: menus, headers, footers, adverts and the like.
 """
 
@@ -18,10 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.llm.common import text_blocks
+from timeclock.llm.common import salted_join, text_blocks, write_and_read
+from timeclock.sources.storage import new_run_dir
 
-#: Different pages of a host on which an element must occur to count as template.
-MANY_PAGES = 10
+#: Different pages of a host on which an element must occur to count as template, and their least share of all its pages.
+MANY_PAGES, SHARE = 10, 0.1
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[^<]++|<""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -158,9 +159,14 @@ def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
     Repeated rows come back as often as they occur.
     """
     parsed = parse_pages(pages)
-    elements = parsed.select("key", "host", "content", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
+    # Element 0 stands for the page itself: it occurs on all different pages of a host.
+    around = F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), F.flatten("blocks.around")))
+    elements = parsed.select("key", "host", "content", F.explode(around).alias("element"))
     different = elements.select("host", "element", "content").distinct()
-    template = different.groupBy("host", "element").count().filter(F.col("count") >= many_pages).drop("count")
+    often = different.groupBy("host", "element").count().filter(F.col("count") >= many_pages)
+    often = write_and_read(often, f"{new_run_dir(pages.sparkSession, 'page_text')}/often")
+    sizes = often.filter("element = 0").select("host", F.col("count").alias("pages"))
+    template = salted_join(often, sizes, "host", F.col("element")).filter(F.col("count") >= SHARE * F.col("pages")).select("host", "element")
     deleted = elements.join(template, ["host", "element"], "left_semi").groupBy("key").agg(F.collect_set("element").alias("deleted"))
     # Blocks beside the article helped to count; their texts need not be shuffled.
     article = parsed.select("key", "page_id", "url", F.filter("blocks", lambda b: ~b["aside"]).alias("blocks"))
