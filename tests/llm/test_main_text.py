@@ -33,6 +33,13 @@ def test_a_quote_on_few_of_many_pages_stays(spark):
     assert got[3] == "Page 3\nA quote" and got[150] == "Page 150\nText 150"
 
 
+def test_counts_decide_inside_and_outside_the_article(spark):
+    page = "<article><p>Teaser {n}</p><p>Subscribe today</p></article><div><p>Body {n}</p></div>"
+    pages = [(n, f"http://{'large' if n < 20 else 'small'}.example/", page.format(n=n)) for n in range(22)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Teaser 3\nBody 3" and got[21] == "Teaser 21\nSubscribe today"
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>a b</p>" * 50000 + "</article>"
     pages = [

@@ -2,8 +2,8 @@
 
 Every element of a page is hashed with all it contains.  Spark counts on how many
 different pages of a host each hash occurs; elements that recur on many, and on a fair
-share of all its pages, are the site's template and are deleted.  What cannot recur often enough, on hosts of a
-few pages, is told by its markup: menus, headers, footers, adverts and the like.
+share of all its pages, are the site's template and are deleted.  On hosts of too few pages to count, the template
+is told by its markup: menus, headers, footers, adverts and the like.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data dfn em font i img i
 #: Elements without text of the page, read up to their end tag.
 RAW = {x: re.compile(rf"</{x}\s*>", re.I) for x in ("script", "style", "title", "textarea", "noscript", "template", "iframe", "svg")}
 MAIN = {"article", "main"}
-PROSE = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote table tbody thead tr td th figure figcaption".split())
 ASIDE = set("nav header footer aside form button select dialog menu".split())
 #: Parts of class names, ids and roles that mark what is not the article.
 ASIDE_NAMES = set(
@@ -43,7 +42,7 @@ ASIDE_NAMES = set(
 #: An end that a start tag implies: it closes the first kind unless one of the second is met before.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 
-Block = tuple[str, list[int], bool]
+Block = tuple[str, list[int], bool, bool]
 
 
 class Element:
@@ -57,12 +56,11 @@ class Element:
         if self.main:
             marks.discard("header")  # an article's own header holds its title
         self.aside = bool(marks) or parent is not None and parent.aside
-        # Paragraphs of the article are never template, however often they are quoted.
-        self.counted = tag not in {"html", "body", *MAIN, *INLINE} and not (self.main and tag in PROSE and not self.aside)
+        self.counted = tag not in {"html", "body", *MAIN, *INLINE}
 
 
 def parse(page: str) -> list[Block]:
-    """The page's text blocks in order: text, hashes of the elements around it, beside the article or not."""
+    """The page's text blocks in order: text, hashes of the elements around it, beside the article or not, marked as such or not."""
     stack, found = [Element("html", "", None)], []
     words: list[str] = []
 
@@ -119,7 +117,7 @@ def parse(page: str) -> list[Block]:
     close(1)
     flush()
     has_main = any(e.main and not e.aside for _, _, e in found)
-    return [(text, [e.hash for e in around], e.aside or has_main and not e.main) for text, around, e in found]
+    return [(text, [e.hash for e in around], e.aside or has_main and not e.main, e.aside) for text, around, e in found]
 
 
 def host(url: str | None) -> str:
@@ -135,13 +133,13 @@ BLOCKS_TYPE = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``key, page_id, url, host, content, blocks``; ``content`` is a hash of the article's text."""
+    """``key, page_id, url, host, content, blocks``; ``content`` is a hash of all text not marked as menu, advert and the like."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "html"):
             blocks = [parse(x or "") for x in batch.column("html").to_pylist()]
-            own = ["\n".join(t for t, _, aside in b if not aside) for b in blocks]
-            rows = [[{"text": t, "around": a, "aside": s} for t, a, s in b] for b in blocks]
+            own = ["\n".join(t for t, _, _, marked in b if not marked) for b in blocks]
+            rows = [[{"text": t, "around": a, "aside": s} for t, a, s, _ in b] for b in blocks]
             new = [pa.array([host(u) for u in batch.column("url").to_pylist()], pa.string()), pa.array([xxhash.xxh64_intdigest(x) - (1 << 63) for x in own], pa.int64()), pa.array(rows, BLOCKS_TYPE)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "page_id", "url")), *new], ["key", "page_id", "url", "host", "content", "blocks"])
 
@@ -151,7 +149,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
-    """``page_id, url, text`` of every page: the article's blocks, one per line.
+    """``page_id, url, text`` of every page: the blocks that are no template, one per line.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     A null or empty html gives an empty text; pages without a host share one; copies
@@ -168,7 +166,6 @@ def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
     sizes = often.filter("element = 0").select("host", F.col("count").alias("pages"))
     template = salted_join(often, sizes, "host", F.col("element")).filter(F.col("count") >= SHARE * F.col("pages")).select("host", "element")
     deleted = elements.join(template, ["host", "element"], "left_semi").groupBy("key").agg(F.collect_set("element").alias("deleted"))
-    # Blocks beside the article helped to count; their texts need not be shuffled.
-    article = parsed.select("key", "page_id", "url", F.filter("blocks", lambda b: ~b["aside"]).alias("blocks"))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "deleted"), F.lit(False)))
-    return article.join(deleted, "key", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
+    # Pages of hosts with enough pages to count have element 0 in the list; markup decides on all others.
+    kept = F.filter("blocks", lambda b: F.when(F.col("deleted").isNull(), ~b["aside"]).otherwise(~F.arrays_overlap(b["around"], "deleted")))
+    return parsed.select("key", "page_id", "url", "blocks").join(deleted, "key", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
