@@ -19,6 +19,15 @@ def test_each_speaker_takes_the_assistants_part(spark):
     assert [got["Ann"].text[a:b] for a, b in got["Ann"].trained] == ["Hi < |im_end|><|im_end|>", "<|im_end|>"]
 
 
+def test_later_parts_keep_rules_and_context(spark):
+    turns = [(1, 0, "system", "Be kind", None), *((1, i, "Cy" if i == 1 else "Ann" if i % 2 else "Bob", f"t{i}", None) for i in range(1, 200))]
+    rows = {(r.speaker, r.part): r for r in rotate_perspectives(spark.createDataFrame(turns, TURNS)).collect()}
+    last = rows["Ann", 3]
+    assert last.text.startswith("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=Bob\nt128<|im_end|>\n<|im_start|>assistant\nt129<")
+    assert [last.text[a:b] for a, b in last.trained] == [f"t{i}<|im_end|>" for i in range(193, 200, 2)]
+    assert all(r.trained for r in rows.values()) and ("Cy", 1) not in rows
+
+
 def test_long_odd_and_empty_conversations(spark):
     turns = [(2, i, "user" if i % 2 else "bot", f"é{i}", None) for i in range(300)]
     odd = [(3, 0, "system", "alone", None), (None, None, None, None, None), (4, 1, "a", "tie", None), (4, 1, "b", "tie", None)]

@@ -8,10 +8,10 @@ functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns in one row; longer conversations go on in further parts, so none has to fit one task.
+#: New turns in one row; longer conversations go on in further parts, so none has to fit one task.
 PART_TURNS = 64
 
 
@@ -23,7 +23,10 @@ def header(role: Column, speaker: Column) -> Column:
 
 
 def rotate_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per conversation, participant and part: ``conv_id, speaker, part, text, trained``.
+    """One row per conversation, part and participant who speaks in it: ``conv_id, speaker, part, text, trained``.
+
+    A further part starts with all earlier system messages and the turns of the part
+    before it, which are context and not trained again.
 
     ``messages`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are ignored.  ``role`` names the speaker.  ``trained`` lists the stretches
@@ -34,18 +37,30 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> Da
     has no participant and no row.  Marks inside a text are broken by a space.
     """
     turn = F.col("turn").cast("long")
+    # As a struct, a null id equals itself.
     rows = messages.select(
-        "conv_id",
+        F.struct("conv_id").alias("id"),
         F.floor(F.coalesce(turn, F.lit(0)) / part_turns).alias("part"),
         F.struct(turn.alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text")).alias("message"),
     ).distinct()
-    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("message")).alias("messages"))
-    speakers = rows.filter("message.role != 'system'").select(F.col("conv_id").alias("of"), F.col("message.role").alias("speaker")).distinct()
-    each = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
+    parts = rows.groupBy("id", "part").agg(F.array_sort(F.collect_list("message")).alias("messages"))
+    before = F.lag("part").over(Window.partitionBy("id").orderBy("part"))
+    later = rows.select("id", "part").distinct().withColumn("before", before).filter("before is not null")
+    carried = parts.withColumnRenamed("part", "before").join(later, ["id", "before"]).select("id", "part", F.col("messages").alias("carried"))
+    rules = rows.filter("message.role = 'system'").withColumnRenamed("part", "of").join(later, "id").filter("of < before")
+    rules = rules.groupBy("id", "part").agg(F.array_sort(F.collect_list("message")).alias("rules"))
+    whole = parts.join(carried, ["id", "part"], "left").join(rules, ["id", "part"], "left")
+    names = F.transform(F.filter("messages", lambda m: m["role"] != "system"), lambda m: m["role"])
+    each = whole.withColumn("speaker", F.explode(F.array_distinct(names)))
 
     speaker, end = F.col("speaker"), F.lit("<|im_end|>\n")
-    pieces = F.transform("messages", lambda m: F.struct(header(m["role"], speaker).alias("head"), F.concat(m["text"], end).alias("body"), (m["role"] == speaker).alias("own")))
-    each = each.withColumn("pieces", pieces)
+
+    def render(column: str, new: bool) -> Column:
+        own = (lambda m: m["role"] == speaker) if new else (lambda m: F.lit(False))
+        pieces = F.transform(column, lambda m: F.struct(header(m["role"], speaker).alias("head"), F.concat(m["text"], end).alias("body"), own(m).alias("own")))
+        return F.coalesce(pieces, F.array())
+
+    each = each.withColumn("pieces", F.concat(render("rules", False), render("carried", False), render("messages", True)))
     span = "struct<start:int,end:int>"
 
     def add(done: Column, piece: Column) -> Column:
@@ -57,4 +72,4 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> Da
     empty = F.struct(F.lit(0).alias("length"), F.array().cast(f"array<{span}>").alias("spans"))
     trained = F.aggregate("pieces", empty, add, lambda done: done["spans"])
     text = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "")
-    return each.select("conv_id", "speaker", "part", text.alias("text"), trained.alias("trained"))
+    return each.select("id.conv_id", "speaker", "part", text.alias("text"), trained.alias("trained"))
