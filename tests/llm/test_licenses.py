@@ -42,6 +42,19 @@ def test_a_notice_with_small_changes(spark):
     assert found[2].labels == found[3].labels == []
 
 
+def test_one_changed_word_in_a_short_notice(spark):
+    texts = {
+        "Creative Commons Attribution 3.0 International License": ["cc-by"],
+        "Creative Commons Attribution-ShareAlike 3.0 International License": ["cc-by-sa"],
+        "Creative Commons Attribution-NoDerivatives 4.0 International License": [],
+        "under the terms of the GNU Lesser General Public Licence": ["lgpl"],
+        "under the terms of the GNU General Public License": [],
+        "under the terms of the GNU Affero General Public License": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in L.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_only_built_in_functions(odd_docs):
     plan = L.scan_licenses(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan

@@ -4,7 +4,7 @@ Every run of ``GRAM`` words of a document is joined to the places where it stand
 in the license templates.  Hits with the same difference between document and
 template position lie on one diagonal; hits on neighbouring diagonals, where the
 document adds or lacks a few words, belong to one notice.  A notice counts if the
-words found cover enough of the template.  Only DataFrame functions are used.
+words found cover enough of the template, or all of it but for one changed word.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ DRIFT = 3
 #: Share of a long template's word runs that a notice must hold.
 COVERED = 0.8
 
+#: Words that tell a license from its relatives; a notice must hold those of its template.
+TELLING = ["apache", "2", "3", "lesser", "attribution", "sharealike", "noncommercial", "unencumbered"]
+
 #: Short phrases that name a license by themselves: label and words.
 PHRASES = [
     ("mit", "under the mit license"),
@@ -67,7 +70,7 @@ def word_runs(rows: DataFrame, position: str) -> DataFrame:
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """``template, label, phrase, n_grams, words`` of the fixed template texts."""
+    """``template, label, phrase, n_grams, telling, words`` of the fixed template texts."""
     texts = [(label, text, True) for label, text in PHRASES] + [(label, text, False) for label, text in NOTICES]
     rows = [
         F.struct(
@@ -75,6 +78,7 @@ def templates(spark: SparkSession) -> DataFrame:
             F.lit(label).alias("label"),
             F.lit(phrase).alias("phrase"),
             F.lit(len(text.split()) - GRAM + 1).alias("n_grams"),
+            F.array(*(F.lit(at) for at, word in enumerate(text.split()) if word in TELLING)).cast("array<int>").alias("telling"),
             F.split(F.lit(text), " ").alias("words"),
         )
         for i, (label, text, phrase) in enumerate(texts)
@@ -92,17 +96,21 @@ def find_notices(rows: DataFrame) -> DataFrame:
     known = F.broadcast(word_runs(templates(rows.sparkSession), "at"))
     # The words themselves are compared too, so equal hashes alone are no hit.
     hits = word_runs(rows, "position").join(known, ["hash", *(f"w{i}" for i in range(GRAM))])
-    template = ["key", "template", "label", "phrase", "n_grams"]
+    template = ["key", "template", "label", "phrase", "n_grams", "telling"]
     votes = hits.groupBy(*template, (F.col("position") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("found"))
 
     order = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("phrase"), 0).otherwise(DRIFT)
     numbered = votes.withColumn("notice", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
     notices = numbered.groupBy(*template, "notice").agg(
-        F.min("diagonal").alias("first_word"), F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n")
+        F.min("diagonal").alias("first_word"), F.max("diagonal").alias("last_diagonal"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found")
     )
-    covered = notices.withColumn("covered", F.col("n") / F.col("n_grams"))
-    enough = F.col("covered") >= F.when(F.col("phrase"), 1.0).otherwise(COVERED)
+    covered = notices.withColumn("covered", F.size("found") / F.col("n_grams"))
+    # One changed word breaks up to GRAM runs in a row.  An added word shifts the diagonal and may name another license.
+    missing = F.array_except(F.sequence(F.lit(0), F.col("n_grams") - 1), "found")
+    one_changed = (F.col("first_word") == F.col("last_diagonal")) & (F.array_max(missing) - F.array_min(missing) < GRAM)
+    told = F.forall("telling", lambda t: F.exists("found", lambda a: (a <= t) & (a > t - GRAM)))
+    enough = F.when(F.col("phrase"), F.col("covered") == 1).otherwise(((F.col("covered") >= COVERED) | F.coalesce(one_changed, F.lit(False))) & told)
     return covered.filter(enough).select("key", "label", "phrase", "first_word", "covered")
 
 
