@@ -101,6 +101,12 @@ def test_masking(spark, tagger):
     assert texts == {1: "Write to [email] now", 2: None, 3: ""}
 
 
+def test_training_sees_the_end_of_long_texts(spark):
+    text = " ".join(f"{'word ' * 60}mail{i}@mail.example.org" for i in range(30))
+    chars, _ = P.training_windows(spark.createDataFrame([(text,)], "text string"))
+    assert any((window[at : at + 5] == [ord(c) for c in "ail29"]).all() for window in chars for at in range(P.WINDOW - 4))
+
+
 def test_training_on_an_empty_table(spark):
     tagger = P.train(spark.createDataFrame([], "text string"))
     assert len(P.learned_spans(tagger, ["", "a 1"])) == 2

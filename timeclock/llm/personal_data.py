@@ -279,7 +279,7 @@ def training_windows(docs: DataFrame, seed: int = 0) -> tuple[np.ndarray, np.nda
                     continue
                 spans = exact_spans(text) if spans is None else [(KINDS.index(s["kind"]), s["start"], s["end"]) for s in spans]
                 chars, marks = characters(text), tags(len(text), spans)
-                for a, _ in stretches(text)[:8]:
+                for a in (x for first, stop in stretches(text) for x in range(first, stop)):
                     window = np.full((2, WINDOW), [[32], [0]], np.int16)
                     part = slice(a * STRIDE, a * STRIDE + WINDOW)
                     window[:, : len(chars[part])] = chars[part], marks[part]
