@@ -16,9 +16,9 @@ import duckdb
 import pytest
 
 from timeclock import jobs
-from timeclock.plans import attendance, audit, daily_table, dashboard, exports, report
+from timeclock.plans import attendance, audit, daily_table, dashboard, exports, payroll, refresh, report, shifts, staffing
 
-TABLES = ["att_punches", "hr_employee", "hr_department", "hr_company"]
+TABLES = ["att_punches", "hr_employee", "hr_department", "hr_company", "att_shift", "att_schedule"]
 
 CASES = [
     ("attendance_detail", jobs.attendance_detail, attendance.ATTENDANCE_DETAIL_SQL),
@@ -74,6 +74,18 @@ CASES = [
     ("employee_sheet_export_all", jobs.employee_sheet_export_all, exports.EMPLOYEE_SHEET_EXPORT_ALL_SQL),
     ("attendance_daily_table", jobs.attendance_daily_table, daily_table.ATTENDANCE_DAILY_TABLE_SQL),
     ("attendance_daily_upsert", jobs.attendance_daily_upsert, daily_table.ATTENDANCE_DAILY_TABLE_SQL),
+    ("shared_documents", jobs.shared_documents, audit.SHARED_DOCUMENTS_SQL),
+    ("terminal_activity", jobs.terminal_activity, audit.TERMINAL_ACTIVITY_SQL),
+    ("shift_attendance", jobs.shift_attendance, shifts.SHIFT_ATTENDANCE_SQL),
+    ("schedule_mismatch", jobs.schedule_mismatch, shifts.SCHEDULE_MISMATCH_SQL),
+    ("monthly_time_balance", jobs.monthly_time_balance, shifts.MONTHLY_TIME_BALANCE_SQL),
+    ("closed_month_changes", jobs.closed_month_changes, payroll.CLOSED_MONTH_CHANGES_SQL),
+    ("late_arrivals", jobs.late_arrivals, payroll.LATE_ARRIVALS_SQL),
+    ("overtime_minutes", jobs.overtime_minutes, payroll.OVERTIME_MINUTES_SQL),
+    ("department_rollup", jobs.department_rollup, staffing.DEPARTMENT_ROLLUP_SQL),
+    ("absence_streaks", jobs.absence_streaks, staffing.ABSENCE_STREAKS_SQL),
+    ("personal_timesheet_export", jobs.personal_timesheet_export, exports.PERSONAL_TIMESHEET_EXPORT_SQL),
+    ("dashboard_refresh", jobs.dashboard_refresh, refresh.DASHBOARD_REFRESH_SQL),
 ]
 
 # Reports whose row order is part of the result.

@@ -4,7 +4,8 @@
     python -m timeclock stream <kind> <landing folder> --checkpoint DIR --out DIR
                         [--tables FOLDER] [--as-of D] [--available-now | --every "1 minute"]
     python -m timeclock <job> <table folder> [--show N] [--out PATH --format parquet|csv|json]
-                        [--start D --end D --as-of D --emp-id N --page N --page-size N]
+                        [--start D --end D | --preset today|last_7_days|month_to_date] [--only-emp N]
+                        [--as-of D --emp-id N --page N --page-size N]
                         [--shift-start HH:MM --shift-end HH:MM --required-minutes N]
 
 ``<table folder>`` holds ``att_punches``, ``hr_employee``, ``hr_department``
@@ -28,6 +29,7 @@ import inspect
 import sys
 
 from timeclock import jobs
+from timeclock.operators.punches import REPORT_PRESETS
 
 STREAMS = ("daily_first_last", "punch_counts", "attendance_upsert", "top_employees")
 
@@ -97,6 +99,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--start", type=dt.date.fromisoformat, help="first day of the report range")
     parser.add_argument("--end", type=dt.date.fromisoformat, help="last day of the report range")
     parser.add_argument("--as-of", dest="as_of", type=dt.date.fromisoformat, help="reference date for periods")
+    parser.add_argument("--preset", choices=REPORT_PRESETS, help="report range relative to --as-of, instead of --start and --end")
+    parser.add_argument("--only-emp", dest="only_emp", type=int, help="limit reports over a date range to this employee")
     parser.add_argument("--emp-id", dest="emp_id", type=int, help="employee of single-employee reports")
     parser.add_argument("--page", type=int, help="requested page")
     parser.add_argument("--page-size", dest="page_size", type=int, help="employees per page")
@@ -106,7 +110,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     overrides = {
         k: getattr(args, k)
-        for k in ("start", "end", "as_of", "emp_id", "page", "page_size")
+        for k in ("start", "end", "as_of", "emp_id", "page", "page_size", "only_emp")
         if getattr(args, k) is not None
     }
     shift = {
@@ -115,6 +119,8 @@ def main(argv: list[str] | None = None) -> int:
     if shift:
         overrides["policy"] = dataclasses.replace(jobs.STANDARD.policy, **shift)
     settings = dataclasses.replace(jobs.STANDARD, **overrides)
+    if args.preset:
+        settings = settings.for_preset(args.preset)
 
     if args.job == "list":
         for name in job_names():

@@ -62,6 +62,11 @@ def employee_cells(days: DataFrame) -> DataFrame:
     return days.groupBy(*EMPLOYEE_COLUMNS).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
 
 
+def cell_text(in_min: Column, out_min: Column) -> Column:
+    """``in - out`` as the report shows it, ``''`` for a day without a punch."""
+    return F.coalesce(F.concat(hhmm(in_min), F.lit(" - "), hhmm(out_min)), F.lit(""))
+
+
 def date_axis(cells: DataFrame) -> Column:
     """The report's dates, ascending, as a scalar array column (at most one
     value per day of the range; an empty report gives an empty array)."""
@@ -93,7 +98,7 @@ def attendance_grid(days: DataFrame, policy: ShiftPolicy = DEFAULT_POLICY) -> Da
             "punched": F.col("in_min").isNotNull(),
             "first_in": first_in,
             "last_out": last_out,
-            "cell_text": F.coalesce(F.concat(first_in, F.lit(" - "), last_out), F.lit("")),
+            "cell_text": cell_text(F.col("in_min"), F.col("out_min")),
             "weekday_num": L.weekday_num("work_date"),
             "is_weekend": L.is_weekend("work_date"),
             "worked_minutes": worked_minutes("in_min", "out_min", policy),

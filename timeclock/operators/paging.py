@@ -1,12 +1,13 @@
 """Pages of a report: employees numbered by id, a fixed number per page.
 
 Numbering all employees with one ``row_number()`` over the whole table would
-move every row to a single task.  Instead ids are cut into fixed-width
-ranges (buckets); each bucket is numbered on its own task (a bucket holds at
-most ``bucket_width`` distinct ids, whatever the data), the per-bucket sizes
-(one row per bucket) get a running total, and each employee's number is that
-offset plus its rank within the bucket.  The result depends only on the ids,
-never on input order or partitioning.
+move every row to a single task.  Instead a few hundred of the ids cut the
+table into ranges of about equal size; each range is numbered on its own task,
+the sizes of the ranges (one row each) get a running total, and each employee's
+number is that offset plus the rank within the range.
+
+The ids that cut are those with the smallest hashes: an even sample however the
+ids are spread, and the same one whenever the plan or a part of it runs again.
 """
 
 from __future__ import annotations
@@ -14,37 +15,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the id ranges numbered independently.
-ID_BUCKET_WIDTH = 1 << 16
-
-
-def number_by_id(df: DataFrame, id_col: str = "emp_id", bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
-    """Add ``number``: the 1-based rank of ``id_col`` (distinct ids)."""
-    if bucket_width < 1:
-        raise ValueError("bucket_width must be positive")
-    bucketed = df.withColumn("_bucket", F.floor(F.col(id_col) / F.lit(bucket_width)))
-    ranked = bucketed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(id_col))
-    )
-    offsets = (
-        bucketed.groupBy("_bucket")
-        .agg(F.count("*").alias("_size"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_size").over(
-                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_bucket", "_offset")
-    )
-    return (
-        ranked.join(offsets, "_bucket", "inner")
-        .withColumn("number", (F.col("_offset") + F.col("_rank")).cast("bigint"))
-        .drop("_bucket", "_rank", "_offset")
-    )
+#: Ranges that are numbered independently; a few times a cluster's busy cores is enough.
+ID_RANGES = 256
+
+
+def number_by_id(df: DataFrame, id_col: str = "emp_id", ranges: int = ID_RANGES) -> DataFrame:
+    """Add ``number``: the 1-based rank of ``id_col`` (distinct ids, none NULL)."""
+    if ranges < 1:
+        raise ValueError("ranges must be positive")
+    ids = df.select(F.col(id_col).alias("id"))
+    sample = ids.orderBy(F.xxhash64("id"), "id").limit(ranges - 1)
+    cuts = sample.agg(F.collect_list("id")).scalar()
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col(id_col)))
+    ranged = df.withColumn("_cuts", cuts).withColumn("_range", passed).drop("_cuts")
+    ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_range").orderBy(id_col)))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))
+    totals = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    offsets = totals.agg(F.map_from_entries(F.collect_list(F.struct("_range", "_before")))).scalar()
+    numbered = ranked.withColumn("number", F.try_element_at(offsets, F.col("_range")) + F.col("_rank"))
+    return numbered.drop("_range", "_rank")
 
 
 def page_of(number: Column | str, page_size: int) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeclock import schema as S
+from timeclock.functions.time import work_date
 from timeclock.operators.punches import (
     daily_first_last as daily_first_last_op,
     distinct_punches,
@@ -105,9 +106,47 @@ def late_uploads(tables: Tables, max_lag_hours: int = 24) -> DataFrame:
     return distinct_punches(late).withColumn("lag_seconds", F.floor(lag.cast("decimal(18,6)")).cast("bigint"))
 
 
+def shared_documents(tables: Tables) -> DataFrame:
+    """Document numbers held by two or more employee records, with their ids.
+
+    White space of every kind around a number is cut and lost leading zeros are
+    put back (8 characters), so spellings of one number meet; empty ones are left out.
+    """
+    trimmed = F.regexp_replace("emp_pin", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    document = F.lpad("pin", F.greatest(F.length("pin"), F.lit(8)), F.lit("0"))
+    holders = tables.employees.select("id", trimmed.alias("pin")).where("pin <> ''").groupBy(document.alias("document"))
+    grouped = holders.agg(F.count("*").alias("employees"), F.array_sort(F.collect_list("id")).alias("ids"))
+    return grouped.where("employees >= 2")
+
+
+def terminal_activity(tables: Tables) -> DataFrame:
+    """Punches per clock and upload date, and the share dated in the year 2000, which
+    clocks return to when they lose power.  Punches without an upload time are
+    grouped under a NULL date."""
+    punches = distinct_punches(tables.punches.select("punch_id", "terminal_sn", "punch_time", "upload_time"))
+    reset = F.count_if(F.year("punch_time") == 2000)
+    counted = punches.groupBy("terminal_sn", work_date("upload_time").alias("upload_date")).agg(F.count("*").alias("punches"), reset.alias("reset_punches"))
+    return counted.withColumn("reset_share", F.col("reset_punches") / F.col("punches"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL.
 
+SHARED_DOCUMENTS_SQL = r"""
+WITH e AS (
+  SELECT id, regexp_replace(emp_pin, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g') AS pin FROM hr_employee
+)
+SELECT CASE WHEN length(pin) < 8 THEN lpad(pin, 8, '0') ELSE pin END AS document, COUNT(*) AS employees, list(id ORDER BY id) AS ids
+FROM e WHERE pin <> '' GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+TERMINAL_ACTIVITY_SQL = """
+SELECT terminal_sn, CAST(upload_time AS DATE) AS upload_date, COUNT(*) AS punches,
+       COUNT(*) FILTER (year(punch_time) = 2000) AS reset_punches,
+       COUNT(*) FILTER (year(punch_time) = 2000) / COUNT(*) AS reset_share
+FROM (SELECT DISTINCT punch_id, terminal_sn, punch_time, upload_time FROM att_punches) GROUP BY 1, 2
+"""
+
 NORMALIZED_PUNCHES_SQL = """
 SELECT DISTINCT punch_id, emp_id, CAST(punch_time AS DATE) AS work_date,
        CAST(hour(punch_time) * 60 + minute(punch_time) AS INTEGER) AS minute_of_day

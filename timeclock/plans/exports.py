@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timeclock.functions import labels as L
-from timeclock.functions.time import as_date, iso_date_text
+from timeclock.functions.time import as_date, day_label, iso_date_text
 from timeclock.operators import grid as G
 from timeclock.operators import paging as P
+from timeclock.operators.punches import report_period_dates
 from timeclock.plans.attendance import DETAIL_COLUMNS, attendance_days, detail_sql_for_range, with_clock_times
-from timeclock.plans.report import REPORT_WEEK_CTES
+from timeclock.plans.report import KEPT_DAYS_CTE, REPORT_WEEK_CTES
 from timeclock.sources import sinks
 from timeclock.sources.tables import Tables
 
@@ -54,6 +55,8 @@ PAGE_EXPORT_COLUMNS = [
     "last_out",
 ]
 
+PERSONAL_EXPORT_COLUMNS = ["emp_id", "work_date", "title", "period", *PAGE_EXPORT_COLUMNS[4:]]
+
 PAGE_EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("title", T.StringType()),
@@ -164,6 +167,43 @@ def read_page_export(spark, path: str) -> DataFrame:
     return sinks.read_folder_per_key(spark, path, PAGE_EXPORT_SCHEMA).select("page", *PAGE_EXPORT_COLUMNS)
 
 
+def personal_timesheet_rows(
+    tables: Tables, start: dt.date | str, end: dt.date | str, emp_id: int | None = None
+) -> DataFrame:
+    """The timesheet of every employee as if only that one had been chosen.
+
+    An employee's report has no other dates than their own, so no row is blank and
+    the period runs from the first to the last of them.  ``emp_id`` keeps one
+    employee.
+    """
+    days = G.with_employee_labels(G.with_calendar(with_clock_times(attendance_days(tables, start, end, emp_id))))
+    own = Window.partitionBy("emp_id")
+    first, last = F.min("work_date").over(own), F.max("work_date").over(own)
+    period = F.concat(F.lit("Del "), day_label(first), F.lit(" al "), day_label(last))
+    return days.withColumns({"title": F.lit(L.PERSONAL_TITLE), "period": period}).select(*PERSONAL_EXPORT_COLUMNS)
+
+
+def personal_timesheet_export(
+    tables: Tables, preset: str, as_of: dt.date | str, path: str, emp_id: int | None = None
+) -> DataFrame:
+    """Write a personal timesheet per employee for a report preset (see
+    ``report_period_dates``): one folder each, rows ordered by date.
+
+    The report is computed once, into the table ``<path>_rows`` that the folders are
+    made from and whose rows are returned."""
+    start, end = report_period_dates(preset, as_of)
+    rows = sinks.write_parquet(personal_timesheet_rows(tables, start, end, emp_id), f"{path}_rows")
+    sinks.write_folder_per_key(rows, path, "emp_id", ["work_date"])
+    return rows
+
+
+def read_personal_export(spark, path: str) -> DataFrame:
+    """Read back the files written by ``personal_timesheet_export``."""
+    fields = {f.name: f for f in PAGE_EXPORT_SCHEMA}
+    schema = T.StructType([fields[c] for c in (*PERSONAL_EXPORT_COLUMNS[1:], "emp_id")])
+    return sinks.read_folder_per_key(spark, path, schema).select(*PERSONAL_EXPORT_COLUMNS)
+
+
 def employee_sheet_rows(
     tables: Tables,
     start: dt.date | str,
@@ -221,7 +261,19 @@ def read_sheet_export(spark, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL for the standard report week 2026-04-06 .. 2026-04-12.
+# DuckDB reference SQL for the standard report week 2026-04-06 .. 2026-04-12, and
+# for the month to date of 2026-04-15.
+
+PERSONAL_TIMESHEET_EXPORT_SQL = KEPT_DAYS_CTE + """
+SELECT emp_id, work_date, 'Lista de asistencia Personal' AS title,
+       'Del ' || strftime(MIN(work_date) OVER own, '%d-%m-%Y') || ' al ' || strftime(MAX(work_date) OVER own, '%d-%m-%Y') AS period,
+       COALESCE(emp_pin, '') AS document, concat_ws(' ', emp_firstname, emp_lastname) AS full_name, dept_name,
+       (['Domingo', 'Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado'])[dayofweek(work_date) + 1] AS weekday_name,
+       strftime(work_date, '%d-%m-%Y') AS date_label,
+       printf('%02d:%02d', in_min // 60, in_min % 60) AS first_in, printf('%02d:%02d', out_min // 60, out_min % 60) AS last_out
+FROM kept_all WHERE work_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-15'
+WINDOW own AS (PARTITION BY emp_id)
+"""
 
 DETAIL_JSON_EXPORT_SQL = """
 SELECT emp_id, emp_pin, emp_firstname, emp_lastname, dept_name,

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeclock.functions import labels as L
+from timeclock.functions.rules import day_status as day_status_rule
 from timeclock.functions.time import as_date, date_literal, day_label, hhmm
 from timeclock.operators import grid as G
 from timeclock.operators import paging as P
@@ -121,19 +122,38 @@ def attendance_matrix(
     clamped page of employees.  The axis is read to name the columns; it has
     at most one value per day of the range.
     """
+    return matrix_of_days(attendance_days(tables, start, end, emp_id), value, page, page_size, policy)
+
+
+def matrix_of_days(
+    days: DataFrame,
+    value: str = "cell_text",
+    page: int | None = None,
+    page_size: int = 15,
+    policy: ShiftPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The matrix of kept employee-days.
+
+    Each employee's days are one row with a map, so a page is chosen among
+    employees and its cells are looked up; no row per employee and date is made.
+    """
     if value not in ("cell_text", "status"):
         raise ValueError("value must be 'cell_text' or 'status'")
-    days = attendance_days(tables, start, end, emp_id)
-    grid = G.attendance_grid(days, policy)
+    axis = [r.work_date for r in G.report_dates(days).orderBy("work_date").collect()]
+    rows = G.employee_cells(days)
     if page is not None:
-        emps = G.report_employees(days).select("emp_id")
+        emps = rows.select("emp_id")
         chosen = P.employee_page(P.assign_pages(emps, page_size), page, page_size, emps).select("emp_id")
-        grid = grid.join(chosen, "emp_id", "left_semi")
-    axis = [r.work_date for r in G.report_dates(days).orderBy("work_date").collect()]
-    rows = G.with_employee_labels(grid).groupBy("emp_id", "document", "full_name", "dept_name")
-    matrix = rows.pivot("work_date", axis).agg(F.first(value))
-    renamed = [F.col("`" + str(d) + "`").alias(d.isoformat()) for d in axis]
-    return matrix.select("emp_id", "document", "full_name", "dept_name", *renamed).orderBy("emp_id")
+        rows = rows.join(chosen, "emp_id", "left_semi")
+
+    def cell(date: dt.date) -> Column:
+        times = F.try_element_at("cells", F.lit(date))
+        if value == "status":
+            return day_status_rule(F.lit(date), times["in_min"], times["out_min"], policy)
+        return G.cell_text(times["in_min"], times["out_min"])
+
+    columns = [cell(date).alias(date.isoformat()) for date in axis]
+    return G.with_employee_labels(rows).select("emp_id", "document", "full_name", "dept_name", *columns).orderBy("emp_id")
 
 
 def absent_employees(tables: Tables, start: dt.date | str, end: dt.date | str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the four attendance tables.
+"""Declared schemas of the attendance tables.
 
 Reading with these schemas, instead of inferring them, keeps document numbers
 as text (leading zeros survive), keeps clock times as wall-clock
@@ -14,6 +14,8 @@ PUNCHES = "att_punches"
 EMPLOYEES = "hr_employee"
 DEPARTMENTS = "hr_department"
 COMPANIES = "hr_company"
+SHIFTS = "att_shift"
+SCHEDULE = "att_schedule"
 
 PUNCH_SCHEMA = T.StructType(
     [
@@ -58,11 +60,35 @@ COMPANY_SCHEMA = T.StructType(
     ]
 )
 
+SHIFT_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("shift_code", T.StringType()),
+        T.StructField("day_start_min", T.IntegerType()),
+        T.StructField("start_min", T.IntegerType()),
+        T.StructField("end_min", T.IntegerType()),
+        T.StructField("lunch_start_min", T.IntegerType()),
+        T.StructField("lunch_end_min", T.IntegerType()),
+        T.StructField("required_min", T.IntegerType()),
+    ]
+)
+
+SCHEDULE_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("emp_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("shift_id", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     PUNCHES: PUNCH_SCHEMA,
     EMPLOYEES: EMPLOYEE_SCHEMA,
     DEPARTMENTS: DEPARTMENT_SCHEMA,
     COMPANIES: COMPANY_SCHEMA,
+    SHIFTS: SHIFT_SCHEMA,
+    SCHEDULE: SCHEDULE_SCHEMA,
 }
 
 # Columns of the stored daily attendance table, in order.

@@ -7,7 +7,7 @@ scan, so a one-week report touches only the row groups of that week.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ class Tables:
     departments: DataFrame
     companies: DataFrame
 
+    def only_employee(self, emp_id: int) -> Tables:
+        """The same tables with the punches of one employee, for a report on that one alone."""
+        return replace(self, punches=self.punches.where(F.col("emp_id") == F.lit(emp_id).cast("bigint")))
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table ``<path>/<name>.parquet`` with its declared schema.
