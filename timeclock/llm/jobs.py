@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, dialogues, licenses, main_text, packing, personal_data, quality, simhash, token_files, warc
+from timeclock.llm import decontamination, dialogues, licenses, main_text, packing, personal_data, quality, search, simhash, token_files, warc
 from timeclock.llm.tokens import read_definition
 from timeclock.sources.storage import new_run_dir
 
@@ -92,3 +92,8 @@ def page_text(spark: SparkSession, path: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, path: str) -> DataFrame:
     """Every conversation once per participant, who takes the assistant's part."""
     return dialogues.rotate_perspectives(read(spark, path, "conversations"))
+
+
+def ranked_search(spark: SparkSession, path: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.rank_documents(read(spark, path, "documents"), read(spark, path, "benchmark"), top=20)
