@@ -19,15 +19,22 @@ from pyspark.sql import functions as F
 ID_RANGES = 256
 
 
+def even_cuts(df: DataFrame, id_col: str, ranges: int = ID_RANGES) -> Column:
+    """Ids that cut the table into about ``ranges`` even ranges, as a scalar array column.
+
+    A row with id ``i`` lies in the range whose number is how many cuts are at most ``i``.
+    """
+    ids = df.select(F.col(id_col).alias("id"))
+    sample = ids.orderBy(F.xxhash64("id"), "id").limit(ranges - 1)
+    return sample.agg(F.collect_list("id")).scalar()
+
+
 def number_by_id(df: DataFrame, id_col: str = "emp_id", ranges: int = ID_RANGES) -> DataFrame:
     """Add ``number``: the 1-based rank of ``id_col`` (distinct ids, none NULL)."""
     if ranges < 1:
         raise ValueError("ranges must be positive")
-    ids = df.select(F.col(id_col).alias("id"))
-    sample = ids.orderBy(F.xxhash64("id"), "id").limit(ranges - 1)
-    cuts = sample.agg(F.collect_list("id")).scalar()
     passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col(id_col)))
-    ranged = df.withColumn("_cuts", cuts).withColumn("_range", passed).drop("_cuts")
+    ranged = df.withColumn("_cuts", even_cuts(df, id_col, ranges)).withColumn("_range", passed).drop("_cuts")
     ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_range").orderBy(id_col)))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))
