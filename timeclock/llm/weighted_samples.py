@@ -77,9 +77,9 @@ def weighted_fingerprints(docs: DataFrame, keys: list[str], text: str = "text",
     def bits(sample: int, place: int) -> Column:
         return F.shiftrightunsigned(f"hash{sample}", place).bitwiseAND(0xFFFF)
 
-    group = F.explode(F.sequence(F.lit(0), F.lit(samples // AT_ONCE - 1))).alias("group")
-    rows = word_counts(docs, keys, text).select("*", group)
-    rows = rows.select(*keys, "content", "group", "word", "level", *(F.xxhash64("word", "group", F.lit(i)).alias(f"hash{i}") for i in each))
+    groups = F.array(*(F.lit(group) for group in range(samples // AT_ONCE)))
+    rows = word_counts(docs, keys, text).select("*", F.explode(groups).alias("group")).withColumn("base", F.xxhash64("word", "group"))
+    rows = rows.select(*keys, "content", "group", "word", "level", *(F.xxhash64(F.col("base").bitwiseXOR(F.lit(i))).alias(f"hash{i}") for i in each))
     rows = rows.withColumns({f"r{i}": F.get(gammas, bits(i, 0).cast("int")).cast("double") for i in each})
     rows = rows.withColumns({f"b{i}": (bits(i, 16) + F.lit(0.5)) * F.lit(2.0**-16) for i in each})
     rows = rows.withColumns({f"t{i}": F.floor(F.col("level") / F.col(f"r{i}") + F.col(f"b{i}")) for i in each})
