@@ -33,11 +33,23 @@ def test_a_quote_on_few_of_many_pages_stays(spark):
     assert got[3] == "Page 3\nA quote" and got[150] == "Page 150\nText 150"
 
 
-def test_counts_decide_inside_and_outside_the_article(spark):
-    page = "<article><p>Teaser {n}</p><p>Subscribe today</p></article><div><p>Body {n}</p></div>"
+def test_a_teaser_does_not_replace_the_text_beside_it(spark):
+    page = "<article><p>Teaser {n}</p><p>Subscribe today</p></article><div><p>Body {n} is longer than what the article says</p></div>"
     pages = [(n, f"http://{'large' if n < 20 else 'small'}.example/", page.format(n=n)) for n in range(22)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got[3] == "Teaser 3\nBody 3" and got[21] == "Teaser 21\nSubscribe today"
+    rest = "is longer than what the article says"
+    assert got[3] == f"Teaser 3\nBody 3 {rest}" and got[21] == f"Teaser 21\nSubscribe today\nBody 21 {rest}"
+
+
+def test_menus_and_adverts_that_differ_on_every_page_are_dropped(spark):
+    page = (
+        '<nav><a href="/">Menu {n}</a></nav><div class="ad">Buy {n} now</div><article><h1>Title {n}</h1><p>Text {n}</p>'
+        '<aside>Also read {n}</aside></article><div id="comments"><p>Comment {n}</p></div><footer>Page {n}</footer>'
+    )
+    # The same page gives the same text on a host of twenty pages and on one of two.
+    pages = [(n, f"http://{'large' if n < 20 else 'small'}.example/", page.format(n=n)) for n in range(22)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"Title {n}\nText {n}" for n in range(22)}
 
 
 def test_odd_pages(spark):

@@ -1,9 +1,13 @@
 """Main text of web pages, without the template of their site.
 
-Every element of a page is hashed with all it contains.  Spark counts on how many
-different pages of a host each hash occurs; elements that recur on many, and on a fair
-share of all its pages, are the site's template and are deleted.  On hosts of too few pages to count, the template
-is told by its markup: menus, headers, footers, adverts and the like.
+Blocks that their markup names as menu, header, footer, advert and the like are never
+part of the text.  If the page has an article that holds most of what is left, that
+article is the text; a short one, such as a teaser, is taken with the rest.
+
+What recurs across a site without such a name is found by counting: every element of a
+page is hashed with all it contains, Spark counts on how many different pages of a host
+each hash occurs, and elements on many pages, and on a fair share of all pages of the
+host, are deleted.
 """
 
 from __future__ import annotations
@@ -42,7 +46,7 @@ ASIDE_NAMES = set(
 #: An end that a start tag implies: it closes the first kind unless one of the second is met before.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 
-Block = tuple[str, list[int], bool, bool]
+Block = tuple[str, list[int]]
 
 
 class Element:
@@ -60,7 +64,7 @@ class Element:
 
 
 def parse(page: str) -> list[Block]:
-    """The page's text blocks in order: text, hashes of the elements around it, beside the article or not, marked as such or not."""
+    """The page's blocks of main text in order, each with the hashes of the elements around it."""
     stack, found = [Element("html", "", None)], []
     words: list[str] = []
 
@@ -116,8 +120,9 @@ def parse(page: str) -> list[Block]:
             stack.append(Element(tag, token[3], stack[-1]))
     close(1)
     flush()
-    has_main = any(e.main and not e.aside for _, _, e in found)
-    return [(text, [e.hash for e in around], e.aside or has_main and not e.main, e.aside) for text, around, e in found]
+    text = [(text, around, e.main) for text, around, e in found if not e.aside]
+    inside, everything = (sum(len(t) for t, _, main in text if main or every) for every in (False, True))
+    return [(t, [e.hash for e in around]) for t, around, main in text if main or 2 * inside <= everything]
 
 
 def host(url: str | None) -> str:
@@ -128,18 +133,18 @@ def host(url: str | None) -> str:
         return ""
 
 
-BLOCKS = "array<struct<text:string,around:array<long>,aside:boolean>>"
-BLOCKS_TYPE = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64())), ("aside", pa.bool_())]))
+BLOCKS = "array<struct<text:string,around:array<long>>>"
+BLOCKS_TYPE = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``key, page_id, url, host, content, blocks``; ``content`` is a hash of all text not marked as menu, advert and the like."""
+    """``key, page_id, url, host, content, blocks``; ``content`` is a hash of the text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "html"):
             blocks = [parse(x or "") for x in batch.column("html").to_pylist()]
-            own = ["\n".join(t for t, _, _, marked in b if not marked) for b in blocks]
-            rows = [[{"text": t, "around": a, "aside": s} for t, a, s, _ in b] for b in blocks]
+            own = ["\n".join(t for t, _ in b) for b in blocks]
+            rows = [[{"text": t, "around": a} for t, a in b] for b in blocks]
             new = [pa.array([host(u) for u in batch.column("url").to_pylist()], pa.string()), pa.array([xxhash.xxh64_intdigest(x) - (1 << 63) for x in own], pa.int64()), pa.array(rows, BLOCKS_TYPE)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "page_id", "url")), *new], ["key", "page_id", "url", "host", "content", "blocks"])
 
@@ -149,7 +154,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
-    """``page_id, url, text`` of every page: the blocks that are no template, one per line.
+    """``page_id, url, text`` of every page: its main text without the site's template, one block per line.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     A null or empty html gives an empty text; pages without a host share one; copies
@@ -166,6 +171,5 @@ def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
     sizes = often.filter("element = 0").select("host", F.col("count").alias("pages"))
     template = salted_join(often, sizes, "host", F.col("element")).filter(F.col("count") >= SHARE * F.col("pages")).select("host", "element")
     deleted = elements.join(template, ["host", "element"], "left_semi").groupBy("key").agg(F.collect_set("element").alias("deleted"))
-    # Pages of hosts with enough pages to count have element 0 in the list; markup decides on all others.
-    kept = F.filter("blocks", lambda b: F.when(F.col("deleted").isNull(), ~b["aside"]).otherwise(~F.arrays_overlap(b["around"], "deleted")))
+    kept = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["around"], "deleted"))
     return parsed.select("key", "page_id", "url", "blocks").join(deleted, "key", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
