@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from timeclock.llm import packing, token_files, warc
+from timeclock.llm.tokens import Encoder
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +110,10 @@ def test_archive_round_trip(spark, odd_rows, tmp_path):
         want.append((i, len(data), digest, "revisit" if again else "response", last if again else None, None if again else data))
     got = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, None if r.payload is None else bytes(r.payload)) for r in records]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_ids_are_those_of_whole_texts(tokenizer):
+    texts = ["a <|endoftext|> b", "x \0abc", "\0", "plain text", "<|endoftext|>", "two  spaces", "", "end<|endoftext|>"]
+    whole = Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)
+    for _ in range(2):
+        assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(tokenizer).encode(texts)] == [x.ids for x in whole]

@@ -29,6 +29,9 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # The tokenizer takes these out before it splits a text; the null character marks first pieces here.
+        self.unsplittable = re.compile("|".join(map(re.escape, ["\0", *added])))
         self.pieces: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -38,13 +41,14 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, exactly as if it was encoded in one go."""
         # A first piece has no space before it and is marked by a null character.
-        split = [("\0" + text).split(" ") for text in texts]
+        apart = {i for i, text in enumerate(texts) if self.unsplittable.search(text)}
+        split = [[] if i in apart else ("\0" + text).split(" ") for i, text in enumerate(texts)]
         if len(self.pieces) > MAX_PIECES:
             self.pieces.clear()
         known = self.pieces
         new = set().union(*split) - known.keys()
         # Runs of spaces are tokens of their own: such a text is encoded whole.
-        spaced = {i for i, x in enumerate(split) if "" in x} if "" in new else set()
+        spaced = apart | ({i for i, x in enumerate(split) if "" in x} if "" in new else set())
         new.discard("")
         parts = {x: _BREAKS.split(x[1:] if x[0] == "\0" else " " + x) for x in new}
         stems = list(set().union(*parts.values()))
