@@ -16,7 +16,7 @@ import duckdb
 import pytest
 
 from timeclock import jobs
-from timeclock.plans import attendance, audit, daily_table, dashboard, exports, payroll, refresh, report, shifts, staffing
+from timeclock.plans import attendance, audit, daily_table, dashboard, exports, payroll, presence, refresh, report, shifts, staffing
 
 TABLES = ["att_punches", "hr_employee", "hr_department", "hr_company", "att_shift", "att_schedule"]
 
@@ -85,6 +85,9 @@ CASES = [
     ("department_rollup", jobs.department_rollup, staffing.DEPARTMENT_ROLLUP_SQL),
     ("absence_streaks", jobs.absence_streaks, staffing.ABSENCE_STREAKS_SQL),
     ("personal_timesheet_export", jobs.personal_timesheet_export, exports.PERSONAL_TIMESHEET_EXPORT_SQL),
+    ("paired_work_time", jobs.paired_work_time, presence.PAIRED_WORK_TIME_SQL),
+    ("site_occupancy", jobs.site_occupancy, presence.SITE_OCCUPANCY_SQL),
+    ("companion_punches", jobs.companion_punches, presence.COMPANION_PUNCHES_SQL),
     ("dashboard_refresh", jobs.dashboard_refresh, refresh.DASHBOARD_REFRESH_SQL),
 ]
 

@@ -24,6 +24,7 @@ from timeclock.plans import daily_table as DT
 from timeclock.plans import dashboard as D
 from timeclock.plans import exports as EX
 from timeclock.plans import payroll as PR
+from timeclock.plans import presence as PS
 from timeclock.plans import refresh as RF
 from timeclock.plans import report as R
 from timeclock.plans import shifts as SH
@@ -433,6 +434,21 @@ def absence_streaks(spark: SparkSession, path: str, settings: RunSettings = STAN
     return ST.absence_streaks(scan_tables(spark, path), settings.history_start, settings.history_end)
 
 
+def paired_work_time(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Time worked per attendance, from pairs of in and out punches."""
+    return PS.paired_work_time(scan_tables(spark, path).punches)
+
+
+def site_occupancy(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """People on site per hour, and at most at once."""
+    return PS.site_occupancy(scan_tables(spark, path).punches)
+
+
+def companion_punches(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """Pairs of employees who repeatedly punch right after one another."""
+    return PS.companion_punches(scan_tables(spark, path).punches)
+
+
 # --- exports and stored tables -----------------------------------------------
 
 
