@@ -15,9 +15,9 @@ import numpy as np
 #: Encoded pieces a worker keeps; beyond it starts anew, which bounds its memory.
 MAX_PIECES = 250_000
 
-# Places inside a piece where one token always ends: between a letter or digit and
-# punctuation, and on both sides of a line break that stands alone.
-_BREAKS = re.compile(r"(?<=[^\W_])(?=[^\w\s'])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+#: Pieces encoded in one call.
+AT_ONCE = 20_000
+
 _encoders: dict[str, Encoder] = {}
 
 
@@ -29,15 +29,28 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         # The tokenizer takes these out before it splits a text; the null character marks first pieces here.
         self.unsplittable = re.compile("|".join(map(re.escape, ["\0", *added])))
+        self.separator = next(iter(added.items()), None)
         self.pieces: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _short(self, texts: list[str]) -> list[bytes]:
+        """The ids of many short texts, encoded as one with an added token between them."""
+        if self.separator is None:
+            return self._whole(texts)
+        token, number = self.separator
+        out = []
+        for at in range(0, len(texts), AT_ONCE):
+            joined = self._whole([token.join(texts[at : at + AT_ONCE])])[0]
+            ends = (4 * np.flatnonzero(np.frombuffer(joined, "<u4") == number)).tolist()
+            out += [joined[i:j] for i, j in zip([0, *(end + 4 for end in ends)], [*ends, len(joined)], strict=True)]
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, exactly as if it was encoded in one go."""
         # A first piece has no space before it and is marked by a null character.
@@ -50,10 +63,8 @@ class Encoder:
         # Runs of spaces are tokens of their own: such a text is encoded whole.
         spaced = apart | ({i for i, x in enumerate(split) if "" in x} if "" in new else set())
         new.discard("")
-        parts = {x: _BREAKS.split(x[1:] if x[0] == "\0" else " " + x) for x in new}
-        stems = list(set().union(*parts.values()))
-        ids = dict(zip(stems, self._whole(stems), strict=True))
-        known.update((x, b"".join(map(ids.__getitem__, y))) for x, y in parts.items())
+        pieces = list(new)
+        known.update(zip(pieces, self._short([x[1:] if x[0] == "\0" else " " + x for x in pieces]), strict=True))
         whole = dict(zip(spaced, self._whole([texts[i] for i in spaced]), strict=True))
         return [whole[i] if i in whole else b"".join(map(known.__getitem__, x)) for i, x in enumerate(split)]
 
