@@ -44,6 +44,8 @@ def test_hits_equal_a_plain_search(spark, part_bytes):
     )
     got = [(r.doc_id, r.n_words, r.hits, r.item_ids) for r in found.withColumn("hits", D.hit_words()).collect()]
     assert sorted(got, key=str) == sorted(plain_search(docs, items, 6), key=str)
+    # However many parts the benchmark has, tasks hold one at a time.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
 
 
 def test_longest_match_and_its_place(spark):

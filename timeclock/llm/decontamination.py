@@ -5,7 +5,8 @@ sorted as deep as the longest benchmark text.  Every suffix of every benchmark
 text is then looked up by binary search, which gives its longest verbatim match
 in the shard and where it stands; a range of neighbours in the array holds all
 other places.  Benchmarks of any size work: they are sent to the tasks in parts
-of bounded size, one after the other.
+of bounded size, one after the other, and what one part found is stored before the
+next is sent, so tasks never hold more than one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.llm.common import WordIds, alnum_words, ranks, text_blocks, utf8
+from timeclock.llm.common import WordIds, alnum_words, ranks, text_blocks, utf8, write_and_read
+from timeclock.sources.storage import new_run_dir
 
 #: Bytes of benchmark text that a task holds at a time.
 PART_BYTES = 32 << 20
@@ -194,7 +196,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         F.array().cast("array<string>").alias("item_ids"),
         F.array().cast(f"array<{MATCH}>").alias("longest"),
     )
-    for part in parts(benchmark, part_bytes):
+    folder, sent = "", None
+    for number, part in enumerate(parts(benchmark, part_bytes)):
+        if sent:
+            folder = folder or new_run_dir(docs.sparkSession, "benchmark")
+            rows = write_and_read(rows, f"{folder}/part-{number}")
+            sent.unpersist()
         sent = docs.sparkSession.sparkContext.broadcast(Benchmark(part, window))
         rows = rows.mapInArrow(pass_over(lambda sent=sent: sent.value), f"doc_id long, text string, {FOUND}")
     return rows.drop("text")
