@@ -83,6 +83,7 @@ CASES = [
     ("late_arrivals", jobs.late_arrivals, payroll.LATE_ARRIVALS_SQL),
     ("overtime_minutes", jobs.overtime_minutes, payroll.OVERTIME_MINUTES_SQL),
     ("department_rollup", jobs.department_rollup, staffing.DEPARTMENT_ROLLUP_SQL),
+    ("presence_forecast", jobs.presence_forecast, staffing.PRESENCE_FORECAST_SQL),
     ("absence_streaks", jobs.absence_streaks, staffing.ABSENCE_STREAKS_SQL),
     ("personal_timesheet_export", jobs.personal_timesheet_export, exports.PERSONAL_TIMESHEET_EXPORT_SQL),
     ("paired_work_time", jobs.paired_work_time, presence.PAIRED_WORK_TIME_SQL),

@@ -133,3 +133,19 @@ def test_reports_without_rows(spark, out_dir):
     assert staffing.department_rollup(none).collect() == staffing.absence_streaks(none, START, END).collect() == []
     assert payroll.closed_month_changes(none).collect() == audit.shared_documents(none).collect() == []
     assert exports.personal_timesheet_export(replace(none), "today", AS_OF, f"{out_dir}/none").collect() == []
+
+
+def test_forecast_repeats_the_usual_weekday(spark):
+    # Department 1: two people on Monday the 4th, one on Monday the 11th.  Department 2 opened on the 11th.
+    # Department 3 was last attended long ago, department 4 never.
+    days = [(1, "2026-05-04"), (2, "2026-05-04"), (1, "2026-05-11"), (3, "2026-05-11"), (4, "2000-01-01"), (3, "2026-05-18"), (5, "2026-05-18"), (9, "2026-05-11")]
+    punches = [(e, f"{d} {hour}:00", None) for e, d in days for hour in ("08", "17")]
+    employees = [(1, None, 1, 1), (2, None, 1, 0), (3, None, 2, 1), (4, None, 3, 1), (5, None, 4, 1)]
+    departments = [(i, "", name, None) for i, name in enumerate(["A", "A", None, "D"], 1)]
+    made = tables(spark, punches, employees, departments)
+    rows = staffing.presence_forecast(made, "2026-05-17").collect()
+    assert len(rows) == 3 * 14 and {r.dept_name for r in rows if r.dept_id == 3} == {None}
+    assert {(r.dept_id, r.work_date.day, r.expected) for r in rows if r.expected} == {(1, 18, 1.5), (1, 25, 1.5), (2, 18, 1.0), (2, 25, 1.0)}
+    past = replace(made, punches=made.punches.where("punch_time < '2026-05-18'"))
+    assert sorted(staffing.presence_forecast(past, "2026-05-17").collect(), key=str) == sorted(rows, key=str)
+    assert staffing.presence_forecast(replace(made, punches=made.punches.limit(0)), "2026-05-17").collect() == []

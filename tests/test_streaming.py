@@ -10,6 +10,7 @@ from tests.edge_tables import AS_OF
 from timeclock.operators import counts
 from timeclock.operators.punches import daily_first_last
 from timeclock.plans import dashboard as D
+from timeclock.schema import EMPLOYEE_SCHEMA, PUNCH_SCHEMA
 from timeclock.streaming import punches as S
 
 
@@ -71,3 +72,23 @@ def test_stream_top_employees_equals_batch(spark, edge, out_dir):
         edge,
     )
     assert as_set(S.read_top_employees(spark, result)) == as_set(D.top_employees(edge, AS_OF))
+
+
+def test_last_seen_takes_the_time_of_the_punch_not_of_its_arrival(spark, out_dir):
+    # Made-up punches: (id, employee, time, clock); the second upload brings an older one and a clock that lost power.
+    uploads = [
+        [(1, 1, "2026-03-02 08:00", "A"), (2, 1, "2026-03-03 17:00", None), (3, 2, "2026-03-02 09:00", "A"), (4, 2, "2026-03-02 09:00", "B")],
+        [(5, 1, "2026-03-02 17:00", "C"), (6, 1, "2000-01-01 00:00", "D"), (3, 2, "2026-03-02 09:00", "A"), (7, 9, "2026-03-04 08:00", "A"), (8, None, "2026-03-09 08:00", "A"), (9, 3, None, "A")],
+    ]
+    staff = [(1, None, "Ana", None, 1, 1, None, None), (2, None, None, None, 1, 1, None, None), (3, None, "Eva", "Sol", 1, 1, None, None)]
+    landing, cp, table = (os.path.join(out_dir, n) for n in ("landing", "cp", "table"))
+    for upload in uploads:
+        rows = [(i, emp, dt.datetime.fromisoformat(t) if t else None, "0", 1, "SN", place, None) for i, emp, t, place in upload]
+        spark.createDataFrame(rows, PUNCH_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        S.start_last_seen(S.punch_stream(spark, landing, files_per_batch=1), cp, table, available_now=True).awaitTermination()
+    got = S.read_last_seen(spark, table, spark.createDataFrame(staff, EMPLOYEE_SCHEMA))
+    assert as_set(got) == [
+        (1, "Ana", dt.datetime(2026, 3, 3, 17), "SN", None),
+        (2, "", dt.datetime(2026, 3, 2, 9), "SN", "B"),
+        (9, None, dt.datetime(2026, 3, 4, 8), "SN", "A"),
+    ]

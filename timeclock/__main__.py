@@ -16,7 +16,7 @@ Dates are ``yyyy-mm-dd``; options not given keep the values of
 
 ``stream`` keeps one incremental result current from punch files arriving
 in the landing folder: ``daily_first_last``, ``punch_counts``,
-``attendance_upsert`` or ``top_employees`` (needs ``--tables`` for the
+``attendance_upsert``, ``last_seen`` or ``top_employees`` (needs ``--tables`` for the
 employee table; month of ``--as-of``).
 """
 
@@ -31,7 +31,7 @@ import sys
 from timeclock import jobs
 from timeclock.operators.punches import REPORT_PRESETS
 
-STREAMS = ("daily_first_last", "punch_counts", "attendance_upsert", "top_employees")
+STREAMS = ("daily_first_last", "punch_counts", "attendance_upsert", "last_seen", "top_employees")
 
 
 def run_stream(argv: list[str]) -> int:
@@ -64,6 +64,8 @@ def run_stream(argv: list[str]) -> int:
         query = S.start_punch_counts(stream, args.checkpoint, args.out, **trigger)
     elif args.kind == "attendance_upsert":
         query = S.start_attendance_upsert(stream, args.checkpoint, args.out, **trigger)
+    elif args.kind == "last_seen":
+        query = S.start_last_seen(stream, args.checkpoint, args.out, **trigger)
     else:
         employees = scan_tables(spark, args.tables).employees
         query = S.start_top_employees(stream, employees, args.as_of, args.checkpoint, args.out, **trigger)

@@ -42,7 +42,8 @@ class RunSettings:
     ``start``/``end`` is the report week, ``history_start``/``history_end`` the
     quarter searched for absences, ``late_grace`` the minutes after the shift's start
     that are not late, ``as_of`` the reference date that
-    stands in for "today" (jobs never read the machine clock), ``emp_id`` the
+    stands in for "today" (jobs never read the machine clock), ``forecast_from`` the
+    last day that the presence forecast knows, ``emp_id`` the
     employee of the single-employee reports, ``page`` the requested page,
     ``policy`` the shift the day rules judge against.  ``only_emp`` limits every
     report over a date range to one employee, its dates and pages included.
@@ -51,6 +52,7 @@ class RunSettings:
     start: dt.date = dt.date(2026, 4, 6)
     end: dt.date = dt.date(2026, 4, 12)
     as_of: dt.date = dt.date(2026, 4, 15)
+    forecast_from: dt.date = dt.date(2026, 5, 17)
     custom_start: dt.datetime = dt.datetime(2026, 4, 1, 0, 0, 0)
     custom_end: dt.datetime = dt.datetime(2026, 4, 7, 0, 0, 0)
     emp_id: int = 7
@@ -434,6 +436,11 @@ def absence_streaks(spark: SparkSession, path: str, settings: RunSettings = STAN
     return ST.absence_streaks(scan_tables(spark, path), settings.history_start, settings.history_end)
 
 
+def presence_forecast(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
+    """People expected per department on each of the next 14 days."""
+    return ST.presence_forecast(scan_tables(spark, path), settings.forecast_from)
+
+
 def paired_work_time(spark: SparkSession, path: str, settings: RunSettings = STANDARD) -> DataFrame:
     """Time worked per attendance, from pairs of in and out punches."""
     return PS.paired_work_time(scan_tables(spark, path).punches)

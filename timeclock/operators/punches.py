@@ -217,6 +217,16 @@ def employee_days(punches: DataFrame) -> DataFrame:
     )
 
 
+def latest_punches(punches: DataFrame) -> DataFrame:
+    """Each employee's latest punch by the time it was made; ties take the largest id.
+
+    Applied to its own results it gives the latest of all, in any order of arrival.
+    """
+    columns = ["punch_time", "punch_id", "terminal_sn", "terminal_alias"]
+    latest = attributed_punches(punches).groupBy("emp_id").agg(F.max(F.struct(*columns)).alias("latest"))
+    return latest.select("emp_id", "latest.*")
+
+
 def punch_minutes(punches: DataFrame) -> DataFrame:
     """Distinct punches with ``punch_minute``, the time with seconds set to zero."""
     return distinct_punches(

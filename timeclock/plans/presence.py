@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclock.functions.time import work_date
-from timeclock.operators.punches import attributed_punches, distinct_punches, employee_days
+from timeclock.operators.punches import attributed_punches, distinct_punches, employee_days, latest_punches
 from timeclock.operators.stays import employee_minutes, minutes_between, since_last, with_stays
 
 
@@ -29,6 +29,17 @@ def paired_work_time(punches: DataFrame, tap_minutes: int = 1, gap_hours: int =
     return attendances.drop("stay").withColumn("complete", F.col("punches") % 2 == 0)
 
 
+def last_seen(punches: DataFrame, employees: DataFrame) -> DataFrame:
+    """When and at which clock everybody was last seen, people without a staff record included.
+
+    ``full_name`` leaves out missing parts and is null for people without a record.
+    """
+    name = F.concat_ws(" ", "emp_firstname", "emp_lastname")
+    names = employees.select(F.col("id").alias("emp_id"), name.alias("full_name"))
+    seen = latest_punches(punches).withColumnRenamed("punch_time", "last_seen")
+    return seen.join(names, "emp_id", "left").select("emp_id", "full_name", "last_seen", "terminal_sn", "terminal_alias")
+
+
 def site_occupancy(punches: DataFrame, gap_hours: int = 12) -> DataFrame:
     """People on site in each hour, and the most at one time.
 

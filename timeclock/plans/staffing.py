@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeclock.functions.labels import is_weekend
+from timeclock.functions.time import as_date, ts_literal, work_date
 from timeclock.operators.organisation import department_branches
-from timeclock.operators.punches import employee_days
+from timeclock.operators.punches import attributed_punches, employee_days
 from timeclock.operators.staff import active_employees, join_staff
 from timeclock.plans.attendance import attendance_days
 from timeclock.sources.tables import Tables
@@ -57,6 +58,28 @@ def absence_streaks(tables: Tables, start: dt.date | str, end: dt.date | str) ->
         (F.col("after") - F.col("before") - 1).cast("bigint").alias("workdays"),
     )
 
+def presence_forecast(tables: Tables, as_of: dt.date | str, horizon: int = 14, weeks: int = 8) -> DataFrame:
+    """People expected per department on each of the ``horizon`` days after ``as_of``.
+
+    Expected is the mean presence on the same weekday of the last ``weeks`` weeks, or
+    of as many as passed since the department's first presence among them.  Several
+    weeks even out single absences, which last week's figures alone would repeat.
+    Departments that nobody attended in that time are expected to stay empty.
+    """
+    today = as_date(as_of, "as_of")
+    day = work_date("punch_time")
+    known = attributed_punches(tables.punches).where(F.col("punch_time") < ts_literal(today + dt.timedelta(days=1)))
+    # Older days only tell that a department exists, so one row per employee stands for them all.
+    recent = F.when(day > F.lit(today - dt.timedelta(weeks=weeks)), day)
+    days = join_staff(known.select("emp_id", recent.alias("work_date")).distinct(), tables.employees, tables.departments)
+    ago = F.datediff(F.lit(today), "work_date")
+    present = days.groupBy("dept_id", "dept_name", (ago % 7).alias("weekday")).agg(F.count("work_date").alias("present"), F.max(ago).alias("first"))
+    by_weekday = F.map_from_entries(F.collect_list(F.when(F.col("weekday").isNotNull(), F.struct("weekday", "present"))))
+    past = present.groupBy("dept_id", "dept_name").agg(by_weekday.alias("present"), (F.floor(F.max("first") / 7) + 1).alias("weeks"))
+    ahead = past.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"))
+    expected = F.try_element_at("present", F.pmod(-F.col("ahead"), F.lit(7))) / F.col("weeks")
+    return ahead.select("dept_id", "dept_name", F.date_add(F.lit(today), F.col("ahead")).alias("work_date"), F.coalesce(expected, F.lit(0.0)).alias("expected"))
+
 
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL.
@@ -97,3 +120,16 @@ ABSENCE_STREAKS_SQL = "WITH" + _PRESENT_SQL + """, k AS (
 SELECT emp_id, MIN(work_date) AS first_day, MAX(work_date) AS last_day, COUNT(*) AS workdays
 FROM absent GROUP BY emp_id, island
 """
+
+PRESENCE_FORECAST_SQL = "WITH" + _PRESENT_SQL + """, known AS (
+  SELECT *, DATE '2026-05-17' - work_date AS ago FROM present WHERE work_date <= DATE '2026-05-17'
+), department AS (
+  SELECT emp_dept, MAX(ago) FILTER (ago < 56) // 7 + 1 AS weeks FROM known GROUP BY emp_dept
+), ahead AS (
+  SELECT CAST(unnest(generate_series(DATE '2026-05-18', DATE '2026-05-31', INTERVAL 1 DAY)) AS DATE) AS work_date
+)
+SELECT d.id AS dept_id, d.dept_name, a.work_date,
+       COALESCE((SELECT COUNT(*) FROM known k
+                 WHERE k.emp_dept = d.id AND k.ago < 56 AND isodow(k.work_date) = isodow(a.work_date)) / t.weeks, 0) AS expected
+FROM department t JOIN hr_department d ON d.id = t.emp_dept CROSS JOIN ahead a
+"""

@@ -16,6 +16,8 @@ a way that a batch written twice, or half-way before a stop, cannot change.
 * ``start_attendance_upsert``: stateless per batch.  Each batch's employee-days
   are appended to the stored daily attendance table (``merge_late_punches``),
   which keeps the checkpoint small however long the history grows.
+* ``start_last_seen``: stateless per batch.  The latest punch of everybody in
+  the batch is appended, and a reader takes the latest of each employee's rows.
 * ``start_top_employees``: running counts per name pair of one month, with
   the top five rewritten after every batch.
 """
@@ -31,9 +33,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timeclock.functions.labels import ranking_name
 from timeclock.functions.time import work_date
-from timeclock.operators.punches import daily_first_last, punches_this_month, timed_punches
+from timeclock.operators.punches import daily_first_last, latest_punches, punches_this_month, timed_punches
 from timeclock.operators.staff import join_employee_names
 from timeclock.plans.daily_table import DAY_MINUTES_SCHEMA, create_if_missing, merge_late_punches, read_daily_table, stored_days
+from timeclock.plans.presence import last_seen
 from timeclock.schema import PUNCH_SCHEMA
 from timeclock.sources import sinks
 from timeclock.sources.tables import Tables
@@ -45,6 +48,8 @@ DAY_COUNTS_SCHEMA = T.StructType(
     ]
 )
 
+LATEST_SCHEMA = T.StructType([PUNCH_SCHEMA[c] for c in ("emp_id", "punch_time", "punch_id", "terminal_sn", "terminal_alias")])
+
 TOP_SCHEMA = T.StructType(
     [
         T.StructField("emp_firstname", T.StringType()),
@@ -164,6 +169,27 @@ def read_attendance_table(spark: SparkSession, table_path: str, tables: Tables)
     )
 
 
+def start_last_seen(
+    punches: DataFrame,
+    checkpoint: str,
+    table_path: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep everybody's latest punch current in a table."""
+    punches.sparkSession.createDataFrame([], LATEST_SCHEMA).write.mode("append").parquet(table_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest_punches(batch).write.mode("append").parquet(table_path)
+
+    return _start(punches, "append", handle, checkpoint, available_now, processing_time)
+
+
+def read_last_seen(spark: SparkSession, table_path: str, employees: DataFrame) -> DataFrame:
+    """When and where everybody was last seen, from the table kept by ``start_last_seen``."""
+    return last_seen(spark.read.schema(LATEST_SCHEMA).parquet(table_path), employees)
+
+
 def start_top_employees(
     punches: DataFrame,
     employees: DataFrame,
