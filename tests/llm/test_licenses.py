@@ -58,3 +58,17 @@ def test_one_changed_word_in_a_short_notice(spark):
 def test_only_built_in_functions(odd_docs):
     plan = L.scan_licenses(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
+def test_recall_of_notices_with_one_edit(spark):
+    """Each notice with a word replaced, added or left out, at every place but its telling words."""
+    rows = []
+    for label, notice in L.NOTICES:
+        w = notice.split()
+        for i, word in enumerate(w):
+            if word not in L.TELLING:
+                rows += [(label, [*w[:i], "quux", *w[i + 1 :]]), (label, [*w[:i], "quux", *w[i:]]), (label, w[:i] + w[i + 1 :])]
+    docs = spark.createDataFrame([(i, "some text " + " ".join(w) + " more text") for i, (_, w) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in L.scan_licenses(docs).collect()}
+    hits = [label in found[i] for i, (label, _) in enumerate(rows)]
+    assert sum(hits) >= 0.9 * len(hits)
