@@ -6,8 +6,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
-
 from timeclock.llm import quality as Q
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -36,14 +34,34 @@ def test_counts_equal_plain_ones(odd_docs, odd_rows):
     assert Q.rate_documents(odd_docs.limit(0)).count() == 0
 
 
-def test_probabilities_add_up_to_one():
-    rng = np.random.default_rng(3)
-    text = rng.integers(1, 6, 400)  # read as a ring, so that every context also ends an n-gram
-    keys, counts = np.unique(sum(np.roll(text, k) << Q.BITS * k for k in range(Q.ORDER)), return_counts=True)
-    model = Q.kneser_ney(keys, counts)
-    for context in (keys[0] >> Q.BITS, keys[-1] >> Q.BITS, 5 << 2 * Q.BITS | 31):
-        codes = context << Q.BITS | np.arange(Q.SYMBOLS)
-        assert abs(np.exp2(Q.log_probabilities(model, codes)).sum() - 1) < 1e-6
+def test_probabilities_add_up_to_one(spark, tmp_path):
+    rng = random.Random(3)  # long enough for every letter to follow every context
+    text = "".join(rng.choice("aBé字 ") for _ in range(20_000))
+    docs = spark.createDataFrame([(text, "en")], "text string, lang string")
+    sums = Counter()
+    for r in Q.estimate(Q.count_ngrams(docs), str(tmp_path)).collect():
+        sums[r.hi, r.lo >> Q.BITS] += r.p
+    inside = [p for (hi, _), p in sums.items() if hi >> Q.BITS]
+    assert len(inside) == 5**3
+    assert max(abs(p - 1) for p in inside) < 1e-6
+
+
+def test_every_character_stands_for_itself(spark):
+    letters = [chr(0x4E00 + 26 * i) for i in range(60)] + ["a", "A", "\U0001F600", "\0"]
+    docs = spark.createDataFrame([("".join(letters), "zh")], "text string, lang string")
+    got = {(r.hi, r.lo): r.n for r in Q.count_ngrams(docs).collect()}
+    codes = [0, 0, 0, *(ord(c) + 1 for c in letters)]
+    assert got == {(a << 21 | b, c << 21 | d): 1 for a, b, c, d in zip(codes, codes[1:], codes[2:], codes[3:], strict=False)}
+
+
+def test_ngrams_that_are_not_sent_count_the_same(odd_docs, tmp_path):
+    rows = odd_docs.select("doc_id", "text", Q.language(odd_docs["lang"]).alias("lang"))
+    model = Q.train(rows, f"{tmp_path}/model")
+    few, none, all_sent = (Q.measure(rows, model, f"{tmp_path}/{n}", n).collect() for n in (100, 0, 1 << 19))
+    for some in (few, none):
+        for a, b in zip(sorted(some, key=str), sorted(all_sent, key=str), strict=True):
+            assert a[:-1] == b[:-1]
+            assert (a.bits is None and b.bits is None) or abs(a.bits - b.bits) < 1e-9
 
 
 def test_noise_is_rejected_and_prose_is_kept(spark):
