@@ -30,6 +30,15 @@ from timeclock.functions.time import (
 PERIODS = ("today", "last_7_days", "last_30_days", "this_month", "custom")
 REPORT_PRESETS = ("today", "last_7_days", "month_to_date")
 
+#: About how many punches a task takes on where many columns or rows come of each.
+PUNCHES_PER_TASK = 250_000
+
+
+def tasks_for(punches: DataFrame) -> int:
+    """Number of tasks to deal ``punches`` over, so that what one holds in memory does
+    not grow with the table.  Counts the rows, which Parquet files answer at once."""
+    return max(punches.sparkSession.sparkContext.defaultParallelism, -(-punches.count() // PUNCHES_PER_TASK))
+
 
 def distinct_punches(punches: DataFrame) -> DataFrame:
     """One row per ``punch_id``: replayed upload rows are copies and are dropped."""
@@ -199,6 +208,7 @@ def daily_first_last_counted(punches: DataFrame) -> DataFrame:
             work_date("punch_time").alias("work_date"),
             minute_of_day("punch_time").alias("minute"),
         )
+        .repartition(tasks_for(punches), "emp_id", "work_date")
         .groupBy("emp_id", "work_date")
         .agg(
             F.min("minute").alias("in_min"),
