@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from timeclock.functions.labels import is_weekend
 from timeclock.functions.time import minute_of_day, work_date
-from timeclock.operators.punches import attributed_punches
+from timeclock.operators.punches import attributed_punches, tasks_for
 
 DAY_MINUTES = 24 * 60
 
@@ -45,7 +45,8 @@ def punch_stretches(punches: DataFrame, shifts: DataFrame) -> DataFrame:
     minutes = attributed_punches(punches).select("emp_id", work_date().alias("work_date"), minute_of_day().alias("minute"), starts.alias("starts"))
     stretch = F.size(F.filter("starts", lambda s: s <= F.col("minute")))
     return (
-        minutes.groupBy("emp_id", "work_date", stretch.alias("stretch"))
+        minutes.repartition(tasks_for(punches), "emp_id", "work_date")
+        .groupBy("emp_id", "work_date", stretch.alias("stretch"))
         .agg(F.min("minute").alias("first_min"), F.max("minute").alias("last_min"))
         .drop("stretch")
     )
