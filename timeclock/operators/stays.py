@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclock.functions.time import truncate_to_minute
-from timeclock.operators.punches import attributed_punches
+from timeclock.operators.punches import attributed_punches, tasks_for
 
 def employee_minutes(punches: DataFrame) -> DataFrame:
-    """``emp_id, minute``: the different minutes in which each employee punched."""
-    return attributed_punches(punches).select("emp_id", truncate_to_minute().alias("minute")).distinct()
+    """``emp_id, minute``: the different minutes in which each employee punched, dealt by employee."""
+    n, minutes = tasks_for(punches), attributed_punches(punches).select("emp_id", truncate_to_minute().alias("minute"))
+    return minutes.repartition(n, "emp_id", "minute").distinct().repartition(n, "emp_id")
 
 
 def minutes_between(earlier: Column, later: Column) -> Column:
