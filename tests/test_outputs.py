@@ -11,10 +11,13 @@ import json
 import os
 from dataclasses import replace
 
+import pytest
+
 from tests.edge_tables import END, START
 from timeclock.plans import attendance as A
 from timeclock.plans import daily_table as DT
 from timeclock.plans import exports as EX
+from timeclock.sources import sinks
 from timeclock.sources.tables import Tables
 
 
@@ -61,6 +64,23 @@ def test_sheet_export_one_folder_per_employee(edge, out_dir):
     assert everyone.select("emp_id").distinct().count() == 6
 
 
+def test_folders_hold_one_file_with_the_lines_that_spark_writes(spark, out_dir):
+    texts = [None, "", " a ", 'q"x', "a,b", "l1\nl2", "\\N", "end\\", "é字"]  # made up for the test
+    rows = [(i % 3 if i % 7 else None, i, t, dt.date(2024, 1, 1) if i % 2 else None) for i, t in enumerate(texts * 4)]
+    df = spark.createDataFrame(rows, "key long, n int, text string, day date")
+    new, old = (os.path.join(out_dir, x) for x in ("new", "old"))
+    sinks.write_folder_per_key(df, new, "key", ["n"])
+    df.repartition(1).sortWithinPartitions("key", "n").write.options(**sinks._CSV_WRITE).partitionBy("key").csv(old)
+    folders = {os.path.basename(p) for p in glob.glob(f"{old}/key=*")}
+    assert {"_SUCCESS", *folders} == set(os.listdir(new)) and len(folders) == 4
+    for folder in folders:
+        assert os.listdir(f"{new}/{folder}") == ["rows.csv"]
+        with open(f"{new}/{folder}/rows.csv", "rb") as a, open(glob.glob(f"{old}/{folder}/*.csv")[0], "rb") as b:
+            assert a.read() == b.read()
+    with pytest.raises(FileExistsError):
+        sinks.write_folder_per_key(df, new, "key", ["n"])
+
+
 def test_exports_of_one_employee(edge, out_dir):
     pages = EX.timesheet_page_export(edge, START, END, os.path.join(out_dir, "one"), emp_id=2)
     assert {(r.emp_id, r.page, r.title) for r in pages.collect()} == {(2, 1, "Lista de asistencia Personal")}

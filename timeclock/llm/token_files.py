@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclock.llm.common import NO_ID, text_blocks, write_and_read
-from timeclock.llm.files import committed, open_file
 from timeclock.llm.tokens import encoder
+from timeclock.sources.files import committed, open_file
 
 MAGIC = b"TOKRANS1"
 LANES = 1024

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeclock.llm.common import NO_ID, salted_join, text_blocks, write_and_read
-from timeclock.llm.files import committed, open_file
+from timeclock.sources.files import committed, open_file
 
 FILE_BYTES = 1 << 30
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

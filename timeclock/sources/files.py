@@ -1,8 +1,7 @@
-"""Writing and reading archive files from tasks, on any shared file system.
+"""Writing and reading single files from tasks, on any shared file system.
 
 A file appears under its final name only when it is complete, so a task that is
-lost or runs twice leaves at most an unlisted temporary file; the manifest that
-Spark writes afterwards names the files that count.
+lost or runs twice leaves at most a temporary file, which Spark's readers skip.
 """
 
 from __future__ import annotations
@@ -13,6 +12,14 @@ from contextlib import contextmanager
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import SparkSession
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system on which Spark would look for it."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(place).toUri().toString()
 
 
 def file_system(folder: str) -> tuple[FileSystem, str]:
