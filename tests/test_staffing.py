@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from dataclasses import replace
 
@@ -116,6 +117,12 @@ def test_personal_timesheets(spark, edge, out_dir, preset, first):
     assert sorted(one.collect()) == sorted(rows.where("emp_id = 10").collect())
 
 
+def test_personal_timesheets_have_one_file_each(edge, out_dir):
+    rows = exports.personal_timesheet_export(edge, "month_to_date", AS_OF, f"{out_dir}/all")
+    files = {f"emp_id={r.emp_id}": ["rows.csv"] for r in rows.collect()}
+    assert {f.name: os.listdir(f) for f in os.scandir(f"{out_dir}/all") if f.is_dir()} == files
+
+
 def test_refresh_writes_every_period(spark, edge, out_dir):
     got = refresh.dashboard_refresh(edge, AS_OF, f"{out_dir}/all", page_size=2, custom=(START, "2024-01-08")).collect()
     figures = {r.preset: (r.employees, r.dates, r.detail_rows, r.timesheet_rows, r.pages) for r in got}
