@@ -117,3 +117,29 @@ def test_ids_are_those_of_whole_texts(tokenizer):
     whole = Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)
     for _ in range(2):
         assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(tokenizer).encode(texts)] == [x.ids for x in whole]
+
+
+def test_ids_do_not_depend_on_where_texts_are_cut(tokenizer):
+    rng = random.Random(1)
+    parts = ["a", "The", "é", "×", "'s", "'", "’", "\xa0", "　", "\x85", "мир", "҂", "²", "漢字", "。", ",", ".", "_", "\x00", "\x1c", " ", "  ", "\n", "\n\n", "\t", "\r\n", "3.5", "😀", "'ll", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.choice([1, 3, 10, 30]))) for _ in range(5000)]  # made up
+    whole = Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(tokenizer).encode(texts)] == [x.ids for x in whole]
+
+
+def test_known_words_are_not_encoded_again(tokenizer):
+    class Counting:
+        """A tokenizer that counts the characters it is given."""
+
+        def __init__(self, inner):
+            self.inner, self.seen = inner, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.seen += sum(map(len, texts))
+            return self.inner.encode_batch_fast(texts, **options)
+
+    words, encoder = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(26) for j in range(26)], Encoder(tokenizer)
+    encoder.encode(["x " + " ".join(words)])
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    encoder.encode(["x " + "".join(f"{word}{sign} " for word in words) + "x" for sign in ",.;:!?"])
+    assert encoder.tokenizer.seen < 100

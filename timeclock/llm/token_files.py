@@ -90,11 +90,15 @@ def decode_block(states: np.ndarray, words: np.ndarray, n: int, freq: np.ndarray
 
 def pack_file(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """The bytes of one file that holds these documents' token ids in a row."""
-    symbols, numbers, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    freq, bits = frequency_table(counts)
+    # Token ids are numbers in a vocabulary, so they are counted in place, not sorted.
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), np.int32)
+    places[symbols] = np.arange(len(symbols))
+    freq, bits = frequency_table(counts[symbols])
     checkpoints, blocks = [], []
     for at in range(0, len(ids), BLOCK_TOKENS):
-        states, words = encode_block(numbers[at : at + BLOCK_TOKENS], freq, bits)
+        states, words = encode_block(places[ids[at : at + BLOCK_TOKENS]], freq, bits)
         checkpoints.append((len(words), zlib.crc32(ids[at : at + BLOCK_TOKENS].tobytes())))
         blocks += [states.astype("<u8").tobytes(), words.tobytes()]
     header = json.dumps({"bits": bits, "symbols": len(symbols), "docs": len(doc_ids), "tokens": len(ids), "lanes": LANES, "block_tokens": BLOCK_TOKENS}).encode()
