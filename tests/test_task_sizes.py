@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from timeclock import schema as S
 from timeclock.operators import punches as P
-from timeclock.operators.shifts import punch_stretches
+from timeclock.operators.shifts import punch_stretches, shift_days
 from timeclock.operators.stays import employee_minutes
 
 
-@pytest.mark.parametrize("step", ["minutes", "stretches", "counted"])
+@pytest.mark.parametrize("step", ["minutes", "stretches", "shift days", "counted"])
 def test_tasks_grow_with_the_punches(spark, monkeypatch, step):
     monkeypatch.setattr(P, "PUNCHES_PER_TASK", 10)
     time = F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("punch_time")
     punches = spark.range(400).select(F.col("id").alias("punch_id"), F.col("id").alias("emp_id"), time)
     shifts = spark.createDataFrame([(1, "DAY", 0, 480, 1020, 780, 840, 480)], S.SHIFT_SCHEMA)
+    schedule = spark.range(400).selectExpr("id", "id AS emp_id", "1L AS shift_id", "DATE '1969-01-01' AS valid_from")
     steps = {
         "minutes": lambda: employee_minutes(punches),
         "stretches": lambda: punch_stretches(punches, shifts),
+        "shift days": lambda: shift_days(punches, schedule, shifts),
         "counted": lambda: P.daily_first_last_counted(punches),
     }
     sizes = [r["count"] for r in steps[step]().groupBy(F.spark_partition_id()).count().collect()]

@@ -40,15 +40,21 @@ def in_force(date: Column) -> Column:
 
 
 def punch_stretches(punches: DataFrame, shifts: DataFrame) -> DataFrame:
-    """``emp_id, work_date, first_min, last_min`` per stretch between day starts."""
+    """``emp_id, work_date, first_min, last_min`` per stretch between day starts.
+
+    The rows lie by employee over as many tasks as the punches need: joining and
+    grouping them by employee keeps to these small tasks.
+    """
+    tasks = tasks_for(punches)
     starts = shifts.agg(F.collect_set("day_start_min")).scalar()
     minutes = attributed_punches(punches).select("emp_id", work_date().alias("work_date"), minute_of_day().alias("minute"), starts.alias("starts"))
     stretch = F.size(F.filter("starts", lambda s: s <= F.col("minute")))
     return (
-        minutes.repartition(tasks_for(punches), "emp_id", "work_date")
+        minutes.repartition(tasks, "emp_id", "work_date")
         .groupBy("emp_id", "work_date", stretch.alias("stretch"))
         .agg(F.min("minute").alias("first_min"), F.max("minute").alias("last_min"))
         .drop("stretch")
+        .repartition(tasks, "emp_id")
     )
 
 
@@ -79,13 +85,17 @@ def shift_days(punches: DataFrame, schedule: DataFrame, shifts: DataFrame) -> Da
     Columns: ``emp_id, shift_id, shift_date, in_min, out_min, shift`` (a struct).
     Punches without an assignment, or assigned to an unknown shift, are left out.
     """
-    rules = shifts.select(F.col("id").alias("shift_id"), "day_start_min", F.struct(*shifts.columns).alias("shift"))
-    assigned = with_assignment(punch_stretches(punches, shifts), schedule).join(rules, "shift_id")
-    return (
+    known = shifts.dropDuplicates(["id"])
+    starts = known.select(F.col("id").alias("shift_id"), "day_start_min")
+    rules = known.select(F.col("id").alias("shift_id"), F.struct(*shifts.columns).alias("shift"))
+    assigned = with_assignment(punch_stretches(punches, shifts), schedule).join(F.broadcast(starts), "shift_id")
+    days = (
         on_shift_days(assigned)
         .groupBy("emp_id", "shift_id", "shift_date")
-        .agg(F.min("first_min").alias("in_min"), F.max("last_min").alias("out_min"), F.any_value("shift").alias("shift"))
+        .agg(F.min("first_min").alias("in_min"), F.max("last_min").alias("out_min"))
     )
+    # Numbers alone are grouped in place; with the shift's texts among them the rows would be sorted.
+    return days.join(F.broadcast(rules), "shift_id").select("emp_id", "shift_id", "shift_date", "in_min", "out_min", "shift")
 
 
 def shift_worked_minutes() -> Column:
