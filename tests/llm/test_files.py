@@ -143,3 +143,11 @@ def test_known_words_are_not_encoded_again(tokenizer):
     encoder.tokenizer = Counting(encoder.tokenizer)
     encoder.encode(["x " + "".join(f"{word}{sign} " for word in words) + "x" for sign in ",.;:!?"])
     assert encoder.tokenizer.seen < 100
+
+
+def test_tokens_take_less_room_than_their_texts(spark, tokenizer):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abdeiklmnorst", k=rng.randint(2, 8))) for _ in range(2000)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=300))) for i in range(50)], "doc_id long, text string")  # made up
+    stored = packing.tokenize(docs, tokenizer, end_id=1).agg(F.sum(F.length("ids"))).first()[0]
+    assert stored < docs.agg(F.sum(F.length("text"))).first()[0]

@@ -25,12 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.llm.common import salted_join, text_blocks, write_and_read
+from timeclock.llm.common import text_blocks, write_and_read
 from timeclock.llm.simhash import components
 from timeclock.llm.tokens import encoder
 from timeclock.sources.storage import new_run_dir
 
 SHARD_TOKENS = 1 << 19
+#: About how many tokens are unpacked at a time.
+BLOCK_TOKENS = 1 << 18
 #: Slots of a sketch, orders in which the sketches are sorted, and sketches compared at a time.
 SLOTS, ORDERS, NEAR = 32, 16, 256
 K1, B = 1.2, 0.75
@@ -96,22 +98,44 @@ def pack(docs: list[np.ndarray], window: int, idf: np.ndarray, mean: float) -> I
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``row, doc_id, ids``: the tokens of every document under a number of its own."""
+    """``row, doc_id, n, ids``: the tokens of every document under a number of its own.
+
+    The ids are compressed, as they are stored once and sent between tasks twice.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, row = encoder(tokenizer).encode, TaskContext.get().partitionId() << 40
         end = np.array([end_id], "<u4").tobytes()
         for batch in text_blocks(batches, "text", 1 << 20):
             ids = [x + end for x in encode([t or "" for t in batch.column("text").to_pylist()])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(ids))), batch.column("doc_id"), pa.array(ids, pa.binary())], ["row", "doc_id", "ids"])
+            rows, sizes = np.arange(row, row + len(ids)), pa.array([len(x) // 4 for x in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(rows), batch.column("doc_id"), sizes, pa.array(map(squeeze, ids), pa.binary())], ["row", "doc_id", "n", "ids"])
             row += len(ids)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "row long, doc_id long, ids binary")
+    return rows.mapInArrow(run, "row long, doc_id long, n long, ids binary")
+
+
+def squeeze(ids: bytes) -> bytes:
+    """Compress 32-bit ids: all their first bytes, then all second ones, and so on."""
+    return pa.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
+def token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Cut batches into parts of about ``BLOCK_TOKENS`` tokens, each with its documents' ids."""
+    for batch in batches:
+        ends, start = np.cumsum(batch.column("n").to_numpy()), 0
+        while start < batch.num_rows:
+            base = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, base + BLOCK_TOKENS, side="right")))
+            part = batch.slice(start, stop - start)
+            yield part, list(map(unsqueeze, part.column("ids").to_pylist(), part.column("n").to_pylist()))
+            start = stop
 
 
 def term_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
@@ -122,8 +146,7 @@ def term_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         df = np.zeros(0, np.int64)
-        for batch in text_blocks(batches, "ids"):
-            docs = arrays(batch)
+        for _, docs in token_blocks(batches):
             keys = np.unique(np.repeat(np.arange(len(docs)), [len(x) for x in docs]) << 32 | np.concatenate(docs))
             new = np.bincount(keys & 0xFFFFFFFF, minlength=len(df))
             new[: len(df)] += df
@@ -131,8 +154,8 @@ def term_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
         found = np.flatnonzero(df)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(df[found])], ["term", "df"])
 
-    n, mean = tokens.agg(F.count("*"), F.avg(F.length("ids") / 4)).first()
-    counted = tokens.select("ids").mapInArrow(run, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).toPandas()
+    n, mean = tokens.agg(F.count("*"), F.avg("n")).first()
+    counted = tokens.select("n", "ids").mapInArrow(run, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).toPandas()
     df = np.zeros(int(counted.term.max()) + 1 if n else 1)
     df[counted.term] = counted.df
     # Terms in half of the documents or more have no weight.
@@ -155,13 +178,12 @@ def sketches(tokens: DataFrame, idf: np.ndarray) -> DataFrame:
     sent = tokens.sparkSession.sparkContext.broadcast(lotteries(idf))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "ids", 1 << 20):
-            docs = arrays(batch)
+        for batch, docs in token_blocks(batches):
             starts = np.cumsum([0] + [len(x) for x in docs[:-1]])
             won = np.minimum.reduceat(sent.value[np.concatenate(docs)], starts, axis=0)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([x.tobytes() for x in won], pa.binary())], ["row", "sketch"])
 
-    return tokens.select("row", "ids").mapInArrow(run, "row long, sketch binary")
+    return tokens.select("row", "n", "ids").mapInArrow(run, "row long, sketch binary")
 
 
 def nearest(prints: DataFrame) -> DataFrame:
@@ -192,19 +214,20 @@ def nearest(prints: DataFrame) -> DataFrame:
 
 
 def bring_together(tokens: DataFrame, idf: np.ndarray, folder: str) -> DataFrame:
-    """``doc_id, ids, near`` with related documents of the whole corpus side by side.
+    """``doc_id, n, ids, near`` with related documents of the whole corpus side by side.
 
     Documents of one group have the same ``near``, the sketch that stands for it.
     """
     named = write_and_read(sketches(tokens, idf).withColumn("print", F.xxhash64("sketch")), f"{folder}/sketches")
     prints = named.groupBy("print").agg(F.min("sketch").alias("sketch"))
     stars = components(nearest(prints), folder)
-    grouped = prints.select("print").join(stars.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    near = prints.select(F.col("print").alias("root"), F.col("sketch").alias("near"))
-    places = salted_join(grouped, near, "root", F.col("print"))
-    placed = salted_join(named.select("row", "print"), places.select("print", "near"), "print", F.col("row"))
+    grouped = prints.join(stars.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    near = grouped.filter("root = print").select("root", F.col("sketch").alias("near"))
+    # These rows are short, so even one sketch that most documents share is no burden to a task.
+    places = grouped.select("print", "root").join(near, "root").select("print", "near")
+    placed = named.select("row", "print").join(places, "print")
     order = ["near", "print", "row"]
-    return tokens.join(placed, "row").repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids", "near")
+    return tokens.join(placed, "row").repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "n", "ids", "near")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048) -> DataFrame:
@@ -234,8 +257,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequences += int(sequence[-1]) + 1
 
-        for batch in text_blocks(batches, "ids", 1 << 20):
-            new = arrays(batch)
+        for batch, new in token_blocks(batches):
             ids, docs, near = ids + batch.column("doc_id").to_pylist(), docs + new, near + batch.column("near").to_pylist()
             size += sum(map(len, new))
             if size >= SHARD_TOKENS:
