@@ -9,6 +9,7 @@ from timeclock import schema as S
 from timeclock.operators import punches as P
 from timeclock.operators.shifts import punch_stretches, shift_days
 from timeclock.operators.stays import employee_minutes
+from timeclock.plans.daily_table import stored_days
 
 
 @pytest.mark.parametrize("step", ["minutes", "stretches", "shift days", "counted"])
@@ -27,3 +28,12 @@ def test_tasks_grow_with_the_punches(spark, monkeypatch, step):
     sizes = [r["count"] for r in steps[step]().groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400
     assert max(sizes) < 30
+
+
+def test_stored_days_are_dealt_over_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(P, "PUNCHES_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("id AS emp_id", "1 AS in_min", "2 AS out_min", "DATE '2024-01-08' AS work_date")
+    rows.write.partitionBy("work_date").parquet(f"{tmp_path}/days")
+    sizes = [r["count"] for r in stored_days(spark, f"{tmp_path}/days").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400
+    assert max(sizes) < 30

@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timeclock.functions.time import as_date, date_literal, hhmm, ts_literal
-from timeclock.operators.punches import daily_first_last, punches_on_dates
+from timeclock.operators.punches import daily_first_last, punches_on_dates, tasks_for
 from timeclock.operators.staff import join_staff
 from timeclock.schema import DAILY_TABLE_COLUMNS
 from timeclock.sources import sinks
 from timeclock.sources.tables import Tables
 
+#: Tasks that stored days are dealt over at most.  With more, Spark holds all that a task reads in memory.
+MOST_TASKS = 200
+
 DAY_MINUTES_SCHEMA = T.StructType(
     [
         T.StructField("emp_id", T.LongType()),
@@ -48,7 +51,9 @@ def stored_days(
         rows = rows.where(F.col("work_date") >= date_literal(as_date(start, "start")))
     if end is not None:
         rows = rows.where(F.col("work_date") <= date_literal(as_date(end, "end")))
-    return rows.groupBy("emp_id", "work_date").agg(F.min("in_min").alias("in_min"), F.max("out_min").alias("out_min"))
+    # Most days are stored once, so aggregating before rows are dealt would only hold them in memory.
+    dealt = rows.repartition(min(tasks_for(rows), MOST_TASKS), "emp_id", "work_date")
+    return dealt.groupBy("emp_id", "work_date").agg(F.min("in_min").alias("in_min"), F.max("out_min").alias("out_min"))
 
 
 def read_daily_table(spark: SparkSession, path: str, tables: Tables) -> DataFrame:
